@@ -10,13 +10,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from segmenta.functions import parse_onset
 from segmenta.operators import categorical as cat
-from segmenta.operators import cleaning, features, row_ids, sampling, versions
+from segmenta.operators import cleaning, features, kmeans, kmodes, profiles, row_ids, sampling, versions
 from segmenta.schema import (
-    CASE_ID, CATEGORICALS, COHORT_ALL, COMORBIDITY_FLAGS, FEATURES, FLAGS,
+    AGE, CASE_ID, CATEGORICALS, COMORBIDITY_FLAGS, COMORBIDITY_SCORE, DEATH_FROM_ADMISSION,
+    DEATH_FROM_ONSET, DELAY, DELAY_RANGE, FEATURES, FLAGS, ONSET, SEVERITY_SCORE,
 )
+from segmenta.sources import files
 from segmenta.sources.tables import (
-    CATALOG_CODES, read_feed, read_table,
+    CATALOG_CODES, KMEANS_MODELS, KMODES_MODELS, count_rows, read_feed, read_table, work_dir,
 )
 
 
@@ -211,3 +214,157 @@ def prevalence_by_age_band(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = clean.select((F.floor(F.col("EDAD") / 10) * 10).cast("int").alias("age_band"),
                         *COMORBIDITY_FLAGS)
     return cat.prevalence(rows, ["age_band"], COMORBIDITY_FLAGS)
+
+
+# ---------------------------------------------------------------- saved numeric models
+
+def _numeric_models(spark: SparkSession, base_dir: str):
+    return kmeans.load_numeric_models(read_table(spark, base_dir, KMEANS_MODELS))
+
+
+def _scored_numeric(spark: SparkSession, base_dir: str, keep=(CASE_ID,), with_z=False,
+                    model_ids=None) -> DataFrame:
+    models = _numeric_models(spark, base_dir)
+    if model_ids is not None:
+        models = [m for m in models if m.model_id in model_ids]
+    clean = _clean(spark, base_dir)
+    inputs = {DELAY: cleaning.null_outliers(F.col(DELAY), DELAY_RANGE)}
+    return kmeans.score_numeric_models(clean, models, inputs, keep=keep, with_z=with_z)
+
+
+def score_saved_kmeans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Nearest centre of every saved numeric model for every cleaned case."""
+    return _scored_numeric(spark, base_dir).select("model_id", CASE_ID, "cluster", "distance")
+
+
+def silhouette_saved_kmeans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean silhouette (squared Euclidean) of every saved numeric model."""
+    scored = _scored_numeric(spark, base_dir, keep=(), with_z=True)
+    dims = max(len(m.features) for m in _numeric_models(spark, base_dir))
+    return kmeans.silhouette_by_group(scored, ["model_id"], dims).select(
+        "model_id", F.col("n_clusters").cast("int").alias("n_clusters"), "silhouette")
+
+
+def standardized_centroids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Member means of every feature in z units per saved-model cluster."""
+    return profiles.standardized_centroids(_scored_numeric(spark, base_dir, keep=(), with_z=True))
+
+
+def numeric_cluster_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Size and mean age, delays and scores per saved-model cluster, largest first."""
+    keep = (AGE, DELAY, DEATH_FROM_ADMISSION, DEATH_FROM_ONSET, COMORBIDITY_SCORE, SEVERITY_SCORE)
+    return profiles.numeric_profile(_scored_numeric(spark, base_dir, keep=keep))
+
+
+def fatality_by_cluster(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Deaths, fatality and median age per saved numeric model cluster."""
+    return profiles.fatality(_scored_numeric(spark, base_dir, keep=(AGE, "died")))
+
+
+def export_numeric_predictions(spark: SparkSession, base_dir: str, model_id: int = 8001,
+                               out_dir: str | None = None) -> DataFrame:
+    """One prediction row per cleaned case for one saved model, written as
+    comma-delimited files with a header; returns the files read back."""
+    out_dir = out_dir or work_dir(spark, base_dir, f"numeric_predictions/model={model_id}")
+    keep = (CASE_ID, AGE, DELAY, COMORBIDITY_SCORE, SEVERITY_SCORE)
+    clean = cleaning.feature_rows(_clean(spark, base_dir))
+    models = [m for m in _numeric_models(spark, base_dir) if m.model_id == model_id]
+    scored = kmeans.score_numeric_models(clean, models, keep=keep).drop("model_id", "distance")
+    return files.export_csv(scored, out_dir)
+
+
+def scatter_sample(spark: SparkSession, base_dir: str, model_id: int = 8001,
+                   fraction: float = 0.2, seed: int = 7) -> DataFrame:
+    """Repeatable 20% sample of projected cases with their cluster (plot data)."""
+    rows = _feature_rows(spark, base_dir)
+    scaler = features.FeatureScaler.fit(rows)
+    models = [m for m in _numeric_models(spark, base_dir) if m.model_id == model_id]
+    z = scaler.transform(rows, keep=(CASE_ID, *FEATURES))
+    pcs = features.pca_projection(z, ["z_" + f for f in FEATURES], keep=(CASE_ID, *FEATURES))
+    scored = kmeans.score_numeric_models(pcs, models, keep=(CASE_ID, "pc1", "pc2"))
+    return sampling.hashed_sample(scored.select(CASE_ID, "pc1", "pc2", "cluster"),
+                                  CASE_ID, fraction, seed)
+
+
+# ---------------------------------------------------------------- saved categorical models
+
+def _categorical_models(spark: SparkSession, base_dir: str):
+    return kmodes.load_categorical_models(read_table(spark, base_dir, KMODES_MODELS))
+
+
+def _scored_categorical(spark: SparkSession, base_dir: str, keep=(CASE_ID,), extra=(),
+                        model_ids=None) -> DataFrame:
+    models = _categorical_models(spark, base_dir)
+    if model_ids is not None:
+        models = [m for m in models if m.model_id in model_ids]
+    current = _current(spark, base_dir)
+    recoded = cat.recode_categoricals(current, _catalog(spark, base_dir), keep=tuple(extra))
+    return kmodes.score_categorical_models(recoded, models, keep=keep)
+
+
+def score_saved_kmodes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Nearest mode of every saved categorical model for every current case."""
+    return _scored_categorical(spark, base_dir).select("model_id", CASE_ID, "cluster", "distance")
+
+
+def kmodes_cost_per_cluster(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cluster sizes, mismatch totals and model cost of every saved categorical model."""
+    scored = _scored_categorical(spark, base_dir, keep=())
+    n = count_rows(_current(spark, base_dir))
+    return profiles.kmodes_cost_per_cluster(scored, _categorical_models(spark, base_dir), n,
+                                            len(CATEGORICALS))
+
+
+def cluster_modes_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Recomputed modes of each saved categorical model's non-empty clusters."""
+    return profiles.cluster_modes(_scored_categorical(spark, base_dir, keep=tuple(CATEGORICALS)))
+
+
+def _categorical_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    current = _current(spark, base_dir)
+    recoded = cat.recode_categoricals(current, _catalog(spark, base_dir))
+    models = _categorical_models(spark, base_dir)
+    scored = kmodes.score_categorical_models(recoded, models, keep=tuple(CATEGORICALS))
+    return profiles.categorical_profile(scored, recoded, models)
+
+
+def categorical_profile(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Share of each level per saved-model cluster and attribute (dense), also
+    written as one delimited file per attribute."""
+    prof = _categorical_profile(spark, base_dir)
+    out_dir = out_dir or work_dir(spark, base_dir, "categorical_profile")
+    return files.export_csv(prof, out_dir, partition_by=["variable"]).select(*prof.columns)
+
+
+def top_levels_per_variable(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten levels per attribute with the highest within-cluster share."""
+    return profiles.top_levels(_categorical_profile(spark, base_dir), 10)
+
+
+def prevalence_by_cluster(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rate of each comorbidity within each cluster of every saved categorical model."""
+    models = _categorical_models(spark, base_dir)
+    current = _current(spark, base_dir)
+    # Raw flags travel under other names, since recoding rewrites DIABETES and friends.
+    rows = current.select(CASE_ID, *CATEGORICALS,
+                          *[F.col(f).alias(f"_raw_{f}") for f in COMORBIDITY_FLAGS])
+    rec = cat.recode_categoricals(rows, _catalog(spark, base_dir),
+                                  keep=tuple(f"_raw_{f}" for f in COMORBIDITY_FLAGS))
+    scored = kmodes.score_categorical_models(
+        rec, models, keep=tuple(F.col(f"_raw_{f}").alias(f) for f in COMORBIDITY_FLAGS))
+    return cat.prevalence(scored, ["model_id", "cluster"], COMORBIDITY_FLAGS)
+
+
+def cluster_state_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each saved categorical model's clusters spread over states."""
+    scored = _scored_categorical(spark, base_dir, keep=("ENTIDAD_RES",),
+                                 extra=(cat.trimmed_state(),))
+    return profiles.cluster_state_mix(scored)
+
+
+def cluster_share_by_month(spark: SparkSession, base_dir: str, model_id: int = 7004) -> DataFrame:
+    """Monthly mix of one saved categorical model's segments by onset month."""
+    scored = _scored_categorical(spark, base_dir, keep=("_onset",),
+                                 extra=(parse_onset(ONSET).alias("_onset"),),
+                                 model_ids={model_id})
+    return profiles.cluster_share_by_month(scored, "_onset")
