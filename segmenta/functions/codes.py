@@ -17,8 +17,13 @@ def binary_flag(c) -> Column:
     """
     v = upper_clean(c)
     n = as_number(v)
-    return (F.when((v == "SI") | (n == 1.0), F.lit(1.0))
-             .when((v == "NO") | (n == 2.0), F.lit(0.0))
+    # The frequent spellings are decided by plain comparisons; only the rest
+    # pays for the numeric check.
+    return (F.when(v.isin("1", "SI"), F.lit(1.0))
+             .when(v.isin("2", "NO"), F.lit(0.0))
+             .when(v.isNull() | v.isin("97", "98", "99", ""), F.lit(None).cast("double"))
+             .when(n == 1.0, F.lit(1.0))
+             .when(n == 2.0, F.lit(0.0))
              .otherwise(F.lit(None).cast("double")))
 
 

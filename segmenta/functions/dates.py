@@ -13,10 +13,24 @@ ISO_FORMAT = "yyyy-MM-dd"
 ONSET_FORMATS = (US_FORMAT, ISO_FORMAT)
 DEATH_FORMATS = (ISO_FORMAT, US_FORMAT)
 
+# Shapes a text must have before it is handed to the date parser. A failed
+# parse is costly (the parser signals it with an exception), and most texts
+# that fail one format, such as '9999-99-99' or the other format, are ruled out
+# here by shape: month 1-12 and day 1-31 written as each format requires.
+SHAPES = {
+    US_FORMAT: r"^(0?[1-9]|1[0-2])/(0?[1-9]|[12][0-9]|3[01])/[0-9]{4}$",
+    ISO_FORMAT: r"^[0-9]{4}-(0[1-9]|1[0-2])-(0[1-9]|[12][0-9]|3[01])$",
+}
+
+
+def parse_as(c: Column, fmt: str) -> Column:
+    """``c`` parsed strictly with one format, else NULL."""
+    return F.when(c.rlike(SHAPES[fmt]), F.try_to_date(c, fmt))
+
 
 def parse_first(c, formats) -> Column:
     c = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(*[F.try_to_date(c, f) for f in formats])
+    return F.coalesce(*[parse_as(c, f) for f in formats])
 
 
 def parse_onset(c) -> Column:
@@ -36,5 +50,5 @@ def format_used(c, formats) -> Column:
     c = F.col(c) if isinstance(c, str) else c
     out = F.lit(None).cast("string")
     for f in reversed(formats):
-        out = F.when(F.try_to_date(c, f).isNotNull(), F.lit(f)).otherwise(out)
+        out = F.when(parse_as(c, f).isNotNull(), F.lit(f)).otherwise(out)
     return out

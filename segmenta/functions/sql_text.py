@@ -12,7 +12,7 @@ from segmenta.schema import FEED_COLUMNS, RAW_ID
 
 
 def strip(x: str) -> str:
-    return f"regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
+    return f"trim({x}, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))"
 
 
 def upper_clean(x: str) -> str:

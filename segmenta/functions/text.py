@@ -10,9 +10,14 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# White-space characters removed by trimming: space, tab, line feed, carriage
+# return, form feed and vertical tab.
+WHITESPACE = " \t\n\r\f\x0b"
+
+
 def strip_ws(c) -> Column:
-    """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    """Remove leading and trailing white space (a character-set trim, no regex)."""
+    return F.trim(_col(c), F.lit(WHITESPACE))
 
 
 def upper_clean(c) -> Column:

@@ -10,16 +10,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from segmenta.functions import parse_onset
+from segmenta.functions import parse_onset, strip_ws
 from segmenta.operators import categorical as cat
-from segmenta.operators import cleaning, features, kmeans, kmodes, profiles, row_ids, sampling, versions
+from segmenta.operators import (
+    cleaning, features, kmeans, kmodes, profiles, reports, row_ids, sampling, validation, versions,
+)
+from segmenta.plans import categorical as categorical_plan
+from segmenta.plans import numeric as numeric_plan
+from segmenta.plans import selection
 from segmenta.schema import (
-    AGE, CASE_ID, CATEGORICALS, COMORBIDITY_FLAGS, COMORBIDITY_SCORE, DEATH_FROM_ADMISSION,
+    AGE, CASE_ID, COHORT_ALL, COHORT_DEATHS, CATEGORICALS, COMORBIDITY_FLAGS, COMORBIDITY_SCORE, DEATH_FROM_ADMISSION,
     DEATH_FROM_ONSET, DELAY, DELAY_RANGE, FEATURES, FLAGS, ONSET, SEVERITY_SCORE,
 )
-from segmenta.sources import files
+from segmenta.sources import delimited, files
 from segmenta.sources.tables import (
-    CATALOG_CODES, KMEANS_MODELS, KMODES_MODELS, count_rows, read_feed, read_table, work_dir,
+    CASE_FILE_LINES, CATALOG_CODES, KMEANS_MODELS, KMODES_MODELS, count_rows, read_feed, read_table, work_dir,
 )
 
 
@@ -33,8 +38,11 @@ def _catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, CATALOG_CODES)
 
 
-def _clean(spark: SparkSession, base_dir: str, keep=()) -> DataFrame:
-    return cleaning.clean_case_records(_current(spark, base_dir), keep=keep)
+def _clean(spark: SparkSession, base_dir: str, keep=(), trim_state: bool = False) -> DataFrame:
+    current = _current(spark, base_dir)
+    if trim_state:
+        current = current.withColumn("ENTIDAD_RES", strip_ws("ENTIDAD_RES"))
+    return cleaning.clean_case_records(current, keep=keep)
 
 
 def _feature_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -368,3 +376,175 @@ def cluster_share_by_month(spark: SparkSession, base_dir: str, model_id: int = 7
                                  extra=(parse_onset(ONSET).alias("_onset"),),
                                  model_ids={model_id})
     return profiles.cluster_share_by_month(scored, "_onset")
+
+
+# ---------------------------------------------------------------- reports
+
+def weekly_onset_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Epidemic curve: cleaned cases, hospitalisations and deaths per onset week and state."""
+    clean = _clean(spark, base_dir, keep=("ENTIDAD_RES", "TIPO_PACIENTE"), trim_state=True)
+    return reports.weekly_onset_counts(clean)
+
+
+def top_municipalities_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten municipalities with the most current cases in each state."""
+    return reports.top_municipalities(_current(spark, base_dir), 10)
+
+
+def approx_delay_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate onset-to-admission delay quantiles per state."""
+    return reports.approx_delay_quantiles(_clean(spark, base_dir, keep=("ENTIDAD_RES",),
+                                                 trim_state=True))
+
+
+def approx_distinct_cases_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct cases per raw state of residence over the whole feed."""
+    return reports.approx_distinct_cases(versions.with_case_key(read_feed(spark, base_dir)))
+
+
+# ---------------------------------------------------------------- feed checks and landing
+
+def validate_case_reports(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every feed row with its rule issues; rows with issues are written to a
+    quarantine table and valid rows pass on unchanged."""
+    out_dir = out_dir or work_dir(spark, base_dir, "validated_feed")
+    checked = validation.validate_case_reports(read_feed(spark, base_dir), _catalog(spark, base_dir))
+    files.land_parquet(checked.where(F.size("issues") > 0), f"{out_dir}/quarantine", best_effort=False)
+    files.land_parquet(checked.where(F.size("issues") == 0).drop("issues"), f"{out_dir}/valid",
+                       best_effort=False)
+    return validation.issue_report(checked)
+
+
+def land_case_reports(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The raw feed landed unchanged as Parquet partitioned by publication date
+    (replacing any earlier landing), read back."""
+    out_dir = out_dir or work_dir(spark, base_dir, "landed_case_reports")
+    feed = read_feed(spark, base_dir)
+    return files.land_parquet(feed, out_dir, partition_by=["FECHA_ACTUALIZACION"])
+
+
+# ---------------------------------------------------------------- uploaded files
+
+def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, CASE_FILE_LINES)
+
+
+def detect_file_layout(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delimiter and header names of every uploaded case file."""
+    return delimited.detect_file_layout(_lines(spark, base_dir))
+
+
+def conform_file_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which wanted case columns each uploaded file has, and where."""
+    return delimited.conform_file_columns(delimited.detect_file_layout(_lines(spark, base_dir)))
+
+
+def quarantine_malformed_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Data lines that cannot be parsed against their file's header."""
+    lines = _lines(spark, base_dir)
+    return delimited.malformed_lines(
+        delimited.parsed_lines(lines, delimited.detect_file_layout(lines)))
+
+
+def ingest_case_files(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All uploaded case files parsed into one landing table bound by header
+    name; writes the landing, the column report, the quarantine and the list
+    of skipped files."""
+    out_dir = out_dir or work_dir(spark, base_dir, "ingested_case_files")
+    return delimited.write_ingest(delimited.ingest(_lines(spark, base_dir)), out_dir)
+
+
+def infer_file_column_types(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Inferred type of every column of every uploaded case file."""
+    return delimited.infer_column_types(_lines(spark, base_dir))
+
+
+# ---------------------------------------------------------------- fitting
+
+def _z_with(spark: SparkSession, base_dir: str, keep=()) -> tuple:
+    rows = cleaning.feature_rows(_clean(spark, base_dir, keep=keep, trim_state=bool(keep)))
+    scaler = features.FeatureScaler.fit(rows)
+    return scaler.transform(rows, keep=(CASE_ID, *keep)), ["z_" + f for f in FEATURES]
+
+
+def fit_kmeans_k(spark: SparkSession, base_dir: str, k: int = 2) -> DataFrame:
+    """k-means with a fixed k on every standardised cleaned case (A1)."""
+    z, z_cols = _z_with(spark, base_dir)
+    fitted = kmeans.fit_kmeans(z, z_cols, k, seed=42, max_iter=100)
+    labels = kmeans.label_with_centers(z, z_cols, [list(c) for c in fitted.clusterCenters()])
+    return labels.select(CASE_ID, "cluster")
+
+
+def kmeans_silhouette_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Silhouette of k-means for k = 2..10 on an 8% hash sample, and the chosen k."""
+    z, z_cols = _z_with(spark, base_dir)
+    sample = sampling.hashed_sample(z, CASE_ID, 0.08, 777)
+    curve = selection.silhouette_curve(sample, z_cols, range(2, 11), seed=123, max_iter=60)
+    chosen = selection.best_k(curve)
+    return (spark.createDataFrame(curve, "k int, silhouette double")
+            .withColumn("chosen", F.col("k") == F.lit(chosen)))
+
+
+def _segment_numeric(spark: SparkSession, base_dir: str, cohort: str, fraction: float):
+    rows = cleaning.feature_rows(_clean(spark, base_dir))
+    if cohort == COHORT_DEATHS:
+        rows = rows.where(F.col("died"))
+    out = work_dir(spark, base_dir, "numeric_segmentation")
+    return numeric_plan.segment_numeric(rows, sample_fraction=fraction, out_dir=out, cohort=cohort,
+                                        model_id=1 if cohort == COHORT_ALL else 2)
+
+
+def segment_numeric_all(spark: SparkSession, base_dir: str) -> DataFrame:
+    """End-to-end numeric segmentation of all cleaned cases (k by silhouette)."""
+    return _segment_numeric(spark, base_dir, COHORT_ALL, 0.08).labels
+
+
+def segment_numeric_deaths(spark: SparkSession, base_dir: str) -> DataFrame:
+    """End-to-end numeric segmentation of the deceased cohort, every statistic
+    fitted on that cohort and every row used."""
+    return _segment_numeric(spark, base_dir, COHORT_DEATHS, 1.0).labels
+
+
+def kmeans_by_state(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
+    """k-means (k = 3, fewer for small states) within each state of residence,
+    on z-scores scaled over all cases; all states fitted together."""
+    z, z_cols = _z_with(spark, base_dir, keep=("ENTIDAD_RES",))
+    model = kmeans.GroupedKMeans(k, z_cols, ["ENTIDAD_RES"], key=CASE_ID, max_iter=100).fit(z)
+    return model.transform(z).select(CASE_ID, "ENTIDAD_RES", "cluster")
+
+
+def fit_kmodes_k(spark: SparkSession, base_dir: str, k: int = 6) -> DataFrame:
+    """k-modes with a fixed k on every current case's four recoded attributes."""
+    recoded = _recoded(spark, base_dir)
+    model = kmodes.KModes(CATEGORICALS, k=k, max_iter=100).fit(recoded)
+    return model.transform(recoded).select(CASE_ID, "cluster", "distance",
+                                           *[f"mode_{a}" for a in CATEGORICALS])
+
+
+def kmodes_cost_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
+    """k-modes cost curve for k = 2..12 on all current cases, with the
+    minimum-cost and elbow choices marked."""
+    curve = categorical_plan.cost_curve(_recoded(spark, base_dir), range(2, 13), 50)
+    best = selection.best_k([(k, c) for k, c, _ in curve], maximize=False)
+    elbow = selection.elbow_k([(k, c) for k, c, _ in curve])
+    return (spark.createDataFrame(curve, "k int, cost double, avg_dissim_per_feature double")
+            .withColumn("min_cost_choice", F.col("k") == F.lit(best))
+            .withColumn("elbow_choice", F.col("k") == F.lit(elbow)))
+
+
+def segment_categorical(spark: SparkSession, base_dir: str) -> DataFrame:
+    """End-to-end categorical segmentation: sweep, lowest-cost k, final fit,
+    labels, profiles and the saved model."""
+    out = work_dir(spark, base_dir, "categorical_segmentation")
+    return categorical_plan.segment_categorical(_recoded(spark, base_dir), out_dir=out,
+                                                model_id=1).labels
+
+
+def kmodes_by_state(spark: SparkSession, base_dir: str, k: int = 4) -> DataFrame:
+    """k-modes (k = 4, fewer for states with fewer patterns) within each state."""
+    current = _current(spark, base_dir).withColumn("ENTIDAD_RES", strip_ws("ENTIDAD_RES"))
+    recoded = cat.recode_categoricals(current, _catalog(spark, base_dir), keep=("ENTIDAD_RES",))
+    model = kmodes.KModes(CATEGORICALS, k=k, max_iter=100, group_cols=["ENTIDAD_RES"],
+                          fewer_ok=True).fit(recoded)
+    return model.transform(recoded).select("ENTIDAD_RES", CASE_ID, "cluster", "distance",
+                                           *[f"mode_{a}" for a in CATEGORICALS])

@@ -44,8 +44,8 @@ def binarize_flags(cases: DataFrame, flags=FLAGS) -> DataFrame:
     return cases.select(CASE_ID, *[binary_flag(f).alias(f) for f in flags])
 
 
-def _count_yes(flags) -> Column:
-    return sum((F.when(binary_flag(f) == 1.0, 1.0).otherwise(0.0) for f in flags), F.lit(0.0))
+def _count_yes(flags, value=binary_flag) -> Column:
+    return sum((F.when(value(f) == 1.0, 1.0).otherwise(0.0) for f in flags), F.lit(0.0))
 
 
 def comorbidity_scores(cases: DataFrame) -> DataFrame:
@@ -65,13 +65,17 @@ def case_day_intervals(cases: DataFrame) -> DataFrame:
                         F.datediff(death, onset).alias(DEATH_FROM_ONSET))
 
 
+def _flag_col(f: str) -> Column:
+    return F.col(f"_flag_{f}")
+
+
 def _parsed(cases: DataFrame, keep=()) -> DataFrame:
     return cases.select(CASE_ID, *keep,
                         parse_onset(ONSET).alias("_onset"),
                         parse_admission(ADMISSION).alias("_adm"),
                         parse_death(DEATH).alias("_death"),
                         scrub_number(AGE).alias("_age"),
-                        *[F.col(f) for f in FLAGS if f not in keep])
+                        *[binary_flag(f).alias(f"_flag_{f}") for f in FLAGS])
 
 
 def _kept(age: Column, onset: Column, adm: Column) -> Column:
@@ -107,8 +111,8 @@ def clean_case_records(cases: DataFrame, keep=()) -> DataFrame:
                     F.datediff(adm, onset).alias(DELAY),
                     F.datediff(death, adm).alias(DEATH_FROM_ADMISSION),
                     F.datediff(death, onset).alias(DEATH_FROM_ONSET),
-                    _count_yes(COMORBIDITY_FLAGS).alias(COMORBIDITY_SCORE),
-                    _count_yes(SEVERITY_FLAGS).alias(SEVERITY_SCORE),
+                    _count_yes(COMORBIDITY_FLAGS, _flag_col).alias(COMORBIDITY_SCORE),
+                    _count_yes(SEVERITY_FLAGS, _flag_col).alias(SEVERITY_SCORE),
                     death.isNotNull().alias("died"),
                     *keep))
 

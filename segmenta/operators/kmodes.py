@@ -102,10 +102,13 @@ class KModes:
     """
 
     def __init__(self, attributes=CATEGORICALS, k: int = 6, max_iter: int = 100,
-                 group_cols=(), ks=None):
+                 group_cols=(), ks=None, fewer_ok: bool = False):
         self.attributes = list(attributes)
         self.ks = sorted(ks) if ks else [k]
         self.max_iter, self.group_cols = max_iter, list(group_cols)
+        # With fewer_ok, a group with fewer distinct patterns than k is fitted
+        # with one mode per pattern; otherwise that (group, k) run is skipped.
+        self.fewer_ok = fewer_ok
         self.modes: dict[tuple, list] = {}
         self.iterations = 0
         self.skipped: list[tuple] = []
@@ -175,13 +178,17 @@ class KModes:
             modes = {}
             for g, s in starts.items():
                 for k in self.ks:
-                    if len(s) >= k:
+                    if len(s) >= k or self.fewer_ok:
                         modes[(g, k)] = list(s[:k])
                     else:
                         self.skipped.append((g, k))
+            if not modes:
+                raise ValueError("no k-modes run can start: fewer distinct patterns than k")
             # One copy of the (small) pattern table per swept k, so every run of a
             # round is assigned and updated in the same pass.
             pk = pats.withColumn("_k", F.explode(F.array(*[F.lit(k) for k in self.ks])))
+            pk = pk.join(F.broadcast(self._modes_df(spark, modes).select("_g", "_k")), ["_g", "_k"],
+                         "left_semi")
             for it in range(self.max_iter):
                 self.iterations = it + 1
                 new = self._update(pk, modes, spark)
