@@ -28,7 +28,8 @@ from segmenta.sources import delimited, files
 from segmenta.sources.store import SnapshotStore
 from segmenta.streaming import feed as stream_feed
 from segmenta.sources.tables import (
-    CASE_FILE_LINES, CATALOG_CODES, KMEANS_MODELS, KMODES_MODELS, count_rows, read_feed, read_table, work_dir,
+    CASE_FILE_LINES, CATALOG_CODES, KMEANS_MODELS, KMODES_MODELS, count_rows, materialize, read_feed,
+    read_table, work_dir,
 )
 
 
@@ -53,6 +54,14 @@ def _feature_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaning.feature_rows(_clean(spark, base_dir))
 
 
+def _prepared_rows(spark: SparkSession, base_dir: str, keep=()) -> DataFrame:
+    """Feature rows written once to the shared checkpoint folder, for jobs that
+    make several passes (medians, moments, fits): later passes read this small
+    table instead of re-deriving current cases from the feed."""
+    rows = cleaning.feature_rows(_clean(spark, base_dir, keep=keep, trim_state=bool(keep)))
+    return materialize(rows)
+
+
 def _recoded(spark: SparkSession, base_dir: str, keep=()) -> DataFrame:
     return cat.recode_categoricals(_current(spark, base_dir), _catalog(spark, base_dir), keep=keep)
 
@@ -156,7 +165,7 @@ def feature_diagnostics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def impute_feature_medians(spark: SparkSession, base_dir: str) -> DataFrame:
     """Features with NULL filled by the cohort's exact lower median."""
-    return features.impute_feature_medians(_feature_rows(spark, base_dir))
+    return features.impute_feature_medians(_prepared_rows(spark, base_dir))
 
 
 def approx_feature_medians(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -166,11 +175,11 @@ def approx_feature_medians(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def standardize_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-cohort z-scores of the imputed features."""
-    return features.standardize_features(_feature_rows(spark, base_dir))
+    return features.standardize_features(_prepared_rows(spark, base_dir))
 
 
 def _z_all(spark: SparkSession, base_dir: str) -> DataFrame:
-    rows = _feature_rows(spark, base_dir)
+    rows = _prepared_rows(spark, base_dir)
     return features.FeatureScaler.fit(rows).transform(rows)
 
 
@@ -251,7 +260,7 @@ def score_saved_kmeans(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def silhouette_saved_kmeans(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean silhouette (squared Euclidean) of every saved numeric model."""
-    scored = _scored_numeric(spark, base_dir, keep=(), with_z=True)
+    scored = materialize(_scored_numeric(spark, base_dir, keep=(), with_z=True))
     dims = max(len(m.features) for m in _numeric_models(spark, base_dir))
     return kmeans.silhouette_by_group(scored, ["model_id"], dims).select(
         "model_id", F.col("n_clusters").cast("int").alias("n_clusters"), "silhouette")
@@ -288,7 +297,7 @@ def export_numeric_predictions(spark: SparkSession, base_dir: str, model_id: int
 def scatter_sample(spark: SparkSession, base_dir: str, model_id: int = 8001,
                    fraction: float = 0.2, seed: int = 7) -> DataFrame:
     """Repeatable 20% sample of projected cases with their cluster (plot data)."""
-    rows = _feature_rows(spark, base_dir)
+    rows = _prepared_rows(spark, base_dir)
     scaler = features.FeatureScaler.fit(rows)
     models = [m for m in _numeric_models(spark, base_dir) if m.model_id == model_id]
     z = scaler.transform(rows, keep=(CASE_ID, *FEATURES))
@@ -466,7 +475,7 @@ def infer_file_column_types(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- fitting
 
 def _z_with(spark: SparkSession, base_dir: str, keep=()) -> tuple:
-    rows = cleaning.feature_rows(_clean(spark, base_dir, keep=keep, trim_state=bool(keep)))
+    rows = _prepared_rows(spark, base_dir, keep)
     scaler = features.FeatureScaler.fit(rows)
     return scaler.transform(rows, keep=(CASE_ID, *keep)), ["z_" + f for f in FEATURES]
 
@@ -490,7 +499,7 @@ def kmeans_silhouette_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _segment_numeric(spark: SparkSession, base_dir: str, cohort: str, fraction: float):
-    rows = cleaning.feature_rows(_clean(spark, base_dir))
+    rows = _prepared_rows(spark, base_dir)
     if cohort == COHORT_DEATHS:
         rows = rows.where(F.col("died"))
     out = work_dir(spark, base_dir, "numeric_segmentation")

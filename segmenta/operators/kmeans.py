@@ -168,11 +168,13 @@ def assemble(df: DataFrame, cols, out: str = "features") -> DataFrame:
     return VectorAssembler(inputCols=list(cols), outputCol=out, handleInvalid="keep").transform(df)
 
 
-def fit_kmeans(df: DataFrame, cols, k: int, seed: int = 42, max_iter: int = 100):
-    """MLlib k-means on the given columns. ``tol=0`` runs Lloyd steps until no
-    centre moves (or ``max_iter``), so centres are the means of their members."""
+def fit_kmeans(df: DataFrame, cols, k: int, seed: int = 42, max_iter: int = 100,
+               tol: float = 1e-9):
+    """MLlib k-means on the given columns. A tiny ``tol`` runs Lloyd steps until
+    centres stop moving (or ``max_iter``), so centres are the means of their
+    members and every row sits with its nearest centre."""
     from pyspark.ml.clustering import KMeans
-    km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="_features",
+    km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="_features",
                 predictionCol="_raw_cluster")
     return km.fit(assemble(df, cols, "_features"))
 

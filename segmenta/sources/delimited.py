@@ -56,8 +56,13 @@ def _by_delimiter(delim: Column, build) -> Column:
     return out
 
 
-def _fields_of(text: Column, d: str) -> Column:
-    return F.regexp_extract_all(F.concat(F.lit(d), text), F.lit(f"{_esc(d)}({_field(d)})"), 1)
+def pattern_columns(delim: Column) -> list[Column]:
+    """The file's splitting patterns as columns, so one expression serves every
+    delimiter (Spark keeps the last compiled pattern, and rows of a file arrive
+    together)."""
+    return [_by_delimiter(delim, lambda d: F.lit(_well_formed(d))).alias("_re_line"),
+            _by_delimiter(delim, lambda d: F.lit(_unclosed(d))).alias("_re_open"),
+            _by_delimiter(delim, lambda d: F.lit(f"{_esc(d)}({_field(d)})")).alias("_re_field")]
 
 
 def split_line(line: Column, delim: Column) -> Column:
@@ -65,22 +70,21 @@ def split_line(line: Column, delim: Column) -> Column:
 
     ``status`` is ``ok``, ``empty``, ``unclosed_quote`` or ``malformed``. Fields
     keep their quotes; see :func:`unquote`. For an unclosed quote, ``n_fields``
-    counts fields up to the line end."""
-    def build(d):
-        fields = _fields_of(line, d)
-        prefix = F.regexp_extract(line, _unclosed(d), 1)
-        return (F.when(line == "", F.struct(F.array().cast("array<string>").alias("fields"),
-                                            F.lit(0).alias("n_fields"), F.lit("empty").alias("status")))
-                 .when(line.rlike(_well_formed(d)),
-                       F.struct(fields.alias("fields"), F.size(fields).alias("n_fields"),
-                                F.lit("ok").alias("status")))
-                 .when(line.rlike(_unclosed(d)),
-                       F.struct(F.lit(None).cast("array<string>").alias("fields"),
-                                F.size(_fields_of(prefix, d)).alias("n_fields"),
-                                F.lit("unclosed_quote").alias("status")))
-                 .otherwise(F.struct(fields.alias("fields"), F.size(fields).alias("n_fields"),
-                                     F.lit("malformed").alias("status"))))
-    return _by_delimiter(delim, build)
+    counts fields up to the line end. Needs the columns of :func:`pattern_columns`."""
+    fields = F.regexp_extract_all(F.concat(delim, line), F.col("_re_field"), F.lit(1))
+    prefix = F.expr("regexp_extract(line, _re_open, 1)")
+    open_fields = F.regexp_extract_all(F.concat(delim, prefix), F.col("_re_field"), F.lit(1))
+    return (F.when(line == "", F.struct(F.array().cast("array<string>").alias("fields"),
+                                        F.lit(0).alias("n_fields"), F.lit("empty").alias("status")))
+             .when(F.expr("line RLIKE _re_line"),
+                   F.struct(fields.alias("fields"), F.size(fields).alias("n_fields"),
+                            F.lit("ok").alias("status")))
+             .when(F.expr("line RLIKE _re_open"),
+                   F.struct(F.lit(None).cast("array<string>").alias("fields"),
+                            F.size(open_fields).alias("n_fields"),
+                            F.lit("unclosed_quote").alias("status")))
+             .otherwise(F.struct(fields.alias("fields"), F.size(fields).alias("n_fields"),
+                                 F.lit("malformed").alias("status"))))
 
 
 def unquote(v: Column) -> Column:
@@ -119,10 +123,11 @@ def conform_file_columns(layout: DataFrame, wanted=WANTED_FILE_COLUMNS) -> DataF
 
 
 def parsed_lines(lines: DataFrame, layout: DataFrame) -> DataFrame:
-    """Data lines joined to their file's layout and split."""
+    """Data lines joined to their file's layout (one row per file) and split."""
     data = lines.where(F.col("line_no") > 1)
-    j = data.join(layout.select("file_name", "delimiter", "n_columns", "header_columns"),
-                  "file_name", "inner")
+    files = layout.select("file_name", "delimiter", "n_columns", "header_columns",
+                          *pattern_columns(F.col("delimiter")))
+    j = data.join(files, "file_name", "inner")
     return j.withColumn("_s", split_line(F.col("line"), F.col("delimiter")))
 
 
@@ -155,11 +160,13 @@ def ingest(lines: DataFrame, wanted=WANTED_FILE_COLUMNS) -> dict:
                .join(layout, "file_name").select("file_name", "delimiter", "header_columns"))
     parsed = parsed_lines(lines.join(usable, "file_name", "left_semi"), layout)
     good = well_formed_lines(parsed)
-    def value(c):
-        pos = F.array_position(F.col("header_columns"), F.lit(c)).cast("int")
-        return unquote(F.when(pos > 0, F.try_element_at(F.col("_s.fields"), pos))).alias(c)
-    vals = [value(c) for c in wanted]
-    rows = good.select("file_name", "line_no", *vals)
+    # One array expression pulls every wanted value by its header position.
+    positions = F.array(*[F.array_position(F.col("header_columns"), F.lit(c)).cast("int")
+                          for c in wanted])
+    picked = F.transform(positions, lambda p: F.when(p > 0, F.try_element_at(F.col("_s.fields"), p)))
+    rows = (good.select("file_name", "line_no", picked.alias("_vals"))
+            .select("file_name", "line_no",
+                    *[unquote(F.col("_vals")[i]).alias(c) for i, c in enumerate(wanted)]))
     return {"rows": rows, "columns": report, "malformed": malformed_lines(parsed),
             "skipped": skipped, "layout": layout}
 
