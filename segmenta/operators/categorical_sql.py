@@ -47,3 +47,9 @@ SELECT g AS age_band, flag, count(v)::BIGINT AS n_known, count(CASE WHEN v = 1 T
        CASE WHEN count(v) > 0 THEN count(CASE WHEN v = 1 THEN 1 END) / count(v) END AS rate
 FROM long GROUP BY g, flag"""
 
+
+SAMPLE_TO_TARGET_SQL = f"""WITH {RECODED_CTE}
+SELECT * FROM recoded
+WHERE (SELECT count(*) FROM recoded) <= 100000
+   OR ('0x' || substr(md5('2025:' || case_id), 1, 8))::BIGINT / 4294967296.0
+      < 100000.0 / (SELECT count(*) FROM recoded)"""

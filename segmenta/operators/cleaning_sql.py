@@ -1,8 +1,9 @@
 """Reference SQL (DuckDB dialect) stating what the cleaning queries return."""
 
 from segmenta.functions.sql_text import (
-    CLEAN_CTE, CURRENT_CASES_CTE, death_date, flag, onset_date, scrub, iso_date, us_date,
+    CLEAN_CTE, CURRENT_CASES_CTE, death_date, flag, iso_date, onset_date, scrub, us_date,
 )
+from segmenta.functions.sql_text import key as key_sql
 from segmenta.schema import COMORBIDITY_FLAGS, FLAGS, SEVERITY_FLAGS
 
 PARSE_CASE_DATES_SQL = f"""WITH {CURRENT_CASES_CTE}
@@ -60,3 +61,28 @@ FROM clean"""
 DEATH_COHORT_SQL = f"""WITH {CLEAN_CTE}
 SELECT case_id, EDAD, t_ingreso_desde_sintomas, score_comorbilidades, score_gravedad
 FROM feature_rows WHERE died"""
+
+
+def _sex_member(v: str) -> str:
+    from segmenta.functions.sql_text import number, upper_clean
+    u = upper_clean(v)
+    return (f"({u} IN (SELECT upper(trim(x)) FROM (SELECT code AS x FROM catalog_codes WHERE catalog = 'SEXO' "
+            f"UNION ALL SELECT label FROM catalog_codes WHERE catalog = 'SEXO' "
+            f"UNION ALL SELECT short_label FROM catalog_codes WHERE catalog = 'SEXO') WHERE x IS NOT NULL) "
+            f"OR {number(u)} IN (SELECT {number('trim(code)')} FROM catalog_codes WHERE catalog = 'SEXO'))")
+
+
+VALIDATE_CASE_REPORTS_SQL = f"""
+SELECT ID_REGISTRO, FECHA_ACTUALIZACION, loaded_at,
+  list_filter([
+    CASE WHEN FECHA_INGRESO IS NOT NULL AND {onset_date('FECHA_INGRESO')} IS NULL THEN 'bad_admission' END,
+    CASE WHEN EDAD IS NOT NULL AND ({scrub('EDAD')} IS NULL OR NOT ({scrub('EDAD')} BETWEEN 0 AND 120)) THEN 'bad_age' END,
+    CASE WHEN FECHA_DEF IS NOT NULL AND FECHA_DEF <> '9999-99-99' AND {death_date('FECHA_DEF')} IS NULL THEN 'bad_death' END,
+    CASE WHEN FECHA_SINTOMAS IS NOT NULL AND {onset_date('FECHA_SINTOMAS')} IS NULL THEN 'bad_onset' END,
+    CASE WHEN SEXO IS NOT NULL AND NOT COALESCE({_sex_member('SEXO')}, false) THEN 'bad_sex' END,
+    CASE WHEN {key_sql('ID_REGISTRO')} IS NULL THEN 'missing_id' END,
+    CASE WHEN {onset_date('FECHA_SINTOMAS')} > {onset_date('FECHA_INGRESO')} THEN 'reversed_dates' END
+  ], lambda x: x IS NOT NULL) AS issues
+FROM case_reports"""
+
+LAND_CASE_REPORTS_SQL = "SELECT * FROM case_reports"

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from segmenta.functions import strip_ws
 from segmenta.schema import WANTED_FILE_COLUMNS
 from segmenta.sources.files import land_parquet
 
@@ -105,7 +106,7 @@ def detect_file_layout(lines: DataFrame) -> DataFrame:
     best = F.greatest(*counts)
     h = head.select("file_name", has_bom.alias("has_bom"), text.alias("_h"), best["d"].alias("delimiter"))
     raw = _by_delimiter(F.col("delimiter"), lambda d: F.split(F.col("_h"), _esc(d), -1))
-    names = F.transform(raw, lambda x: F.regexp_replace(F.trim(x), r'^"(.*)"$', "$1"))
+    names = F.transform(raw, lambda x: F.regexp_replace(strip_ws(x), r'^"(.*)"$', "$1"))
     return h.select("file_name", "delimiter", F.size(raw).cast("int").alias("n_columns"),
                     names.alias("header_columns"), "has_bom")
 
