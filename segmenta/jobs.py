@@ -8,7 +8,6 @@ shared work folder (see :func:`segmenta.sources.tables.work_dir`).
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from segmenta.functions import parse_onset, strip_ws
@@ -29,7 +28,7 @@ from segmenta.sources.store import SnapshotStore
 from segmenta.streaming import feed as stream_feed
 from segmenta.sources.tables import (
     CASE_FILE_LINES, CATALOG_CODES, KMEANS_MODELS, KMODES_MODELS, count_rows, materialize, read_feed,
-    read_table, work_dir,
+    read_table, run_dir, work_dir,
 )
 
 
@@ -566,16 +565,12 @@ def kmodes_by_state(spark: SparkSession, base_dir: str, k: int = 4) -> DataFrame
 # ---------------------------------------------------------------- incremental and streaming
 
 def _inbox(spark: SparkSession, base_dir: str) -> str:
-    """Folder where delivered feed files arrive, partitioned by publication date.
-    Filled once from the feed table; never rewritten, so streams over it see
-    each file once."""
-    inbox = work_dir(spark, base_dir, "feed_inbox")
-    try:
-        spark.read.parquet(inbox).limit(1).collect()
-    except AnalysisException:
-        feed = read_feed(spark, base_dir)
-        feed.hint("rebalance", "FECHA_ACTUALIZACION").write.mode("overwrite") \
-            .partitionBy("FECHA_ACTUALIZACION").parquet(inbox)
+    """A folder of delivered feed files, partitioned by publication date, filled
+    from the feed table for this invocation; streams read each file once."""
+    inbox = run_dir(spark, base_dir, "feed_inbox")
+    feed = read_feed(spark, base_dir)
+    feed.hint("rebalance", "FECHA_ACTUALIZACION").write.mode("overwrite") \
+        .partitionBy("FECHA_ACTUALIZACION").parquet(inbox)
     return inbox
 
 
@@ -584,7 +579,7 @@ def incremental_merge_by_file(spark: SparkSession, base_dir: str, files_per_run:
     """Daily merge of newly delivered feed files into the current-case table:
     each run merges files not yet merged and records them; runs repeat until
     every file is merged. Resumable: a failed run leaves the table unchanged."""
-    out_dir = out_dir or work_dir(spark, base_dir, "incremental_current_cases")
+    out_dir = out_dir or run_dir(spark, base_dir, "incremental_current_cases")
     store = SnapshotStore(spark, f"{out_dir}/table")
     feed = read_feed(spark, base_dir)
     while merge.merge_files(store, feed, f"{out_dir}/quarantine", files_per_run):
@@ -595,7 +590,7 @@ def incremental_merge_by_file(spark: SparkSession, base_dir: str, files_per_run:
 def stream_current_cases(spark: SparkSession, base_dir: str, max_files: int = 200,
                          out_dir: str | None = None) -> DataFrame:
     """The current-case table maintained from the feed read as a stream."""
-    out_dir = out_dir or work_dir(spark, base_dir, "stream_current_cases")
+    out_dir = out_dir or run_dir(spark, base_dir, "stream_current_cases")
     store = stream_feed.stream_current_cases(spark, _inbox(spark, base_dir), out_dir, max_files)
     return merge.current_table(store)
 
@@ -604,7 +599,7 @@ def stream_prevalence_by_sex(spark: SparkSession, base_dir: str, max_files: int
                              out_dir: str | None = None) -> DataFrame:
     """Prevalence by sex over the latest version of every case, kept up to date
     with the stream."""
-    out_dir = out_dir or work_dir(spark, base_dir, "stream_prevalence_by_sex")
+    out_dir = out_dir or run_dir(spark, base_dir, "stream_prevalence_by_sex")
     store = stream_feed.stream_current_cases(
         spark, _inbox(spark, base_dir), out_dir, max_files,
         prevalence_of=stream_feed.prevalence_by_sex_of(_catalog(spark, base_dir)))
@@ -614,21 +609,21 @@ def stream_prevalence_by_sex(spark: SparkSession, base_dir: str, max_files: int
 def stream_daily_counts(spark: SparkSession, base_dir: str, max_files: int = 200,
                         out_dir: str | None = None) -> DataFrame:
     """Per-publication-date row and case counts kept up to date from the stream."""
-    out_dir = out_dir or work_dir(spark, base_dir, "stream_daily_counts")
+    out_dir = out_dir or run_dir(spark, base_dir, "stream_daily_counts")
     return stream_feed.stream_daily_counts(spark, _inbox(spark, base_dir), out_dir, max_files)
 
 
 def stream_late_rows(spark: SparkSession, base_dir: str, max_files: int = 200,
                      out_dir: str | None = None) -> DataFrame:
     """Rows flagged as they arrive when a newer version of the case came earlier."""
-    out_dir = out_dir or work_dir(spark, base_dir, "stream_late_rows")
+    out_dir = out_dir or run_dir(spark, base_dir, "stream_late_rows")
     return stream_feed.stream_late_rows(spark, _inbox(spark, base_dir), out_dir, max_files)
 
 
 def stream_quarantine_invalid(spark: SparkSession, base_dir: str, max_files: int = 200,
                               out_dir: str | None = None) -> DataFrame:
     """Arriving rows that break the feed rules, routed to a quarantine table."""
-    out_dir = out_dir or work_dir(spark, base_dir, "stream_quarantine")
+    out_dir = out_dir or run_dir(spark, base_dir, "stream_quarantine")
     return stream_feed.stream_quarantine(spark, _inbox(spark, base_dir),
                                          _catalog(spark, base_dir), out_dir, max_files)
 
@@ -636,7 +631,7 @@ def stream_quarantine_invalid(spark: SparkSession, base_dir: str, max_files: int
 def stream_score_kmodes(spark: SparkSession, base_dir: str, model_id: int = 7004,
                         max_files: int = 200, out_dir: str | None = None) -> DataFrame:
     """Each arriving case report labelled with one saved categorical model."""
-    out_dir = out_dir or work_dir(spark, base_dir, f"stream_kmodes_labels/model={model_id}")
+    out_dir = out_dir or run_dir(spark, base_dir, f"stream_kmodes_labels/model={model_id}")
     model = [m for m in _categorical_models(spark, base_dir) if m.model_id == model_id][0]
     return stream_feed.stream_score_kmodes(spark, _inbox(spark, base_dir),
                                            _catalog(spark, base_dir), model, out_dir, max_files)

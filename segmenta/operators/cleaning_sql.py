@@ -86,3 +86,6 @@ SELECT ID_REGISTRO, FECHA_ACTUALIZACION, loaded_at,
 FROM case_reports"""
 
 LAND_CASE_REPORTS_SQL = "SELECT * FROM case_reports"
+
+STREAM_QUARANTINE_INVALID_SQL = f"""WITH v AS ({VALIDATE_CASE_REPORTS_SQL})
+SELECT * FROM v WHERE len(issues) > 0"""

@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) stating what the saved-model queries return."""
 
 from segmenta.functions.sql_text import (
-    CLEAN_CTE, RECODED_CTE, flag, onset_date, strip,
+    CLEAN_CTE, RECODED_CTE, flag, key, onset_date, recode, strip,
 )
 from segmenta.schema import CATEGORICALS, COMORBIDITY_FLAGS
 
@@ -178,3 +178,17 @@ SELECT model_id, cluster, feature, count(*)::BIGINT AS n, avg(zv) AS z FROM cell
 EXPORT_NUMERIC_PREDICTIONS_SQL = f"""WITH {SCORED_KMEANS_CTE}
 SELECT f.case_id, f.EDAD, f.t_ingreso_desde_sintomas, f.score_comorbilidades, f.score_gravedad, s.cluster
 FROM feature_rows f JOIN scored_kmeans s ON s.case_id = f.case_id AND s.model_id = 8001"""
+
+STREAM_SCORE_KMODES_SQL = f"""WITH rows_ AS (
+  SELECT DISTINCT {key('ID_REGISTRO')} AS case_id, FECHA_ACTUALIZACION, loaded_at,
+         {recode('SEXO', 'SEXO')} AS SEXO, {recode('DIABETES', 'SI_NO')} AS DIABETES,
+         {recode('HIPERTENSION', 'SI_NO')} AS HIPERTENSION, {recode('OBESIDAD', 'SI_NO')} AS OBESIDAD
+  FROM case_reports WHERE {key('ID_REGISTRO')} IS NOT NULL
+),
+cand AS (
+  SELECT r.case_id, r.FECHA_ACTUALIZACION, r.loaded_at, m.cluster, ({_MISMATCH}) AS d
+  FROM rows_ r, kmodes_models m WHERE m.model_id = 7004
+)
+SELECT case_id, FECHA_ACTUALIZACION, loaded_at,
+       arg_min(cluster, d * 1000000 + cluster)::INTEGER AS cluster, min(d)::INTEGER AS distance
+FROM cand GROUP BY case_id, FECHA_ACTUALIZACION, loaded_at"""

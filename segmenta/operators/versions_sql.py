@@ -55,3 +55,6 @@ SELECT k.FECHA_ACTUALIZACION, count(*)::BIGINT AS n_rows,
        COALESCE((SELECT count(*) FROM first_seen f WHERE f.d = k.FECHA_ACTUALIZACION), 0)::BIGINT AS new_cases
 FROM k GROUP BY k.FECHA_ACTUALIZACION
 """
+
+STREAM_DAILY_COUNTS_SQL = f"""WITH counts AS ({CASE_COUNTS_BY_UPDATE_SQL})
+SELECT FECHA_ACTUALIZACION, n_rows, distinct_cases FROM counts"""

@@ -9,6 +9,7 @@ library reads that setting and never changes it.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -54,6 +55,13 @@ def work_dir(spark: SparkSession, base_dir: str, job: str) -> str:
     return f"{shared_dir(spark)}/segmenta/{digest}/{job}"
 
 
+def run_dir(spark: SparkSession, base_dir: str, job: str) -> str:
+    """A fresh output folder for one invocation of a stateful job (stream
+    checkpoints, merge stores), so a new invocation never resumes state left
+    by an earlier one. Resuming is done by passing the same folder explicitly."""
+    return f"{work_dir(spark, base_dir, job)}/run-{uuid.uuid4().hex}"
+
+
 def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Cut lineage with a reliable checkpoint in the shared checkpoint folder."""
     spark = spark or df.sparkSession
