@@ -421,10 +421,8 @@ def validate_case_reports(spark: SparkSession, base_dir: str, out_dir: str | Non
     quarantine table and valid rows pass on unchanged."""
     out_dir = out_dir or work_dir(spark, base_dir, "validated_feed")
     checked = validation.validate_case_reports(read_feed(spark, base_dir), _catalog(spark, base_dir))
-    files.land_parquet(checked.where(F.size("issues") > 0), f"{out_dir}/quarantine", best_effort=False)
-    files.land_parquet(checked.where(F.size("issues") == 0).drop("issues"), f"{out_dir}/valid",
-                       best_effort=False)
-    return validation.issue_report(checked)
+    routed = validation.route(checked, out_dir)
+    return validation.issue_report(routed)
 
 
 def land_case_reports(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -22,6 +22,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from segmenta.functions.nearest import nearest_center
 from segmenta.schema import CASE_ID
 from segmenta.sources.tables import bounded_collect
 
@@ -55,14 +56,6 @@ class NumericModel:
                          for c in sorted(self.centers)])
 
 
-def nearest_center(z: Column, centers: Column) -> Column:
-    """struct(d, id): the centre with the least squared distance; ties to the lowest id."""
-    return F.array_min(F.transform(centers, lambda c: F.struct(
-        F.aggregate(F.arrays_zip(z.alias("a"), c["v"].alias("b")), F.lit(0.0),
-                    lambda acc, p: acc + (p["a"] - p["b"]) * (p["a"] - p["b"])).alias("d"),
-        c["id"].alias("id"))))
-
-
 def load_numeric_models(models: DataFrame) -> list[NumericModel]:
     rows = bounded_collect(models, MAX_MODEL_ROWS, "kmeans model table")
     by_id: dict[int, NumericModel] = {}
@@ -93,7 +86,8 @@ def score_numeric_models(rows: DataFrame, models: list[NumericModel], inputs: di
                  for m in models]
     exploded = rows.select(*keep, F.inline(F.array(*per_model)))
     kept = [c for c in exploded.columns if c not in ("model_id", "z", "features", "_centers")]
-    best = nearest_center(F.col("z"), F.col("_centers"))
+    best = nearest_center(F.col("z"), F.col("_centers"),
+                          max(len(m.centers) for m in models), max(len(m.features) for m in models))
     out = [*kept, "model_id", best["id"].cast("int").alias("cluster"), best["d"].alias("distance")]
     if with_z:
         out += ["z", "features"]
@@ -139,22 +133,30 @@ def silhouette_by_group(scored: DataFrame, group_cols, dims: int) -> DataFrame:
         stat_rows,
         f"{stat_schema + ', ' if stat_schema else ''}"
         "_cl array<struct<cluster:int, n:bigint, s2:double, s1:array<double>>>, n_clusters int")
-    x2 = F.aggregate(F.col("z"), F.lit(0.0), lambda acc, v: acc + v * v)
-
-    def mean_sq(c):
-        dot = F.aggregate(F.arrays_zip(F.col("z").alias("a"), c["s1"].alias("b")), F.lit(0.0),
-                          lambda acc, p: acc + p["a"] * p["b"])
-        return x2 + c["s2"] / c["n"] - 2.0 * dot / c["n"]
-
-    # One row per group and cluster: bounded by the collected statistics above.
-    joined = scored.join(F.broadcast(stats_df), group_cols, "inner")
-    own = F.filter("_cl", lambda c: c["cluster"] == F.col("cluster"))[0]
-    others = F.transform(F.filter("_cl", lambda c: c["cluster"] != F.col("cluster")), mean_sq)
-    a = mean_sq(own) * own["n"] / (own["n"] - 1)
-    b = F.array_min(others)
-    s = (F.when(own["n"] <= 1, F.lit(0.0))
+    max_k = max(len(rs) for rs in groups.values())
+
+    def at(arr, i):
+        return F.try_element_at(arr, F.lit(i + 1))
+
+    zs = [F.coalesce(at(F.col("z"), j), F.lit(0.0)) for j in range(dims)]
+    x2 = sum((zj * zj for zj in zs), F.lit(0.0))
+    own_n, own_sq, others = F.lit(None).cast("double"), F.lit(None).cast("double"), []
+    for c in range(max_k):
+        e = at(F.col("_cl"), c)
+        dot = sum((zj * F.coalesce(at(e["s1"], j), F.lit(0.0)) for j, zj in enumerate(zs)), F.lit(0.0))
+        msq = x2 + e["s2"] / e["n"] - 2.0 * dot / e["n"]
+        is_own = e["cluster"] == F.col("cluster")
+        own_n = F.when(is_own, e["n"].cast("double")).otherwise(own_n)
+        own_sq = F.when(is_own, msq).otherwise(own_sq)
+        others.append(F.when(e.isNotNull() & ~is_own, msq))
+    a = F.try_divide(own_sq * own_n, own_n - 1)
+    b = others[0] if len(others) == 1 else F.least(*others)
+    s = (F.when(own_n <= 1, F.lit(0.0))
+          .when(b.isNull(), F.lit(0.0))
           .when(F.greatest(a, b) <= 0, F.lit(0.0))
           .otherwise((b - a) / F.greatest(a, b)))
+    # One row per group and cluster: bounded by the collected statistics above.
+    joined = scored.join(F.broadcast(stats_df), group_cols, "inner")
     per_row = joined.select(*group_cols, "n_clusters", s.alias("_s"))
     return (per_row.groupBy(*group_cols).agg(F.first("n_clusters").alias("n_clusters"),
                                              F.avg("_s").alias("silhouette"))
@@ -230,9 +232,8 @@ class GroupedKMeans:
     def _key_of(self, r) -> tuple:
         return tuple(r["_g"][g] for g in self.group_cols)
 
-    @staticmethod
-    def _nearest(x: Column, cs: Column) -> Column:
-        return nearest_center(x, cs)
+    def _nearest(self, x: Column, cs: Column) -> Column:
+        return nearest_center(x, cs, self.k, len(self.cols))
 
     def fit(self, df: DataFrame) -> "GroupedKMeans":
         from pyspark import StorageLevel

@@ -28,6 +28,7 @@ from dataclasses import dataclass, field
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, functions as F
 
+from segmenta.functions.nearest import nearest_mode
 from segmenta.schema import CASE_ID, CATEGORICALS
 from segmenta.sources.tables import bounded_collect
 
@@ -61,14 +62,6 @@ def load_categorical_models(models: DataFrame, attributes=CATEGORICALS) -> list[
     return [out[k] for k in sorted(out)]
 
 
-def nearest_mode(values: Column, modes: Column, attributes) -> Column:
-    """struct(d, id): the mode with the fewest mismatches; ties to the lowest id."""
-    return F.array_min(F.transform(modes, lambda m: F.struct(
-        sum((F.when(values[a].eqNullSafe(m["v"][a]), 0).otherwise(1) for a in attributes),
-            F.lit(0)).alias("d"),
-        m["id"].alias("id"))))
-
-
 def score_categorical_models(rows: DataFrame, models: list[CategoricalModel], keep=(CASE_ID,)) -> DataFrame:
     """One row per (model, row): ``model_id``, ``cluster`` and ``distance`` (0..attributes).
 
@@ -83,7 +76,7 @@ def score_categorical_models(rows: DataFrame, models: list[CategoricalModel], ke
     exploded = rows.select(*keep, F.struct(*[F.col(a).cast("string").alias(a) for a in attrs]).alias("_v"),
                            F.inline(F.array(*per_model)))
     kept = [c for c in exploded.columns if c not in ("_v", "model_id", "_modes")]
-    best = nearest_mode(F.col("_v"), F.col("_modes"), attrs)
+    best = nearest_mode(F.col("_v"), F.col("_modes"), attrs, max(len(m.modes) for m in models))
     return exploded.select(*kept, "model_id", best["id"].cast("int").alias("cluster"),
                            best["d"].cast("int").alias("distance"))
 
@@ -140,7 +133,7 @@ class KModes:
 
     def _nearest(self, modes: Column) -> Column:
         """struct(d, id) of the nearest mode in ``modes``; ties to the lowest id."""
-        return nearest_mode(F.col("_v"), modes, self.attributes)
+        return nearest_mode(F.col("_v"), modes, self.attributes, max(self.ks))
 
     # -- fitting ------------------------------------------------------------
     def patterns(self, df: DataFrame) -> DataFrame:
@@ -249,7 +242,8 @@ class KModes:
         rows = (df.withColumn("_g", self._group_key()).withColumn("_v", self._value_struct())
                 .join(F.broadcast(mdf), "_g", "left")
                 .withColumn("_a", self._nearest(F.col("_m"))))
-        mode = F.filter("_m", lambda m: m["id"] == F.col("_a.id"))[0]["v"]
+        # Modes of a run are stored in id order, so a mode sits at position id + 1.
+        mode = F.try_element_at(F.col("_m"), F.col("_a.id") + 1)["v"]
         out = rows.select(*[c for c in df.columns],
                           F.col("_a.id").cast("int").alias("cluster"),
                           F.col("_a.d").cast("int").alias("distance"),
