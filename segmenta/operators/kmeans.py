@@ -207,6 +207,11 @@ class GroupedKMeans:
     one ``min_by`` aggregation per start. Groups with fewer distinct points
     than k get fewer starts. Each Lloyd round assigns rows to the nearest centre
     and aggregates per-cluster sums; it stops when no row changes cluster.
+
+    Centres travel as one wide row per group (a column per centre coordinate),
+    broadcast-joined on the group key, so distances are plain arithmetic on
+    columns inside generated code. The centre table has groups x k x features
+    values, collected each round by design.
     """
 
     def __init__(self, k: int, cols, group_cols, key: str = CASE_ID, max_iter: int = 100,
@@ -221,42 +226,62 @@ class GroupedKMeans:
         return F.struct(*[F.col(g).cast("string").alias(g) for g in self.group_cols]
                         or [F.lit("").alias("_all")])
 
-    def _centers_df(self, spark, centers: dict, name: str = "_c") -> DataFrame:
-        fields = ", ".join(f"`{g}`: string" for g in self.group_cols) or "_all: string"
-        rows = [(tuple(g) if self.group_cols else ("",),
-                 [(i, [float(v) for v in c]) for i, c in enumerate(cs)])
-                for g, cs in centers.items()]
-        return spark.createDataFrame(
-            rows, f"_g struct<{fields}>, {name} array<struct<id:int, v:array<double>>>")
+    def _gfields(self) -> str:
+        return ", ".join(f"`{g}`: string" for g in self.group_cols) or "_all: string"
 
     def _key_of(self, r) -> tuple:
         return tuple(r["_g"][g] for g in self.group_cols)
 
-    def _nearest(self, x: Column, cs: Column) -> Column:
-        return nearest_center(x, cs, self.k, len(self.cols))
+    def _gval(self, g: tuple) -> tuple:
+        return tuple(g) if self.group_cols else ("",)
+
+    def _centers_df(self, spark, centers: dict, prefix: str = "_c") -> DataFrame:
+        """One row per group: ``{prefix}{i}_{j}`` centre coordinates, NULL for
+        missing centres."""
+        d = len(self.cols)
+        names = [f"{prefix}{i}_{j}" for i in range(self.k) for j in range(d)]
+        rows = []
+        for g, cs in centers.items():
+            vals = []
+            for i in range(self.k):
+                vals += [float(v) for v in cs[i]] if i < len(cs) else [None] * d
+            rows.append((self._gval(g), *vals))
+        schema = f"_g struct<{self._gfields()}>, " + ", ".join(f"{n} double" for n in names)
+        return spark.createDataFrame(rows, schema)
+
+    def _nearest(self, prefix: str = "_c") -> Column:
+        """struct(d, id) of the nearest centre among the ``prefix`` columns."""
+        cands = []
+        for i in range(self.k):
+            d = sum(((F.col(f"_x{j}") - F.col(f"{prefix}{i}_{j}")) ** 2 for j in range(len(self.cols))),
+                    F.lit(0.0))
+            cands.append(F.when(F.col(f"{prefix}{i}_0").isNotNull(),
+                                F.struct(d.alias("d"), F.lit(i).alias("id"))))
+        return cands[0] if len(cands) == 1 else F.least(*cands)
+
+    def _data(self, df: DataFrame) -> DataFrame:
+        from segmenta.operators.sampling import hash_uniform
+        return df.select(self._group_key().alias("_g"),
+                         *[F.col(c).cast("double").alias(f"_x{j}") for j, c in enumerate(self.cols)],
+                         hash_uniform(F.col(self.key), self.seed).alias("_u"))
 
     def fit(self, df: DataFrame) -> "GroupedKMeans":
         from pyspark import StorageLevel
-        from segmenta.operators.sampling import hash_uniform
         spark = df.sparkSession
-        x = F.array(*[F.col(c).cast("double") for c in self.cols])
-        data = (df.select(self._group_key().alias("_g"),
-                          x.alias("_x"), hash_uniform(F.col(self.key), self.seed).alias("_u"))
-                .persist(StorageLevel.MEMORY_AND_DISK))
+        d = len(self.cols)
+        point = F.struct(*[F.col(f"_x{j}").alias(f"x{j}") for j in range(d)])
+        data = self._data(df).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             centers: dict[tuple, list] = {}
             for step in range(self.k):
                 if not centers:
-                    pick = data.groupBy("_g").agg(
-                        F.min_by("_x", F.struct("_u", "_x")).alias("_p"))
+                    pick = data.groupBy("_g").agg(F.min_by(point, F.struct("_u", point)).alias("_p"))
                 else:
-                    cdf = self._centers_df(spark, centers)
-                    near = self._nearest(F.col("_x"), F.col("_c"))["d"]
-                    score = F.when(near > 0, -F.log(F.greatest(F.col("_u"), F.lit(1e-300))) / near)
-                    pick = (data.join(F.broadcast(cdf), "_g", "inner")
+                    near = self._nearest()["d"]
+                    score = -F.log(F.greatest(F.col("_u"), F.lit(1e-300))) / near
+                    pick = (data.join(F.broadcast(self._centers_df(spark, centers)), "_g", "inner")
                             .where(near > 0)
-                            .groupBy("_g")
-                            .agg(F.min_by("_x", F.struct(score, "_x")).alias("_p")))
+                            .groupBy("_g").agg(F.min_by(point, F.struct(score, point)).alias("_p")))
                 got = bounded_collect(pick, 1_000_000, "k-means starts")
                 if not got:
                     break
@@ -264,26 +289,20 @@ class GroupedKMeans:
                     centers.setdefault(self._key_of(r), []).append(list(r["_p"]))
             prev = None
             for it in range(self.max_iter):
-                cdf = self._centers_df(spark, centers)
-                j = data.join(F.broadcast(cdf), "_g", "inner")
-                cur = self._nearest(F.col("_x"), F.col("_c"))["id"]
-                cols = [F.count(F.lit(1)).alias("n")] + [
-                    F.sum(F.element_at("_x", i + 1)).alias(f"s{i}") for i in range(len(self.cols))]
+                j = data.join(F.broadcast(self._centers_df(spark, centers)), "_g", "inner")
+                cur = self._nearest()["id"]
+                aggs = [F.count(F.lit(1)).alias("n")] + [F.sum(f"_x{i}").alias(f"s{i}") for i in range(d)]
                 if prev is not None:
-                    pdf = self._centers_df(spark, prev, "_pc")
-                    j = j.join(F.broadcast(pdf), "_g", "inner")
-                    moved = (self._nearest(F.col("_x"), F.col("_pc"))["id"] != cur).cast("int")
-                    cols.append(F.sum(moved).alias("moved"))
-                stats = bounded_collect(
-                    j.groupBy("_g", cur.alias("_id")).agg(*cols), 1_000_000,
-                    "k-means cluster sums")
+                    j = j.join(F.broadcast(self._centers_df(spark, prev, "_p")), "_g", "inner")
+                    aggs.append(F.sum((self._nearest("_p")["id"] != cur).cast("int")).alias("moved"))
+                stats = bounded_collect(j.groupBy("_g", cur.alias("_id")).agg(*aggs), 1_000_000,
+                                        "k-means cluster sums")
                 self.iterations = it + 1
                 new = {g: [list(c) for c in cs] for g, cs in centers.items()}
                 moved_total = 0
                 for r in stats:
-                    g = self._key_of(r)
-                    new[g][r["_id"]] = [r[f"s{i}"] / r["n"] for i in range(len(self.cols))]
-                    moved_total += r["moved"] if "moved" in r.asDict() else 1
+                    new[self._key_of(r)][r["_id"]] = [r[f"s{i}"] / r["n"] for i in range(d)]
+                    moved_total += r["moved"] if prev is not None else 1
                 if prev is not None and moved_total == 0:
                     break
                 prev, centers = centers, new
@@ -296,18 +315,17 @@ class GroupedKMeans:
         """Adds ``cluster``: the nearest centre, ids compacted per group to the
         non-empty clusters in start order."""
         spark = df.sparkSession
-        cdf = self._centers_df(spark, self.centers)
-        x = F.array(*[F.col(c).cast("double") for c in self.cols])
-        labelled = (df.withColumn("_g", self._group_key())
-                    .join(F.broadcast(cdf), "_g", "left")
-                    .withColumn("_id", self._nearest(x, F.col("_c"))["id"]).drop("_c"))
+        x = [F.col(c).cast("double").alias(f"_x{j}") for j, c in enumerate(self.cols)]
+        labelled = (df.select("*", self._group_key().alias("_g"), *x)
+                    .join(F.broadcast(self._centers_df(spark, self.centers)), "_g", "left")
+                    .withColumn("_id", self._nearest()["id"]))
+        labelled = labelled.drop(*[c for c in labelled.columns if c.startswith("_c") or c.startswith("_x")])
         used = bounded_collect(labelled.select("_g", "_id").distinct(), 1_000_000,
                                "non-empty clusters")
         ids: dict[tuple, list] = {}
         for r in used:
             ids.setdefault(self._key_of(r), []).append(r["_id"])
-        mapping = [(tuple(g) if self.group_cols else ("",), old, new)
+        mapping = [(self._gval(g), old, new)
                    for g, olds in ids.items() for new, old in enumerate(sorted(olds))]
-        fields = ", ".join(f"`{g}`: string" for g in self.group_cols) or "_all: string"
-        mdf = spark.createDataFrame(mapping, f"_g struct<{fields}>, _id int, cluster int")
+        mdf = spark.createDataFrame(mapping, f"_g struct<{self._gfields()}>, _id int, cluster int")
         return labelled.join(F.broadcast(mdf), ["_g", "_id"], "left").drop("_g", "_id")

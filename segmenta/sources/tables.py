@@ -63,11 +63,13 @@ def run_dir(spark: SparkSession, base_dir: str, job: str) -> str:
 
 
 def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared checkpoint folder."""
+    """Cut lineage by writing ``df`` once as a Parquet table in the shared
+    checkpoint folder and reading it back: later passes read the columns they
+    need from that table, and a lost executor never recomputes the input."""
     spark = spark or df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_dir(spark))
-    return df.checkpoint(eager=True)
+    path = f"{shared_dir(spark)}/segmenta-tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def bounded_collect(df: DataFrame, limit: int, what: str):
