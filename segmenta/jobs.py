@@ -243,13 +243,11 @@ def _numeric_models(spark: SparkSession, base_dir: str):
 
 
 def _scored_numeric(spark: SparkSession, base_dir: str, keep=(CASE_ID,), with_z=False,
-                    model_ids=None, materialized: bool = False) -> DataFrame:
+                    model_ids=None) -> DataFrame:
     models = _numeric_models(spark, base_dir)
     if model_ids is not None:
         models = [m for m in models if m.model_id in model_ids]
     clean = _clean(spark, base_dir)
-    if materialized:
-        clean = materialize(clean)
     inputs = {DELAY: cleaning.null_outliers(F.col(DELAY), DELAY_RANGE)}
     return kmeans.score_numeric_models(clean, models, inputs, keep=keep, with_z=with_z)
 
@@ -261,9 +259,10 @@ def score_saved_kmeans(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def silhouette_saved_kmeans(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean silhouette (squared Euclidean) of every saved numeric model."""
-    # Two passes (cluster sums, then per-case scores) over the cleaned cases,
-    # written once; scoring itself is a cheap projection.
-    scored = _scored_numeric(spark, base_dir, keep=(), with_z=True, materialized=True)
+    # The scored z vectors are written once: the two passes (cluster sums, then
+    # per-case scores) read them, and scoring and scoring-the-silhouette stay
+    # in separate, small generated stages.
+    scored = materialize(_scored_numeric(spark, base_dir, keep=(), with_z=True))
     dims = max(len(m.features) for m in _numeric_models(spark, base_dir))
     return kmeans.silhouette_by_group(scored, ["model_id"], dims).select(
         "model_id", F.col("n_clusters").cast("int").alias("n_clusters"), "silhouette")

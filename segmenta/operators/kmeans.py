@@ -123,40 +123,50 @@ def silhouette_by_group(scored: DataFrame, group_cols, dims: int) -> DataFrame:
         g = tuple(r[c] for c in group_cols)
         groups.setdefault(g, []).append(r)
     spark = scored.sparkSession
-    stat_schema = ", ".join(f"`{c}` {scored.schema[c].dataType.simpleString()}" for c in group_cols)
+    max_k = max(len(rs) for rs in groups.values())
+    # One wide row per group: slot c holds cluster id, size, sum of |z|^2 and
+    # per-dimension sums, so per-case work is arithmetic on plain columns.
+    slot_cols = []
+    for c in range(max_k):
+        slot_cols += [f"cl{c} int", f"n{c} double", f"s2_{c} double"]
+        slot_cols += [f"s1_{c}_{j} double" for j in range(dims)]
     stat_rows = []
     for g, rs in groups.items():
-        arr = [(int(r["cluster"]), int(r["n"]), float(r["s2"]),
-                [float(r[f"s1_{i}"] or 0.0) for i in range(dims)]) for r in rs]
-        stat_rows.append((*g, arr, len(rs)))
+        vals = []
+        for c in range(max_k):
+            if c < len(rs):
+                r = rs[c]
+                vals += [int(r["cluster"]), float(r["n"]), float(r["s2"])]
+                vals += [float(r[f"s1_{j}"] or 0.0) for j in range(dims)]
+            else:
+                vals += [None] * (3 + dims)
+        stat_rows.append((*g, *vals, len(rs)))
+    group_schema = ", ".join(f"`{c}` {scored.schema[c].dataType.simpleString()}" for c in group_cols)
     stats_df = spark.createDataFrame(
-        stat_rows,
-        f"{stat_schema + ', ' if stat_schema else ''}"
-        "_cl array<struct<cluster:int, n:bigint, s2:double, s1:array<double>>>, n_clusters int")
-    max_k = max(len(rs) for rs in groups.values())
-
-    def at(arr, i):
-        return F.try_element_at(arr, F.lit(i + 1))
+        stat_rows, f"{group_schema}, {', '.join(slot_cols)}, n_clusters int")
 
-    zs = [F.coalesce(at(F.col("z"), j), F.lit(0.0)) for j in range(dims)]
+    zs = [F.col(f"_z{j}") for j in range(dims)]
     x2 = sum((zj * zj for zj in zs), F.lit(0.0))
     own_n, own_sq, others = F.lit(None).cast("double"), F.lit(None).cast("double"), []
     for c in range(max_k):
-        e = at(F.col("_cl"), c)
-        dot = sum((zj * F.coalesce(at(e["s1"], j), F.lit(0.0)) for j, zj in enumerate(zs)), F.lit(0.0))
-        msq = x2 + e["s2"] / e["n"] - 2.0 * dot / e["n"]
-        is_own = e["cluster"] == F.col("cluster")
-        own_n = F.when(is_own, e["n"].cast("double")).otherwise(own_n)
+        n = F.col(f"n{c}")
+        dot = sum((zj * F.col(f"s1_{c}_{j}") for j, zj in enumerate(zs)), F.lit(0.0))
+        msq = x2 + F.col(f"s2_{c}") / n - 2.0 * dot / n
+        is_own = F.col(f"cl{c}") == F.col("cluster")
+        own_n = F.when(is_own, n).otherwise(own_n)
         own_sq = F.when(is_own, msq).otherwise(own_sq)
-        others.append(F.when(e.isNotNull() & ~is_own, msq))
+        others.append(F.when(F.col(f"cl{c}").isNotNull() & ~is_own, msq))
     a = F.try_divide(own_sq * own_n, own_n - 1)
     b = others[0] if len(others) == 1 else F.least(*others)
     s = (F.when(own_n <= 1, F.lit(0.0))
           .when(b.isNull(), F.lit(0.0))
           .when(F.greatest(a, b) <= 0, F.lit(0.0))
           .otherwise((b - a) / F.greatest(a, b)))
-    # One row per group and cluster: bounded by the collected statistics above.
-    joined = scored.join(F.broadcast(stats_df), group_cols, "inner")
+    rows = scored.select(*group_cols, "cluster",
+                         *[F.coalesce(F.try_element_at("z", F.lit(j + 1)), F.lit(0.0)).alias(f"_z{j}")
+                           for j in range(dims)])
+    # One row per group: bounded by the collected statistics above.
+    joined = rows.join(F.broadcast(stats_df), group_cols, "inner")
     per_row = joined.select(*group_cols, "n_clusters", s.alias("_s"))
     return (per_row.groupBy(*group_cols).agg(F.first("n_clusters").alias("n_clusters"),
                                              F.avg("_s").alias("silhouette"))
