@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the categorical queries return."""
+"""Independent SQL (DuckDB dialect) stating what the categorical queries return."""
 
 from segmenta.functions.sql_text import CLEAN_CTE, CURRENT_CASES_CTE, RECODED_CTE, flag, recode, strip
 from segmenta.schema import CATEGORICALS, COMORBIDITY_FLAGS, FLAGS

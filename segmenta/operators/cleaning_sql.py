@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the cleaning queries return."""
+"""Independent SQL (DuckDB dialect) stating what the cleaning queries return."""
 
 from segmenta.functions.sql_text import (
     CLEAN_CTE, CURRENT_CASES_CTE, death_date, flag, iso_date, onset_date, scrub, us_date,

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the per-cohort feature queries return."""
+"""Independent SQL (DuckDB dialect) stating what the per-cohort feature queries return."""
 
 from segmenta.functions.sql_text import CLEAN_CTE
 from segmenta.schema import FEATURES, NUMERIC_ATTRIBUTES

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the saved-model queries return."""
+"""Independent SQL (DuckDB dialect) stating what the saved-model queries return."""
 
 from segmenta.functions.sql_text import (
     CLEAN_CTE, RECODED_CTE, flag, key, onset_date, recode, strip,

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the feed-version queries return."""
+"""Independent SQL (DuckDB dialect) stating what the feed-version queries return."""
 
 from segmenta.functions.sql_text import CURRENT_CASES_CTE, feed_list, key
 from segmenta.operators.versions import TRACKED_COLUMNS

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the upload-file queries return.
+"""Independent SQL (DuckDB dialect) stating what the upload-file queries return.
 
 DuckDB's regular expressions (RE2) never backtrack, so the field grammar is
 written with plain quantifiers here."""

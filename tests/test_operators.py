@@ -78,6 +78,7 @@ def test_silhouette_single_cluster_is_null(spark):
 
 
 def test_cramers_v_two_by_two(spark):
+    # Made-up counts for the test: 30, 10 / 10, 30.
     rows = [("x", "p")] * 30 + [("x", "q")] * 10 + [("y", "p")] * 10 + [("y", "q")] * 30
     df = spark.createDataFrame(rows, "a string, b string")
     r = categorical.cramers_v(df, ["a", "b"]).first()
@@ -91,6 +92,7 @@ def test_cramers_v_single_level_is_null(spark):
 
 
 def _patterns(spark):
+    # Made-up attribute patterns for the test, with known exhaustive-search costs.
     rows = ([("a", "x", "p")] * 5 + [("a", "x", "q")] * 2 + [("a", "y", "p")]
             + [("b", "y", "q")] * 4 + [("b", "y", "p"), ("b", "x", "q")])
     return spark.createDataFrame([(str(i), *r) for i, r in enumerate(rows)],
@@ -125,6 +127,7 @@ def test_kmodes_null_is_a_level(spark):
 
 
 def test_saved_modes_assignment_ties_to_lowest_cluster(spark):
+    # Made-up modes and cases for the test.
     modes = {0: ("NO", "NO", "NO", "M"), 1: ("SI", "NO", "NO", "M"), 2: ("NO", "SI", "NO", "F"),
              3: ("NO", "SI", "NO", "M"), 4: ("NO", "NO", "SI", "F"), 5: ("NO", "NO", "NO", "F")}
     attrs = ["DIABETES", "HIPERTENSION", "OBESIDAD", "SEXO"]
@@ -169,6 +172,7 @@ def test_hashed_sample_is_stable_and_keyed(spark):
 
 
 def test_dense_categorical_profile_includes_unseen_levels(spark):
+    # Made-up cases for the test.
     attrs = ["SEXO"]
     model = kmodes.CategoricalModel(1, attrs, {0: ("F",), 1: ("M",), 2: ("99",)})
     df = spark.createDataFrame([("a", "F"), ("b", "F"), ("c", "M"), ("d", None)],

@@ -39,7 +39,7 @@ CASES = {
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("data", ["sf001", "odd"])
-def test_query_matches_reference_sql(spark, request, name, data):
+def test_query_matches_its_sql_statement(spark, request, name, data):
     base = request.getfixturevalue(data)
     df = getattr(jobs, name)(spark, base)
     assert_same(df, duck(base), CASES[name])
