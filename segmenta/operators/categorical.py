@@ -20,8 +20,12 @@ def recode_categoricals(cases: DataFrame, catalog: DataFrame, keep=(),
 def categorical_patterns(recoded: DataFrame, attributes=CATEGORICALS) -> DataFrame:
     """Weighted distinct patterns (NULL is a value of its own) with their share."""
     counts = recoded.groupBy(*attributes).agg(F.count(F.lit(1)).alias("n"))
-    total = F.sum("n").over(Window.partitionBy())
-    return counts.select(*attributes, "n", (F.col("n") / total).alias("share"))
+    # The total is one number; taking it from a separate aggregate keeps the
+    # pattern table partitioned instead of gathering it into one window.
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    return counts.select(*attributes, "n",
+                         (F.col("n") / F.lit(float(total)) if total else F.lit(None).cast("double"))
+                         .alias("share"))
 
 
 def prevalence(rows: DataFrame, group_cols, flags, value_of=binary_flag) -> DataFrame:
