@@ -73,6 +73,12 @@ def current_cases(spark: SparkSession, base_dir: str) -> DataFrame:
     return _current(spark, base_dir)
 
 
+def current_case_lineage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per current case: which delivery the kept version came from, how many
+    conflicting rows tied with it, and how many spellings its id had."""
+    return versions.current_case_lineage(read_feed(spark, base_dir))
+
+
 def case_change_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which reported fields changed in each new version of a case."""
     return versions.case_change_log(read_feed(spark, base_dir))

@@ -149,3 +149,19 @@ def case_counts_by_update(feed: DataFrame) -> DataFrame:
             .select(UPDATE_DATE, "n_rows",
                     F.coalesce("distinct_cases", F.lit(0)).cast("bigint").alias("distinct_cases"),
                     F.coalesce("new_cases", F.lit(0)).cast("bigint").alias("new_cases")))
+
+
+def current_case_lineage(feed: DataFrame) -> DataFrame:
+    """Audit of the merge: per current case, the update date, source file and
+    load time of the version kept, ``tied_rows`` (distinct feed rows sharing
+    that case, date and load time, so 1 unless conflicting re-deliveries
+    exist) and ``id_spellings`` (distinct raw spellings of the case id)."""
+    keyed = keyed_rows(feed)
+    current = current_cases(feed).select(CASE_ID, UPDATE_DATE, "source_file", LOADED_AT)
+    ties = (keyed.distinct().groupBy(CASE_ID, UPDATE_DATE, LOADED_AT)
+            .agg(F.count(F.lit(1)).alias("tied_rows")))
+    spellings = keyed.groupBy(CASE_ID).agg(F.count_distinct(RAW_ID).alias("id_spellings"))
+    return (current.join(ties, [CASE_ID, UPDATE_DATE, LOADED_AT], "left")
+            .join(spellings, CASE_ID, "left")
+            .select(CASE_ID, UPDATE_DATE, "source_file", LOADED_AT,
+                    F.col("tied_rows").cast("bigint"), F.col("id_spellings").cast("bigint")))

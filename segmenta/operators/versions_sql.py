@@ -58,3 +58,14 @@ FROM k GROUP BY k.FECHA_ACTUALIZACION
 
 STREAM_DAILY_COUNTS_SQL = f"""WITH counts AS ({CASE_COUNTS_BY_UPDATE_SQL})
 SELECT FECHA_ACTUALIZACION, n_rows, distinct_cases FROM counts"""
+
+CURRENT_CASE_LINEAGE_SQL = f"""WITH {CURRENT_CASES_CTE},
+d AS (SELECT DISTINCT * FROM keyed WHERE case_id IS NOT NULL),
+ties AS (SELECT case_id, FECHA_ACTUALIZACION, loaded_at, count(*)::BIGINT AS tied_rows FROM d GROUP BY ALL),
+sp AS (SELECT case_id, count(DISTINCT ID_REGISTRO)::BIGINT AS id_spellings FROM keyed
+       WHERE case_id IS NOT NULL GROUP BY ALL)
+SELECT c.case_id, c.FECHA_ACTUALIZACION, c.source_file, c.loaded_at, t.tied_rows, s.id_spellings
+FROM current_cases c
+LEFT JOIN ties t ON t.case_id = c.case_id AND t.FECHA_ACTUALIZACION = c.FECHA_ACTUALIZACION
+                AND t.loaded_at = c.loaded_at
+LEFT JOIN sp s ON s.case_id = c.case_id"""
