@@ -534,7 +534,8 @@ def kmeans_by_state(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame
 
 def fit_kmodes_k(spark: SparkSession, base_dir: str, k: int = 6) -> DataFrame:
     """k-modes with a fixed k on every current case's four recoded attributes."""
-    recoded = _recoded(spark, base_dir)
+    # Written once: the fit compresses it to patterns, the labelling reads it again.
+    recoded = materialize(_recoded(spark, base_dir))
     model = kmodes.KModes(CATEGORICALS, k=k, max_iter=100).fit(recoded)
     return model.transform(recoded).select(CASE_ID, "cluster", "distance",
                                            *[f"mode_{a}" for a in CATEGORICALS])
@@ -555,14 +556,15 @@ def segment_categorical(spark: SparkSession, base_dir: str) -> DataFrame:
     """End-to-end categorical segmentation: sweep, lowest-cost k, final fit,
     labels, profiles and the saved model."""
     out = work_dir(spark, base_dir, "categorical_segmentation")
-    return categorical_plan.segment_categorical(_recoded(spark, base_dir), out_dir=out,
-                                                model_id=1).labels
+    recoded = materialize(_recoded(spark, base_dir))
+    return categorical_plan.segment_categorical(recoded, out_dir=out, model_id=1).labels
 
 
 def kmodes_by_state(spark: SparkSession, base_dir: str, k: int = 4) -> DataFrame:
     """k-modes (k = 4, fewer for states with fewer patterns) within each state."""
     current = _current(spark, base_dir).withColumn("ENTIDAD_RES", strip_ws("ENTIDAD_RES"))
-    recoded = cat.recode_categoricals(current, _catalog(spark, base_dir), keep=("ENTIDAD_RES",))
+    recoded = materialize(cat.recode_categoricals(current, _catalog(spark, base_dir),
+                                                  keep=("ENTIDAD_RES",)))
     model = kmodes.KModes(CATEGORICALS, k=k, max_iter=100, group_cols=["ENTIDAD_RES"],
                           fewer_ok=True).fit(recoded)
     return model.transform(recoded).select("ENTIDAD_RES", CASE_ID, "cluster", "distance",
