@@ -274,6 +274,16 @@ def silhouette_saved_kmeans(spark: SparkSession, base_dir: str) -> DataFrame:
         "model_id", F.col("n_clusters").cast("int").alias("n_clusters"), "silhouette")
 
 
+def segment_stability(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Agreement (adjusted Rand index) between the labels of every pair of saved
+    numeric models over the same cleaned cases: 1 means the same partition,
+    about 0 what chance would give."""
+    clean = _clean(spark, base_dir)
+    inputs = {DELAY: cleaning.null_outliers(F.col(DELAY), DELAY_RANGE)}
+    cells = kmeans.label_pairs(clean, _numeric_models(spark, base_dir), inputs)
+    return kmeans.adjusted_rand_index(cells)
+
+
 def standardized_centroids(spark: SparkSession, base_dir: str) -> DataFrame:
     """Member means of every feature in z units per saved-model cluster."""
     return profiles.standardized_centroids(_scored_numeric(spark, base_dir, keep=(), with_z=True))

@@ -339,3 +339,40 @@ class GroupedKMeans:
                    for g, olds in ids.items() for new, old in enumerate(sorted(olds))]
         mdf = spark.createDataFrame(mapping, f"_g struct<{self._gfields()}>, _id int, cluster int")
         return labelled.join(F.broadcast(mdf), ["_g", "_id"], "left").drop("_g", "_id")
+
+
+def label_pairs(rows: DataFrame, models: list[NumericModel], inputs: dict | None = None) -> DataFrame:
+    """One cell per case and pair of models: (model_a, model_b, cluster_a,
+    cluster_b). Every model scores the case in the same projection, so pairs
+    of models never need a join or a shuffle of the cases."""
+    labelled = rows.select(*[
+        nearest_center(F.array(*m.z_columns(inputs)), m.centers_literal(),
+                       len(m.centers), len(m.features))["id"].cast("int").alias(f"_l{i}")
+        for i, m in enumerate(models)])
+    # Each label is computed once above; the pairs only reference the columns.
+    cells = [F.struct(F.lit(a.model_id).cast("bigint").alias("model_a"),
+                      F.lit(b.model_id).cast("bigint").alias("model_b"),
+                      F.col(f"_l{i}").alias("cluster_a"), F.col(f"_l{j}").alias("cluster_b"))
+             for i, a in enumerate(models) for j, b in enumerate(models) if i < j]
+    return labelled.select(F.inline(F.array(*cells)))
+
+
+def adjusted_rand_index(cells: DataFrame) -> DataFrame:
+    """Adjusted Rand index per model pair from (pair, cluster_a, cluster_b) cells:
+    contingency counts aggregate map-side; marginals come from the small table."""
+    pair = ["model_a", "model_b"]
+    table = cells.groupBy(*pair, "cluster_a", "cluster_b").agg(F.count(F.lit(1)).alias("n"))
+
+    def c2(x):
+        return x * (x - 1) / 2.0
+
+    rows = table.groupBy(*pair, "cluster_a").agg(F.sum("n").alias("a")) \
+        .groupBy(*pair).agg(F.sum(c2(F.col("a"))).alias("sa"))
+    cols = table.groupBy(*pair, "cluster_b").agg(F.sum("n").alias("b")) \
+        .groupBy(*pair).agg(F.sum(c2(F.col("b"))).alias("sb"))
+    cells_sum = table.groupBy(*pair).agg(F.sum(c2(F.col("n"))).alias("sn"), F.sum("n").alias("n"))
+    j = cells_sum.join(rows, pair).join(cols, pair)
+    expected = F.col("sa") * F.col("sb") / c2(F.col("n"))
+    top = (F.col("sa") + F.col("sb")) / 2.0
+    ari = F.when((c2(F.col("n")) > 0) & (top != expected), (F.col("sn") - expected) / (top - expected))
+    return j.select(*pair, F.col("n").cast("bigint").alias("n"), ari.alias("ari"))

@@ -192,3 +192,20 @@ cand AS (
 SELECT case_id, FECHA_ACTUALIZACION, loaded_at,
        arg_min(cluster, d * 1000000 + cluster)::INTEGER AS cluster, min(d)::INTEGER AS distance
 FROM cand GROUP BY case_id, FECHA_ACTUALIZACION, loaded_at"""
+
+SEGMENT_STABILITY_SQL = f"""WITH {SCORED_KMEANS_CTE},
+cells AS (
+  SELECT a.model_id AS model_a, b.model_id AS model_b, a.cluster AS ca, b.cluster AS cb
+  FROM scored_kmeans a JOIN scored_kmeans b ON a.case_id = b.case_id AND a.model_id < b.model_id
+),
+t AS (SELECT model_a, model_b, ca, cb, count(*) AS n FROM cells GROUP BY ALL),
+r AS (SELECT model_a, model_b, sum(a * (a - 1) / 2.0) AS sa
+      FROM (SELECT model_a, model_b, ca, sum(n) AS a FROM t GROUP BY ALL) GROUP BY ALL),
+c AS (SELECT model_a, model_b, sum(b * (b - 1) / 2.0) AS sb
+      FROM (SELECT model_a, model_b, cb, sum(n) AS b FROM t GROUP BY ALL) GROUP BY ALL),
+s AS (SELECT model_a, model_b, sum(n * (n - 1) / 2.0) AS sn, sum(n) AS n FROM t GROUP BY ALL)
+SELECT s.model_a, s.model_b, s.n::BIGINT AS n,
+       CASE WHEN n * (n - 1) / 2.0 > 0 AND (sa + sb) / 2.0 <> sa * sb / (n * (n - 1) / 2.0)
+            THEN (sn - sa * sb / (n * (n - 1) / 2.0)) / ((sa + sb) / 2.0 - sa * sb / (n * (n - 1) / 2.0))
+       END AS ari
+FROM s JOIN r USING (model_a, model_b) JOIN c USING (model_a, model_b)"""

@@ -22,6 +22,7 @@ CASES = {
     "fatality_by_cluster": profiles_sql.FATALITY_BY_CLUSTER_SQL,
     "standardized_centroids": profiles_sql.STANDARDIZED_CENTROIDS_SQL,
     "export_numeric_predictions": profiles_sql.EXPORT_NUMERIC_PREDICTIONS_SQL,
+    "segment_stability": profiles_sql.SEGMENT_STABILITY_SQL,
 }
 
 
