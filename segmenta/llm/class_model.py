@@ -25,7 +25,7 @@ from segmenta.sources.tables import materialize
 
 FREQUENT_WORDS = 600  # clustered one by one
 ENDINGS = 400  # kinds of other words, by their last letters
-SENT_WORDS = 200_000  # whose counts every executor holds
+SENT_WORDS = 60_000  # whose counts every executor holds
 CLASSES = 48
 ROUNDS = 8
 SMOOTHING = 0.1
