@@ -89,16 +89,18 @@ def _blend(rows: DataFrame, text: LogisticRegressionModel, metadata: LogisticReg
     return scored.withColumn("both", array_to_vector(odds))
 
 
-def fit(docs: DataFrame, labels: DataFrame, most: int = DOCS_PER_LABEL, pool: int = POOL) -> QualityModel:
+def fit(docs: DataFrame, labels: DataFrame, most: int = DOCS_PER_LABEL, pool: int = POOL) -> QualityModel | None:
     """Learn from about ``most`` labelled documents of each quality (0 or 1) and ``pool`` others.
 
-    ``labels`` has ``doc_id`` and ``quality``; rows with a null are left out. There must be
-    documents of both qualities.
+    ``labels`` has ``doc_id`` and ``quality``; rows with a null are left out. Without
+    documents of both qualities there is no model (None), and :func:`score` keeps all.
     """
     known = labels.where("quality in (0, 1)").select("doc_id", F.col("quality").cast("double").alias("quality"))
     rows = docs.select("doc_id", "text", "source", "lang", "n_chars").join(known, "doc_id", "left")
     grouped = rows.withColumn("part", F.coalesce(F.col("quality").cast("int"), F.lit(-1)))
     learned = materialize(_views(per_label(grouped.where("part >= 0"), "part", "doc_id", most), "quality"))
+    if learned.select("quality").distinct().count() < 2:
+        return None
     others = materialize(_views(per_label(grouped.where("part < 0"), "part", "doc_id", pool)))
     views = {"text_view": learned, "metadata_view": learned}
     for step in range(ROUNDS + 1):
@@ -115,12 +117,15 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = DOCS_PER_LABEL, pool: in
     return QualityModel(text, metadata, _learner("both").fit(_blend(learned, text, metadata)))
 
 
-def score(model: QualityModel, docs: DataFrame) -> DataFrame:
+def score(model: QualityModel | None, docs: DataFrame) -> DataFrame:
     """``(doc_id, text_score, metadata_score, score, keep)`` of every row.
 
     Scores are probabilities of good quality. A null text is scored as an empty one; a null
     source, language or size as a value of its own.
     """
+    if model is None:
+        certain = [F.lit(1.0).alias(name) for name in ("text_score", "metadata_score", "score")]
+        return docs.select("doc_id", *certain, F.lit(True).alias("keep"))
     scored = model.both.transform(_blend(_views(docs), model.text, model.metadata))
     good = [vector_to_array(f"{view}_probability")[1] for view in ("text_view", "metadata_view", "both")]
     return scored.select("doc_id", good[0].alias("text_score"), good[1].alias("metadata_score"), good[2].alias("score"),
