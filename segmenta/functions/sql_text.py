@@ -8,7 +8,7 @@ the Spark results in tests.
 
 from __future__ import annotations
 
-from segmenta.schema import FEED_COLUMNS, RAW_ID
+from segmenta.schema import FEED_COLUMNS, RAW_ID, TIE_ORDER
 
 
 def strip(x: str) -> str:
@@ -62,8 +62,7 @@ def feed_list(prefix: str = "") -> str:
 
 # The current version of every case: newest update date, then newest load
 # time, then the greatest remaining columns (NULL smallest).
-_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in FEED_COLUMNS
-                   if c not in ("FECHA_ACTUALIZACION", "loaded_at"))
+_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in TIE_ORDER)
 
 CURRENT_CASES_CTE = f"""
 keyed AS (

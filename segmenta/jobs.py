@@ -21,7 +21,7 @@ from segmenta.plans import numeric as numeric_plan
 from segmenta.plans import selection
 from segmenta.schema import (
     AGE, CASE_ID, COHORT_ALL, COHORT_DEATHS, CATEGORICALS, COMORBIDITY_FLAGS, COMORBIDITY_SCORE, DEATH_FROM_ADMISSION,
-    DEATH_FROM_ONSET, DELAY, DELAY_RANGE, FEATURES, FLAGS, ONSET, SEVERITY_SCORE,
+    DEATH_FROM_ONSET, DELAY, DELAY_RANGE, FEATURES, FLAGS, ONSET, REPORTED_DELAY, SEVERITY_SCORE,
 )
 from segmenta.sources import delimited, files
 from segmenta.sources.store import SnapshotStore
@@ -35,7 +35,7 @@ from segmenta.sources.tables import (
 # ---------------------------------------------------------------- inputs
 
 def _current(spark: SparkSession, base_dir: str) -> DataFrame:
-    return versions.current_cases(read_feed(spark, base_dir))
+    return versions.analysis_cases(read_feed(spark, base_dir))
 
 
 def _catalog(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def _recoded(spark: SparkSession, base_dir: str, keep=()) -> DataFrame:
 def current_cases(spark: SparkSession, base_dir: str) -> DataFrame:
     """One current row per case, newest published version first, with the
     number of versions and the first update date."""
-    return _current(spark, base_dir)
+    return versions.current_cases(read_feed(spark, base_dir))
 
 
 def current_case_lineage(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -372,7 +372,7 @@ def categorical_profile(spark: SparkSession, base_dir: str, out_dir: str | None
     written as one delimited file per attribute."""
     prof = _categorical_profile(spark, base_dir)
     out_dir = out_dir or work_dir(spark, base_dir, "categorical_profile")
-    return files.export_csv(prof, out_dir, partition_by=["variable"]).select(*prof.columns)
+    return files.export_csv(prof.repartition("variable"), out_dir, partition_by=["variable"]).select(*prof.columns)
 
 
 def top_levels_per_variable(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -514,24 +514,25 @@ def kmeans_silhouette_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
             .withColumn("chosen", F.col("k") == F.lit(chosen)))
 
 
-def _segment_numeric(spark: SparkSession, base_dir: str, cohort: str, fraction: float):
-    rows = _prepared_rows(spark, base_dir)
+def _segment_numeric(spark: SparkSession, base_dir: str, cohort: str):
+    clean = _clean(spark, base_dir).withColumn(REPORTED_DELAY, F.col(DELAY))
+    rows = materialize(cleaning.feature_rows(clean))
     if cohort == COHORT_DEATHS:
         rows = rows.where(F.col("died"))
     out = work_dir(spark, base_dir, "numeric_segmentation")
-    return numeric_plan.segment_numeric(rows, sample_fraction=fraction, out_dir=out, cohort=cohort,
+    return numeric_plan.segment_numeric(rows, out_dir=out, cohort=cohort,
                                         model_id=1 if cohort == COHORT_ALL else 2)
 
 
 def segment_numeric_all(spark: SparkSession, base_dir: str) -> DataFrame:
     """End-to-end numeric segmentation of all cleaned cases (k by silhouette)."""
-    return _segment_numeric(spark, base_dir, COHORT_ALL, 0.08).labels
+    return _segment_numeric(spark, base_dir, COHORT_ALL).labels
 
 
 def segment_numeric_deaths(spark: SparkSession, base_dir: str) -> DataFrame:
     """End-to-end numeric segmentation of the deceased cohort, every statistic
     fitted on that cohort and every row used."""
-    return _segment_numeric(spark, base_dir, COHORT_DEATHS, 1.0).labels
+    return _segment_numeric(spark, base_dir, COHORT_DEATHS).labels
 
 
 def kmeans_by_state(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
@@ -546,7 +547,7 @@ def fit_kmodes_k(spark: SparkSession, base_dir: str, k: int = 6) -> DataFrame:
     """k-modes with a fixed k on every current case's four recoded attributes."""
     # Written once: the fit compresses it to patterns, the labelling reads it again.
     recoded = materialize(_recoded(spark, base_dir))
-    model = kmodes.KModes(CATEGORICALS, k=k, max_iter=100).fit(recoded)
+    model = kmodes.KModes(CATEGORICALS, k=k, max_iter=100, fewer_ok=True).fit(recoded)
     return model.transform(recoded).select(CASE_ID, "cluster", "distance",
                                            *[f"mode_{a}" for a in CATEGORICALS])
 

@@ -123,7 +123,7 @@ def silhouette_by_group(scored: DataFrame, group_cols, dims: int) -> DataFrame:
         g = tuple(r[c] for c in group_cols)
         groups.setdefault(g, []).append(r)
     spark = scored.sparkSession
-    max_k = max(len(rs) for rs in groups.values())
+    max_k = max(map(len, groups.values()), default=0)
     # One wide row per group: slot c holds cluster id, size, sum of |z|^2 and
     # per-dimension sums, so per-case work is arithmetic on plain columns.
     slot_cols = []

@@ -14,12 +14,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from segmenta.functions import case_key
-from segmenta.schema import CASE_ID, FEED_COLUMNS, LOADED_AT, RAW_ID, UPDATE_DATE
+from segmenta.schema import ANALYSIS_COLUMNS, CASE_ID, FEED_COLUMNS, LOADED_AT, RAW_ID, TIE_ORDER, UPDATE_DATE
 
 # Columns compared between versions of a case.
 TRACKED_COLUMNS = sorted(c for c in FEED_COLUMNS
                          if c not in (RAW_ID, UPDATE_DATE, "source_file", LOADED_AT))
-_REST = [c for c in FEED_COLUMNS if c not in (UPDATE_DATE, LOADED_AT)]
 
 CURRENT_COLUMNS = [CASE_ID] + FEED_COLUMNS + ["versions", "first_update"]
 
@@ -38,9 +37,9 @@ def unkeyed_rows(feed: DataFrame) -> DataFrame:
     return with_case_key(feed).where(F.col(CASE_ID).isNull()).drop(CASE_ID)
 
 
-def version_struct() -> F.Column:
-    """Ordering struct: update date, then load time, then every other column."""
-    return F.struct(F.col(UPDATE_DATE), F.col(LOADED_AT), *[F.col(c) for c in _REST])
+def version_struct(columns=TIE_ORDER) -> F.Column:
+    """Ordering struct: update date, then load time, then the other columns."""
+    return F.struct(UPDATE_DATE, LOADED_AT, *columns)
 
 
 def case_state(feed: DataFrame) -> DataFrame:
@@ -81,14 +80,22 @@ def current_cases(feed: DataFrame) -> DataFrame:
     return state_to_current(case_state(feed))
 
 
+def analysis_cases(feed: DataFrame) -> DataFrame:
+    """One current row per case with the columns that analyses use; others are never read.
+
+    It holds the same rows as :func:`current_cases`, also where rows tie."""
+    newest = keyed_rows(feed).groupBy(CASE_ID).agg(F.max(version_struct(ANALYSIS_COLUMNS)).alias("_v"))
+    return newest.select(CASE_ID, *[F.col(f"_v.{c}") for c in ANALYSIS_COLUMNS])
+
+
 def case_versions(feed: DataFrame) -> DataFrame:
     """One row per (case, update date): the version's row with the greatest
     ``loaded_at`` (exact repeats collapse)."""
     return (keyed_rows(feed)
             .groupBy(CASE_ID, UPDATE_DATE)
-            .agg(F.max(F.struct(F.col(LOADED_AT), *[F.col(c) for c in _REST])).alias("_v"))
+            .agg(F.max(F.struct(F.col(LOADED_AT), *[F.col(c) for c in TIE_ORDER])).alias("_v"))
             .select(CASE_ID, UPDATE_DATE, F.col(f"_v.{LOADED_AT}").alias(LOADED_AT),
-                    *[F.col(f"_v.{c}").alias(c) for c in _REST]))
+                    *[F.col(f"_v.{c}").alias(c) for c in TIE_ORDER]))
 
 
 def case_change_log(feed: DataFrame) -> DataFrame:
@@ -112,6 +119,11 @@ def case_change_log(feed: DataFrame) -> DataFrame:
 
 
 def late_arrivals(feed: DataFrame) -> DataFrame:
+    """Feed rows loaded after a newer version of the same case (see :func:`late_rows`)."""
+    return late_rows(keyed_rows(feed).select(CASE_ID, UPDATE_DATE, LOADED_AT))
+
+
+def late_rows(arrivals: DataFrame) -> DataFrame:
     """Distinct (case, update date, load time) rows loaded after a newer version
     of the same case; ``newer_update`` is the greatest update date loaded strictly
     earlier.
@@ -119,7 +131,7 @@ def late_arrivals(feed: DataFrame) -> DataFrame:
     Only distinct (case, date, load time) triples enter the per-case window,
     whose range frame ends one microsecond before the row's own load time.
     """
-    rows = (keyed_rows(feed).select(CASE_ID, UPDATE_DATE, LOADED_AT).distinct()
+    rows = (arrivals.distinct()
             .withColumn("_t", F.unix_micros(F.col(LOADED_AT))))
     w = (Window.partitionBy(CASE_ID).orderBy("_t")
          .rangeBetween(Window.unboundedPreceding, -1))

@@ -2,12 +2,11 @@
 
 from segmenta.functions.sql_text import CURRENT_CASES_CTE, feed_list, key
 from segmenta.operators.versions import TRACKED_COLUMNS
-from segmenta.schema import FEED_COLUMNS
+from segmenta.schema import TIE_ORDER
 
 CURRENT_CASES_SQL = f"WITH {CURRENT_CASES_CTE}\nSELECT * FROM current_cases"
 
-_VERSION_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in FEED_COLUMNS
-                           if c not in ("FECHA_ACTUALIZACION", "loaded_at"))
+_VERSION_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in TIE_ORDER)
 
 CASE_CHANGE_LOG_SQL = f"""
 WITH keyed AS (SELECT {key('ID_REGISTRO')} AS case_id, * FROM case_reports),

@@ -68,6 +68,6 @@ def write_outputs(result: CategoricalSegmentation, recoded: DataFrame, out_dir:
     scored = result.labels.join(recoded.select(CASE_ID, *attributes), CASE_ID) \
         .withColumn("model_id", F.lit(result.model.model_id).cast("bigint"))
     prof = profiles.categorical_profile(scored, recoded, [result.model], attributes)
-    export_csv(prof, f"{out_dir}/profiles", partition_by=["variable"])
+    export_csv(prof.repartition("variable"), f"{out_dir}/profiles", partition_by=["variable"])
     kmodes.save_categorical_model(result.model, spark, f"{out_dir}/model")
-    export_csv(scored.select(*attributes, "cluster"), f"{out_dir}/assignments")
+    export_csv(scored.select(CASE_ID, *attributes, "cluster"), f"{out_dir}/assignments")

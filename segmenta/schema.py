@@ -28,6 +28,7 @@ FLAGS = COMORBIDITY_FLAGS + SEVERITY_FLAGS
 ONSET, ADMISSION, DEATH = "FECHA_SINTOMAS", "FECHA_INGRESO", "FECHA_DEF"
 AGE = "EDAD"
 DELAY = "t_ingreso_desde_sintomas"
+REPORTED_DELAY = "reported_delay"  # the same before implausible values are blanked
 DEATH_FROM_ADMISSION = "t_def_desde_ingreso"
 DEATH_FROM_ONSET = "t_def_desde_sintomas"
 COMORBIDITY_SCORE = "score_comorbilidades"
@@ -44,6 +45,11 @@ CATEGORICALS = ["SEXO", "DIABETES", "HIPERTENSION", "OBESIDAD"]
 CATEGORICAL_CATALOGS = {"SEXO": "SEXO", "DIABETES": "SI_NO",
                         "HIPERTENSION": "SI_NO", "OBESIDAD": "SI_NO"}
 
+# What analyses of current cases read. Where several rows of a case tie for the newest, these
+# columns decide first, so that analyses agree with the whole table without reading the others.
+ANALYSIS_COLUMNS = ["ENTIDAD_RES", "MUNICIPIO_RES", "TIPO_PACIENTE", "SEXO", ONSET, ADMISSION, DEATH, AGE, *FLAGS]
+TIE_ORDER = ANALYSIS_COLUMNS + [c for c in FEED_COLUMNS if c not in (*ANALYSIS_COLUMNS, UPDATE_DATE, LOADED_AT)]
+
 # Plausibility bounds: ages kept, and onset-to-admission delays kept before clustering.
 AGE_RANGE = (0, 120)
 DELAY_RANGE = (-30, 400)

@@ -41,12 +41,12 @@ def _field(d: str) -> str:
 
 def _well_formed(d: str) -> str:
     f, e = _field(d), _esc(d)
-    return f"^(?:{f})(?:{e}(?:{f}))*$"
+    return f"^(?:{f})(?:{e}(?:{f}))*+$"
 
 
 def _unclosed(d: str) -> str:
     f, e = _field(d), _esc(d)
-    return f'^((?:(?:{f}){e})*)"(?:[^"]++|"")*+$'
+    return f'^((?:(?:{f}){e})*+)"(?:[^"]++|"")*+$'
 
 
 def _by_delimiter(delim: Column, build) -> Column:

@@ -42,3 +42,9 @@ def test_saved_model_scoring_adds_no_shuffle(spark, sf001):
     # The only exchange is the one that gathers each case's versions.
     assert text.count("Exchange") <= 2
     assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text
+
+
+def test_analyses_of_current_cases_skip_unused_columns(spark, sf001):
+    for job in (jobs.prevalence_by_state, jobs.clean_case_records):
+        schemas = _read_schemas(plan_text(job(spark, sf001)))
+        assert schemas and not any("PAIS_ORIGEN" in s or "source_file" in s for s in schemas)

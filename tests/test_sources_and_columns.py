@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from segmenta.operators import columns, kmodes
-from segmenta.sources import files
+from segmenta.sources import delimited, files
 
 
 def _write(text: str) -> str:
@@ -105,3 +105,12 @@ def test_saved_numeric_model_scores_identically(spark):
     one = sorted(map(tuple, kmeans.score_numeric_models(cases, [model]).collect()))
     two = sorted(map(tuple, kmeans.score_numeric_models(cases, loaded).collect()))
     assert one == two and [r[2] for r in one] == [0, 1, 1]
+
+
+def test_lines_with_very_many_fields_are_ordinary_rows(spark):
+    # Made-up upload: 50,000 delimiters in one line, a long quoted value in another.
+    lines = spark.createDataFrame(
+        [("f.csv", 1, "A,B"), ("f.csv", 2, "," * 50_000), ("f.csv", 3, '"' + "x,y;" * 20_000 + '",2'), ("f.csv", 4, "1,2")],
+        "file_name string, line_no long, line string")
+    bad = delimited.malformed_lines(delimited.parsed_lines(lines, delimited.detect_file_layout(lines))).collect()
+    assert [(r.line_no, r.reason) for r in bad] == [(2, "field_count")]
