@@ -14,13 +14,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
+from segmenta.llm.regression import logistic, sigmoid
 from segmenta.llm.samples import per_label
-from segmenta.sources.tables import materialize
 
 DOCS_PER_LABEL = 5000
 POOL = 10_000  # unlabelled documents to exchange labels on
@@ -29,12 +27,15 @@ SURE = 0.97
 KEEP = 0.3  # documents less likely to be good than this are rejected
 BYTE_CLASSES = ("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", " ", "\n\r", ".,;:'\"?()-")
 METADATA_BUCKETS = 64
+TEXT_FEATURES = 68
 
 
 class QualityModel(NamedTuple):
-    text: LogisticRegressionModel
-    metadata: LogisticRegressionModel
-    both: LogisticRegressionModel
+    """Weights, each with an intercept first; those of ``both`` are for the two views' log-odds."""
+
+    text: np.ndarray
+    metadata: np.ndarray
+    both: np.ndarray
 
 
 def byte_classes() -> np.ndarray:
@@ -64,29 +65,22 @@ def text_view(texts: pa.Array) -> pa.Array:
     return pa.array([describe(t.as_py()) for t in texts], pa.list_(pa.float64()))
 
 
-def metadata_view(source: Column, lang: Column, n_chars: Column) -> Column:
-    """Indicators of hashed source, language and order of size; nulls are a value of their own."""
-    size = F.floor(F.log2(F.greatest(F.coalesce(n_chars, F.lit(0)), F.lit(0)) + F.lit(1)))
-    values = [F.coalesce(c.cast("string"), F.lit("")) for c in (source, lang, size)]
-    buckets = F.array(*[F.pmod(F.xxhash64(F.lit(i), v), F.lit(METADATA_BUCKETS)) for i, v in enumerate(values)])
-    return F.transform(F.sequence(F.lit(0), F.lit(METADATA_BUCKETS - 1)),
-                       lambda i: F.when(F.array_contains(buckets, i.cast("long")), 1.0).otherwise(0.0))
-
-
-def _views(docs: DataFrame, *more: str) -> DataFrame:
-    return docs.select("doc_id", *more, array_to_vector(text_view("text")).alias("text_view"),
-                       array_to_vector(metadata_view(F.col("source"), F.col("lang"), F.col("n_chars"))).alias("metadata_view"))
-
-
-def _learner(view: str) -> LogisticRegression:
-    return LogisticRegression(featuresCol=view, labelCol="quality", regParam=1e-3, maxIter=30, rawPredictionCol=f"{view}_raw",
-                              probabilityCol=f"{view}_probability", predictionCol=f"{view}_label")
+def metadata_view(docs: DataFrame) -> Column:
+    """Buckets of the source, the language and the order of size; nulls are a value of their own."""
+    size = F.floor(F.log2(F.greatest(F.coalesce(docs["n_chars"], F.lit(0)), F.lit(0)) + F.lit(1)))
+    values = [F.coalesce(c.cast("string"), F.lit("")) for c in (docs["source"], docs["lang"], size)]
+    return F.array(*[F.pmod(F.xxhash64(F.lit(i), v), F.lit(METADATA_BUCKETS)).cast("int") for i, v in enumerate(values)])
 
 
-def _blend(rows: DataFrame, text: LogisticRegressionModel, metadata: LogisticRegressionModel) -> DataFrame:
-    scored = metadata.transform(text.transform(rows))
-    odds = F.array(*[vector_to_array(f"{view}_raw")[1] for view in ("text_view", "metadata_view")])
-    return scored.withColumn("both", array_to_vector(odds))
+def _collected(rows: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Both views of a bounded sample, with intercepts, and its labels."""
+    found = rows.select("part", text_view("text").alias("text"), metadata_view(rows).alias("buckets")).toPandas()
+    text, metadata = np.ones((len(found), 1 + TEXT_FEATURES)), np.zeros((len(found), 1 + METADATA_BUCKETS))
+    metadata[:, 0] = 1
+    if len(found):
+        text[:, 1:] = np.stack(found.text)
+        np.add.at(metadata, (np.arange(len(found))[:, None], 1 + np.stack(found.buckets)), 1)
+    return text, metadata, found.part.to_numpy(np.float64)
 
 
 def fit(docs: DataFrame, labels: DataFrame, most: int = DOCS_PER_LABEL, pool: int = POOL) -> QualityModel | None:
@@ -95,26 +89,24 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = DOCS_PER_LABEL, pool: in
     ``labels`` has ``doc_id`` and ``quality``; rows with a null are left out. Without
     documents of both qualities there is no model (None), and :func:`score` keeps all.
     """
-    known = labels.where("quality in (0, 1)").select("doc_id", F.col("quality").cast("double").alias("quality"))
-    rows = docs.select("doc_id", "text", "source", "lang", "n_chars").join(known, "doc_id", "left")
-    grouped = rows.withColumn("part", F.coalesce(F.col("quality").cast("int"), F.lit(-1)))
-    learned = materialize(_views(per_label(grouped.where("part >= 0"), "part", "doc_id", most), "quality"))
-    if learned.select("quality").distinct().count() < 2:
+    known = labels.where("quality in (0, 1)").select("doc_id", F.col("quality").cast("int").alias("part"))
+    rows = docs.select("doc_id", "text", "source", "lang", "n_chars").join(known, "doc_id", "left").fillna(-1, ["part"])
+    *labelled, quality = _collected(per_label(rows.where("part >= 0"), "part", "doc_id", most))
+    if len(set(quality)) < 2:
         return None
-    others = materialize(_views(per_label(grouped.where("part < 0"), "part", "doc_id", pool)))
-    views = {"text_view": learned, "metadata_view": learned}
+    *others, _ = _collected(per_label(rows.where("part < 0"), "part", "doc_id", pool))
+    learned = [(view, quality) for view in labelled]
     for step in range(ROUNDS + 1):
-        models = {view: _learner(view).fit(rows) for view, rows in views.items()}
+        weights = [logistic(x, y) for x, y in learned]
         if step == ROUNDS:
             break
-        for teacher, learner in (("text_view", "metadata_view"), ("metadata_view", "text_view")):
-            good = vector_to_array(f"{teacher}_probability")[1]
-            sure = models[teacher].transform(others).withColumn("good", good).where(
-                (F.col("good") >= SURE) | (F.col("good") <= 1 - SURE))
-            views[learner] = learned.union(sure.select(
-                "doc_id", F.round("good").alias("quality"), "text_view", "metadata_view"))
-    text, metadata = models["text_view"], models["metadata_view"]
-    return QualityModel(text, metadata, _learner("both").fit(_blend(learned, text, metadata)))
+        for teacher, learner in ((0, 1), (1, 0)):
+            good = sigmoid(others[teacher] @ weights[teacher])
+            sure = (good >= SURE) | (good <= 1 - SURE)
+            learned[learner] = (np.concatenate([labelled[learner], others[learner][sure]]),
+                                np.concatenate([quality, good[sure].round()]))
+    odds = np.stack([np.ones(len(quality)), *(x @ w for x, w in zip(labelled, weights))], 1)
+    return QualityModel(*weights, logistic(odds, quality))
 
 
 def score(model: QualityModel | None, docs: DataFrame) -> DataFrame:
@@ -126,8 +118,18 @@ def score(model: QualityModel | None, docs: DataFrame) -> DataFrame:
     if model is None:
         certain = [F.lit(1.0).alias(name) for name in ("text_score", "metadata_score", "score")]
         return docs.select("doc_id", *certain, F.lit(True).alias("keep"))
-    scored = model.both.transform(_blend(_views(docs), model.text, model.metadata))
-    good = [vector_to_array(f"{view}_probability")[1] for view in ("text_view", "metadata_view", "both")]
+    first, weights = float(model.text[0]), model.text[1:]
+
+    @F.arrow_udf(DoubleType())
+    def text_odds(texts: pa.Array) -> pa.Array:
+        return pa.array([first + float(weights @ describe(t.as_py())) for t in texts], pa.float64())
+
+    known = F.array(*map(F.lit, model.metadata[1:].tolist()))
+    metadata_odds = F.aggregate(metadata_view(docs), F.lit(float(model.metadata[0])), lambda s, i: s + F.get(known, i))
+    scored = docs.select("doc_id", text_odds("text").alias("text_odds"), metadata_odds.alias("metadata_odds"))
+    start, text, metadata = map(float, model.both)
+    both = F.lit(start) + F.lit(text) * F.col("text_odds") + F.lit(metadata) * F.col("metadata_odds")
+    good = [1 / (1 + F.exp(-odds)) for odds in (F.col("text_odds"), F.col("metadata_odds"), both)]
     return scored.select("doc_id", good[0].alias("text_score"), good[1].alias("metadata_score"), good[2].alias("score"),
                          (good[2] >= KEEP).alias("keep"))
 

@@ -19,6 +19,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 
+from segmenta.llm.regression import logistic, sigmoid
 from segmenta.llm.samples import per_label
 
 DOCS_PER_LABEL = 2000
@@ -107,10 +108,6 @@ def forward_backward(scores: np.ndarray, starts: np.ndarray, sizes: np.ndarray,
     return ahead, behind
 
 
-def sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
-
-
 def summary(marginals: np.ndarray) -> np.ndarray:
     """What a document's score is made of: the likeliest word, all words, and their share."""
     if not len(marginals):
@@ -182,16 +179,6 @@ def _train_chains(words: Words, flat: np.ndarray, truth: np.ndarray, ends: np.nd
     return weights, edges
 
 
-def logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Logistic regression by Newton's method with a small ridge."""
-    w = np.zeros(x.shape[1])
-    for _ in range(30):
-        p = sigmoid(x @ w)
-        hessian = (x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(len(w))
-        w += np.linalg.solve(hessian, x.T @ (y - p) - 0.1 * w)
-    return w
-
-
 def fit(docs: DataFrame, toxic_col: str = "toxic", text_col: str = "text", id_col: str = "doc_id",
         most: int = DOCS_PER_LABEL) -> ToxicityModel:
     """Learn from about ``most`` documents of each label (0 or 1). Null labels and texts are left out."""
