@@ -24,11 +24,10 @@ from segmenta.schema import (
     DEATH_FROM_ONSET, DELAY, DELAY_RANGE, FEATURES, FLAGS, ONSET, REPORTED_DELAY, SEVERITY_SCORE,
 )
 from segmenta.sources import delimited, files
-from segmenta.sources.store import SnapshotStore
 from segmenta.streaming import feed as stream_feed
 from segmenta.sources.tables import (
-    CASE_FILE_LINES, CATALOG_CODES, KMEANS_MODELS, KMODES_MODELS, count_rows, materialize, read_feed,
-    read_table, run_dir, work_dir,
+    CASE_FILE_LINES, CASE_REPORTS, CATALOG_CODES, KMEANS_MODELS, KMODES_MODELS, count_rows, materialize, read_feed,
+    read_table, state_dir, table_path, work_dir,
 )
 
 
@@ -67,10 +66,21 @@ def _recoded(spark: SparkSession, base_dir: str, keep=()) -> DataFrame:
 
 # ---------------------------------------------------------------- feed versions
 
-def current_cases(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One current row per case, newest published version first, with the
-    number of versions and the first update date."""
-    return versions.current_cases(read_feed(spark, base_dir))
+def _merged_cases(spark: SparkSession, base_dir: str, out_dir: str, files_per_run: int | None) -> DataFrame:
+    store = merge.case_store(spark, out_dir)
+    feed = read_feed(spark, base_dir)
+    while merge.merge_files(store, feed, f"{out_dir}/quarantine", files_per_run) and files_per_run:
+        pass
+    cases = merge.current_table(store)
+    return versions.current_cases(feed) if cases is None else cases
+
+
+def current_cases(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One current row per case, with the number of versions and the first update
+    date: merges source files not merged before into a lasting table, and rows
+    without a case id into its quarantine."""
+    out_dir = out_dir or state_dir(spark, base_dir, CASE_REPORTS, "current_cases")
+    return _merged_cases(spark, base_dir, out_dir, None)
 
 
 def current_case_lineage(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -220,12 +230,14 @@ def cramers_v_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     return cat.cramers_v(_recoded(spark, base_dir))
 
 
+def _prevalence_by_sex(current: DataFrame, catalog: DataFrame) -> DataFrame:
+    sex = cat.catalog_recoder(catalog, "SEXO")
+    return cat.prevalence(current.select(sex("SEXO").alias("SEXO"), *FLAGS), ["SEXO"], FLAGS)
+
+
 def prevalence_by_sex(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rate of each flag among current cases by recoded sex."""
-    current = _current(spark, base_dir)
-    sex = cat.catalog_recoder(_catalog(spark, base_dir), "SEXO")
-    rows = current.select(sex("SEXO").alias("SEXO"), *FLAGS)
-    return cat.prevalence(rows, ["SEXO"], FLAGS)
+    return _prevalence_by_sex(_current(spark, base_dir), _catalog(spark, base_dir))
 
 
 def prevalence_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -375,9 +387,14 @@ def categorical_profile(spark: SparkSession, base_dir: str, out_dir: str | None
     return files.export_csv(prof.repartition("variable"), out_dir, partition_by=["variable"]).select(*prof.columns)
 
 
-def top_levels_per_variable(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The ten levels per attribute with the highest within-cluster share."""
-    return profiles.top_levels(_categorical_profile(spark, base_dir), 10)
+def top_levels_per_variable(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The ten levels per attribute with the highest within-cluster share. The
+    profile rows of these levels, which share charts show, are written as
+    delimited files."""
+    profile = materialize(_categorical_profile(spark, base_dir))
+    top = profiles.top_levels(profile, 10)
+    files.export_csv(profiles.keep_levels(profile, top), out_dir or work_dir(spark, base_dir, "top_level_shares"))
+    return top
 
 
 def prevalence_by_cluster(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -584,14 +601,9 @@ def kmodes_by_state(spark: SparkSession, base_dir: str, k: int = 4) -> DataFrame
 
 # ---------------------------------------------------------------- incremental and streaming
 
-def _inbox(spark: SparkSession, base_dir: str) -> str:
-    """A folder of delivered feed files, partitioned by publication date, filled
-    from the feed table for this invocation; streams read each file once."""
-    inbox = run_dir(spark, base_dir, "feed_inbox")
-    feed = read_feed(spark, base_dir)
-    feed.hint("rebalance", "FECHA_ACTUALIZACION").write.mode("overwrite") \
-        .partitionBy("FECHA_ACTUALIZACION").parquet(inbox)
-    return inbox
+def _inbox(base_dir: str) -> str:
+    """The delivered feed table. As a pattern, the path may name a single file too."""
+    return table_path(base_dir, f"{{{CASE_REPORTS}}}")
 
 
 def incremental_merge_by_file(spark: SparkSession, base_dir: str, files_per_run: int = 1000,
@@ -599,19 +611,15 @@ def incremental_merge_by_file(spark: SparkSession, base_dir: str, files_per_run:
     """Daily merge of newly delivered feed files into the current-case table:
     each run merges files not yet merged and records them; runs repeat until
     every file is merged. Resumable: a failed run leaves the table unchanged."""
-    out_dir = out_dir or run_dir(spark, base_dir, "incremental_current_cases")
-    store = SnapshotStore(spark, f"{out_dir}/table")
-    feed = read_feed(spark, base_dir)
-    while merge.merge_files(store, feed, f"{out_dir}/quarantine", files_per_run):
-        pass
-    return merge.current_table(store)
+    out_dir = out_dir or state_dir(spark, base_dir, CASE_REPORTS, "incremental_current_cases")
+    return _merged_cases(spark, base_dir, out_dir, files_per_run)
 
 
 def stream_current_cases(spark: SparkSession, base_dir: str, max_files: int = 200,
                          out_dir: str | None = None) -> DataFrame:
     """The current-case table maintained from the feed read as a stream."""
-    out_dir = out_dir or run_dir(spark, base_dir, "stream_current_cases")
-    store = stream_feed.stream_current_cases(spark, _inbox(spark, base_dir), out_dir, max_files)
+    out_dir = out_dir or state_dir(spark, base_dir, CASE_REPORTS, "stream_current_cases")
+    store = stream_feed.stream_current_cases(spark, _inbox(base_dir), out_dir, max_files)
     return merge.current_table(store)
 
 
@@ -619,39 +627,37 @@ def stream_prevalence_by_sex(spark: SparkSession, base_dir: str, max_files: int
                              out_dir: str | None = None) -> DataFrame:
     """Prevalence by sex over the latest version of every case, kept up to date
     with the stream."""
-    out_dir = out_dir or run_dir(spark, base_dir, "stream_prevalence_by_sex")
-    store = stream_feed.stream_current_cases(
-        spark, _inbox(spark, base_dir), out_dir, max_files,
-        prevalence_of=stream_feed.prevalence_by_sex_of(_catalog(spark, base_dir)))
-    return store.read("prevalence")
+    out_dir = out_dir or state_dir(spark, base_dir, CASE_REPORTS, "stream_prevalence_by_sex")
+    store = stream_feed.stream_current_cases(spark, _inbox(base_dir), out_dir, max_files)
+    return _prevalence_by_sex(merge.current_table(store), _catalog(spark, base_dir))
 
 
 def stream_daily_counts(spark: SparkSession, base_dir: str, max_files: int = 200,
                         out_dir: str | None = None) -> DataFrame:
     """Per-publication-date row and case counts kept up to date from the stream."""
-    out_dir = out_dir or run_dir(spark, base_dir, "stream_daily_counts")
-    return stream_feed.stream_daily_counts(spark, _inbox(spark, base_dir), out_dir, max_files)
+    out_dir = out_dir or state_dir(spark, base_dir, CASE_REPORTS, "stream_daily_counts")
+    return stream_feed.stream_daily_counts(spark, _inbox(base_dir), out_dir, max_files)
 
 
 def stream_late_rows(spark: SparkSession, base_dir: str, max_files: int = 200,
                      out_dir: str | None = None) -> DataFrame:
     """Rows flagged as they arrive when a newer version of the case came earlier."""
-    out_dir = out_dir or run_dir(spark, base_dir, "stream_late_rows")
-    return stream_feed.stream_late_rows(spark, _inbox(spark, base_dir), out_dir, max_files)
+    out_dir = out_dir or state_dir(spark, base_dir, CASE_REPORTS, "stream_late_rows")
+    return stream_feed.stream_late_rows(spark, _inbox(base_dir), out_dir, max_files)
 
 
 def stream_quarantine_invalid(spark: SparkSession, base_dir: str, max_files: int = 200,
                               out_dir: str | None = None) -> DataFrame:
     """Arriving rows that break the feed rules, routed to a quarantine table."""
-    out_dir = out_dir or run_dir(spark, base_dir, "stream_quarantine")
-    return stream_feed.stream_quarantine(spark, _inbox(spark, base_dir),
+    out_dir = out_dir or state_dir(spark, base_dir, CASE_REPORTS, "stream_quarantine")
+    return stream_feed.stream_quarantine(spark, _inbox(base_dir),
                                          _catalog(spark, base_dir), out_dir, max_files)
 
 
 def stream_score_kmodes(spark: SparkSession, base_dir: str, model_id: int = 7004,
                         max_files: int = 200, out_dir: str | None = None) -> DataFrame:
     """Each arriving case report labelled with one saved categorical model."""
-    out_dir = out_dir or run_dir(spark, base_dir, f"stream_kmodes_labels/model={model_id}")
+    out_dir = out_dir or state_dir(spark, base_dir, CASE_REPORTS, f"stream_kmodes_labels/model={model_id}")
     model = [m for m in _categorical_models(spark, base_dir) if m.model_id == model_id][0]
-    return stream_feed.stream_score_kmodes(spark, _inbox(spark, base_dir),
+    return stream_feed.stream_score_kmodes(spark, _inbox(base_dir),
                                            _catalog(spark, base_dir), model, out_dir, max_files)

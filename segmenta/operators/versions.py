@@ -46,7 +46,7 @@ def case_state(feed: DataFrame) -> DataFrame:
     """Per case: ``_v`` the newest version struct and ``_dates`` the sorted set of
     its update dates. One aggregation: the set is bounded by the number of
     publication dates, and both parts merge map-side. Merging two states is
-    order-free (see :func:`merge_states`), which is what makes incremental and
+    order-free (see :func:`combine_states`), which is what makes incremental and
     streaming maintenance agree with a full recomputation."""
     return (keyed_rows(feed).groupBy(CASE_ID)
             .agg(F.max(version_struct()).alias("_v"),
@@ -59,19 +59,12 @@ def state_to_current(state: DataFrame) -> DataFrame:
                         F.array_min("_dates").alias("first_update"))
 
 
-def merge_states(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Combine two case states: the greater version wins and date sets unite.
-    Idempotent and commutative, so re-merging the same rows changes nothing."""
-    o, n = old.alias("o"), new.alias("n")
-    j = o.join(n, F.col(f"o.{CASE_ID}") == F.col(f"n.{CASE_ID}"), "full_outer")
-    return j.select(
-        F.coalesce(F.col(f"o.{CASE_ID}"), F.col(f"n.{CASE_ID}")).alias(CASE_ID),
-        F.when(F.col("o._v").isNull(), F.col("n._v"))
-         .when(F.col("n._v").isNull(), F.col("o._v"))
-         .otherwise(F.greatest(F.col("o._v"), F.col("n._v"))).alias("_v"),
-        F.array_sort(F.array_union(F.coalesce(F.col("o._dates"), F.array().cast("array<string>")),
-                                   F.coalesce(F.col("n._dates"), F.array().cast("array<string>"))))
-         .alias("_dates"))
+def combine_states(states: DataFrame) -> DataFrame:
+    """One state per case out of several: the greatest version wins and date sets unite.
+    Order-free, and the same state twice changes nothing."""
+    return (states.groupBy(CASE_ID)
+            .agg(F.max("_v").alias("_v"),
+                 F.array_sort(F.array_distinct(F.flatten(F.collect_list("_dates")))).alias("_dates")))
 
 
 def current_cases(feed: DataFrame) -> DataFrame:

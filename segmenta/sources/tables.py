@@ -55,11 +55,15 @@ def work_dir(spark: SparkSession, base_dir: str, job: str) -> str:
     return f"{shared_dir(spark)}/segmenta/{digest}/{job}"
 
 
-def run_dir(spark: SparkSession, base_dir: str, job: str) -> str:
-    """A fresh output folder for one invocation of a stateful job (stream
-    checkpoints, merge stores), so a new invocation never resumes state left
-    by an earlier one. Resuming is done by passing the same folder explicitly."""
-    return f"{work_dir(spark, base_dir, job)}/run-{uuid.uuid4().hex}"
+def state_dir(spark: SparkSession, base_dir: str, table: str, job: str) -> str:
+    """Lasting folder of a job that resumes where its last run over ``table`` ended.
+
+    It is named after the oldest file of the table: files can be added to it, while a
+    replaced table starts afresh.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(table_path(base_dir, table))
+    oldest = files.agg(F.min(F.struct("modificationTime", "path", "length")).cast("string")).first()[0]
+    return f"{work_dir(spark, base_dir, job)}/state-{hashlib.sha1(str(oldest).encode()).hexdigest()[:12]}"
 
 
 def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:

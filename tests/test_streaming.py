@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from segmenta import jobs
 from segmenta.operators import merge, versions
-from segmenta.sources.store import SnapshotStore
-from segmenta.sources.tables import read_feed
+from segmenta.sources.store import MergeStore
+from segmenta.sources.tables import read_feed, state_dir
 from segmenta.streaming import feed as stream_feed
 from tests.frames import rows_of_spark
 
@@ -43,38 +43,37 @@ def test_stream_current_cases_resumes_and_matches_batch(spark, sf0001, scratch):
     stream_feed.stream_current_cases(spark, inbox, out, max_files=40)
     _inbox(spark, sf0001, scratch, False)
     store = stream_feed.stream_current_cases(spark, inbox, out, max_files=40)
-    assert len(store.commits()) > 2
+    assert store.last().version > 2
     _same(merge.current_table(store), versions.current_cases(read_feed(spark, sf0001)))
     # A rerun with nothing new changes nothing.
-    before = len(store.commits())
+    before = store.last()
     stream_feed.stream_current_cases(spark, inbox, out, max_files=40)
-    assert len(store.commits()) == before
+    assert store.last() == before
 
 
 def test_incremental_merge_matches_batch_and_skips_merged_files(spark, sf0001, scratch):
     out = os.path.join(scratch, "merge")
     df = jobs.incremental_merge_by_file(spark, sf0001, files_per_run=150, out_dir=out)
     _same(df, versions.current_cases(read_feed(spark, sf0001)))
-    store = SnapshotStore(spark, f"{out}/table")
-    n = len(store.commits())
-    assert n > 1
+    last = merge.case_store(spark, out).last()
+    assert last.version > 1
     jobs.incremental_merge_by_file(spark, sf0001, files_per_run=150, out_dir=out)
-    assert len(store.commits()) == n
+    assert merge.case_store(spark, out).last().version == last.version
 
 
 def test_failed_merge_leaves_table_unchanged(spark, sf0001, scratch):
     out = os.path.join(scratch, "merge")
-    store = SnapshotStore(spark, f"{out}/table")
+    store = merge.case_store(spark, out)
     feed = read_feed(spark, sf0001)
     merge.merge_files(store, feed, f"{out}/quarantine", max_files=50)
     before = rows_of_spark(merge.current_table(store))
 
-    class Broken(SnapshotStore):
-        def commit(self, parts, batch_id=None, files=None, meta=None):
+    class Broken(MergeStore):
+        def commit(self, rows, batch_id=None, files=None):
             raise RuntimeError("made-up failure for the test")
 
     with pytest.raises(RuntimeError):
-        merge.merge_files(Broken(spark, f"{out}/table"), feed, f"{out}/quarantine", max_files=50)
+        merge.merge_files(Broken(spark, f"{out}/table", versions.combine_states), feed, f"{out}/quarantine", max_files=50)
     assert rows_of_spark(merge.current_table(store)) == before
 
 
@@ -105,10 +104,58 @@ def test_stream_quarantine_matches_validation(spark, sf0001, scratch):
     _same(got, want)
 
 
+def test_valid_stream_rows_reach_the_case_table(spark, sf0001, scratch):
+    out = os.path.join(scratch, "q")
+    jobs.stream_quarantine_invalid(spark, sf0001, out_dir=out)
+    checked = jobs.validate_case_reports(spark, sf0001, out_dir=os.path.join(scratch, "v"))
+    valid = read_feed(spark, sf0001).join(
+        checked.where(F.size("issues") > 0).select("ID_REGISTRO").distinct(), "ID_REGISTRO", "left_anti")
+    got = merge.current_table(merge.case_store(spark, out))
+    untouched = versions.current_cases(valid).select("case_id")
+    assert untouched.join(got, "case_id", "left_anti").isEmpty()
+
+
 def test_stream_prevalence_matches_batch(spark, sf0001, scratch):
-    inbox = _inbox(spark, sf0001, scratch, True)
-    _inbox(spark, sf0001, scratch, False)
-    store = stream_feed.stream_current_cases(
-        spark, inbox, os.path.join(scratch, "p"), max_files=80,
-        prevalence_of=stream_feed.prevalence_by_sex_of(jobs._catalog(spark, sf0001)))
-    _same(store.read("prevalence"), jobs.prevalence_by_sex(spark, sf0001))
+    got = jobs.stream_prevalence_by_sex(spark, sf0001, out_dir=os.path.join(scratch, "p"))
+    _same(got, jobs.prevalence_by_sex(spark, sf0001))
+
+
+def test_merged_parts_equal_a_full_recomputation(spark, sf0001, scratch):
+    feed = read_feed(spark, sf0001)
+    store = MergeStore(spark, os.path.join(scratch, "parts"), versions.combine_states, most_parts=2)
+    sizes = []
+    for part in range(5):
+        store.commit(versions.case_state(feed.where(F.crc32("source_file") % 5 == part)))
+        sizes.append(len(store.last().parts))
+    assert sizes == [1, 2, 1, 2, 1]
+    _same(merge.current_table(store), versions.current_cases(feed))
+
+
+def test_jobs_resume_in_their_own_folder(spark, sf0001, scratch):
+    """Calling a job again merges nothing; a new file of the table is merged alone; a new table starts afresh."""
+    feed = read_feed(spark, sf0001)
+    late = F.crc32("source_file") % 4 == 0
+    table = os.path.join(scratch, "case_reports.parquet")
+    feed.where(~late).coalesce(1).write.parquet(table)
+    folder = state_dir(spark, scratch, "case_reports", "stream_current_cases")
+    store = merge.case_store(spark, folder)
+    for want in (1, 1):
+        jobs.stream_current_cases(spark, scratch)
+        jobs.current_cases(spark, scratch)
+        assert store.last().version == want
+    feed.where(late).coalesce(1).write.mode("append").parquet(table)
+    whole = versions.current_cases(feed)
+    _same(jobs.stream_current_cases(spark, scratch), whole)
+    _same(jobs.current_cases(spark, scratch), whole)
+    assert store.last().version == 2
+    added = spark.read.parquet(f"{folder}/table/parts/{store.last().parts[-1]}")
+    assert added.count() == versions.current_cases(feed.where(late)).count()
+    feed.where(late).write.mode("overwrite").parquet(table)
+    _same(jobs.current_cases(spark, scratch), versions.current_cases(feed.where(late)))
+
+
+def test_rows_without_a_file_name_are_merged_once(spark, sf0001, scratch):
+    feed = read_feed(spark, sf0001).withColumn("source_file", F.lit(None).cast("string"))
+    store = merge.case_store(spark, scratch)
+    assert merge.merge_files(store, feed, f"{scratch}/quarantine", 10)
+    assert not merge.merge_files(store, feed, f"{scratch}/quarantine", 10)
