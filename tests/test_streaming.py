@@ -8,11 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from segmenta import jobs
-from segmenta.operators import merge, versions
+from segmenta.operators import cleaning_sql, merge, profiles_sql, versions, versions_sql
 from segmenta.sources.store import MergeStore
 from segmenta.sources.tables import read_feed, state_dir
 from segmenta.streaming import feed as stream_feed
-from tests.frames import rows_of_spark
+from tests.frames import assert_same, duck, rows_of_spark
 
 
 def _inbox(spark, base, scratch, first_half: bool):
@@ -23,7 +23,7 @@ def _inbox(spark, base, scratch, first_half: bool):
     part = feed.where(F.col("FECHA_ACTUALIZACION") < cut) if first_half else \
         feed.where(F.col("FECHA_ACTUALIZACION") >= cut)
     inbox = os.path.join(scratch, "inbox")
-    part.write.mode("append").partitionBy("FECHA_ACTUALIZACION").parquet(inbox)
+    part.coalesce(1).write.mode("append").partitionBy("FECHA_ACTUALIZACION").parquet(inbox)
     return inbox
 
 
@@ -32,6 +32,24 @@ def _same(a, b):
     assert rows_of_spark(a) == rows_of_spark(b)
 
 
+STREAMED = {
+    "incremental_merge_by_file": versions_sql.CURRENT_CASES_SQL,
+    "stream_current_cases": versions_sql.CURRENT_CASES_SQL,
+    "stream_daily_counts": versions_sql.STREAM_DAILY_COUNTS_SQL,
+    "stream_late_rows": versions_sql.LATE_ARRIVALS_SQL,
+    "stream_quarantine_invalid": cleaning_sql.STREAM_QUARANTINE_INVALID_SQL,
+    "stream_score_kmodes": profiles_sql.STREAM_SCORE_KMODES_SQL,
+}
+
+
+@pytest.mark.parametrize("name", sorted(STREAMED))
+@pytest.mark.parametrize("data", ["sf001", "odd"])
+def test_job_matches_its_sql_statement_twice(spark, request, name, data):
+    base = request.getfixturevalue(data)
+    for _ in range(2):  # the second call resumes and finds nothing new
+        assert_same(getattr(jobs, name)(spark, base), duck(base), STREAMED[name])
+
+
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="stream-", dir="/tmp")
