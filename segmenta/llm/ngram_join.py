@@ -240,13 +240,15 @@ def near_duplicate_components(docs: DataFrame, size: int = 5, percent: int = 80,
     classes = materialize(alike)
     entries = (index.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
                .select("doc_id", "n_shingles", F.explode("keys").alias("key")))
-    shared = entries.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    # Most keys have one member. A key has a document once, so even one that all documents share is a small part of
+    # the entries, and these are shuffled once, without a join.
+    shared = entries.withColumn("members", F.count(F.lit(1)).over(Window.partitionBy("key"))).where("members > 1")
     spare = docs.sparkSession.createDataFrame(
         [(band + 1, allocation(band, percent)[2]) for band in range(len(band_starts()) - 1)], "tag int, skip long")
     tag = F.col("key").bitwiseAND(int(TAG)).cast("int")
     commonest = Window.partitionBy("doc_id", "tag").orderBy(F.desc("members"), "key")
     members = materialize(
-        entries.join(shared, "key").withColumn("tag", tag).withColumn("rank", F.row_number().over(commonest))
+        shared.withColumn("tag", tag).withColumn("rank", F.row_number().over(commonest))
         .join(F.broadcast(spare), "tag", "left").where("rank > coalesce(skip, 0)")
         .select("key", "doc_id", "n_shingles"))
     hubs = members.groupBy("key").agg(F.max_by("doc_id", F.struct("n_shingles", -F.col("doc_id"))).alias("hub"))
