@@ -94,6 +94,11 @@ def case_change_log(spark: SparkSession, base_dir: str) -> DataFrame:
     return versions.case_change_log(read_feed(spark, base_dir))
 
 
+def case_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every case's past as validity periods, to restore the case table of any earlier day."""
+    return versions.case_history(read_feed(spark, base_dir))
+
+
 def late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Feed rows loaded after a newer version of the same case."""
     return versions.late_arrivals(read_feed(spark, base_dir))
@@ -397,6 +402,12 @@ def top_levels_per_variable(spark: SparkSession, base_dir: str, out_dir: str | N
     return top
 
 
+def stacked_level_shares(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The rows behind share charts: each cluster's shares of an attribute's ten leading levels."""
+    profile = materialize(_categorical_profile(spark, base_dir))
+    return profiles.level_shares(profile, profiles.top_levels(profile, 10))
+
+
 def prevalence_by_cluster(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rate of each comorbidity within each cluster of every saved categorical model."""
     models = _categorical_models(spark, base_dir)
@@ -434,6 +445,11 @@ def weekly_onset_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.weekly_onset_counts(clean)
 
 
+def death_reporting_delay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long deaths take to appear in the feed, to judge how complete recent counts are."""
+    return reports.death_reporting_delay(versions.keyed_rows(read_feed(spark, base_dir)))
+
+
 def top_municipalities_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten municipalities with the most current cases in each state."""
     return reports.top_municipalities(_current(spark, base_dir), 10)

@@ -1,7 +1,7 @@
 """Independent SQL (DuckDB dialect) stating what the saved-model queries return."""
 
 from segmenta.functions.sql_text import (
-    CLEAN_CTE, RECODED_CTE, flag, key, onset_date, recode, strip,
+    CLEAN_CTE, RECODED_CTE, death_date, flag, iso_date, key, onset_date, recode, strip,
 )
 from segmenta.schema import CATEGORICALS, COMORBIDITY_FLAGS
 
@@ -76,15 +76,21 @@ categorical_profile AS (
 
 CATEGORICAL_PROFILE_SQL = f"WITH {CATEGORICAL_PROFILE_CTE}\nSELECT * FROM categorical_profile"
 
-TOP_LEVELS_PER_VARIABLE_SQL = f"""WITH {CATEGORICAL_PROFILE_CTE},
+_LEVEL_ORDER_CTE = f"""{CATEGORICAL_PROFILE_CTE},
 best AS (SELECT model_id, variable, level, max(prop) AS max_prop FROM categorical_profile GROUP BY ALL),
 level_order AS (
   SELECT *, row_number() OVER (PARTITION BY model_id, variable
                                ORDER BY max_prop DESC NULLS LAST, level ASC)::INTEGER AS level_rank
   FROM best
-)
+)"""
+
+TOP_LEVELS_PER_VARIABLE_SQL = f"""WITH {_LEVEL_ORDER_CTE}
 SELECT model_id, variable, level, level_rank, max_prop FROM level_order WHERE level_rank <= 10"""
 
+STACKED_LEVEL_SHARES_SQL = f"""WITH {_LEVEL_ORDER_CTE}
+SELECT model_id, cluster, variable, level, level_rank, prop
+FROM categorical_profile JOIN level_order USING (model_id, variable, level) WHERE level_rank <= 10"""
+
 PREVALENCE_BY_CLUSTER_SQL = f"""WITH {SCORED_KMODES_CTE},
 src AS (SELECT s.model_id, s.cluster, c.* EXCLUDE (case_id)
         FROM scored_kmodes s JOIN current_cases c USING (case_id)),
@@ -209,3 +215,15 @@ SELECT s.model_a, s.model_b, s.n::BIGINT AS n,
             THEN (sn - sa * sb / (n * (n - 1) / 2.0)) / ((sa + sb) / 2.0 - sa * sb / (n * (n - 1) / 2.0))
        END AS ari
 FROM s JOIN r USING (model_a, model_b) JOIN c USING (model_a, model_b)"""
+
+DEATH_REPORTING_DELAY_SQL = f"""
+WITH r AS (SELECT {key('ID_REGISTRO')} AS case_id, {iso_date('FECHA_ACTUALIZACION')} AS reported,
+                  {death_date('FECHA_DEF')} AS died FROM case_reports),
+known AS (SELECT * FROM r WHERE case_id IS NOT NULL AND reported IS NOT NULL AND died IS NOT NULL),
+firsts AS (SELECT case_id, min(reported) AS reported FROM known GROUP BY case_id),
+c AS (SELECT case_id, reported, min(died) AS died FROM known JOIN firsts USING (case_id, reported) GROUP BY ALL),
+w AS (SELECT date_trunc('week', died)::DATE AS death_week, floor((reported - died) / 7.0)::INTEGER AS delay_weeks,
+             count(*)::BIGINT AS deaths FROM c GROUP BY ALL)
+SELECT *, sum(deaths) OVER (PARTITION BY death_week ORDER BY delay_weeks) / sum(deaths) OVER (PARTITION BY death_week)
+          AS share_reported
+FROM w"""

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from segmenta.functions import strip_ws
-from segmenta.schema import CASE_ID, DELAY, ONSET
+from segmenta.functions import parse_death, parse_first, strip_ws
+from segmenta.functions.dates import ISO_FORMAT
+from segmenta.schema import CASE_ID, DEATH, DELAY, ONSET, UPDATE_DATE
 
 
 def weekly_onset_counts(clean: DataFrame) -> DataFrame:
@@ -20,6 +21,24 @@ def weekly_onset_counts(clean: DataFrame) -> DataFrame:
                  F.count(F.when(F.col("died"), 1)).alias("deaths")))
 
 
+def death_reporting_delay(keyed_feed: DataFrame) -> DataFrame:
+    """Per week of death (Monday start) and weeks until the death appeared in the feed: deaths,
+    and the share of the week's deaths reported by then.
+
+    A death counts once, with the earliest date given when it was first reported. Later
+    corrections don't count, nor do rows without a real publication date."""
+    report = parse_first(UPDATE_DATE, [ISO_FORMAT])
+    deaths = (keyed_feed.select(CASE_ID, report.alias("reported"), parse_death(DEATH).alias("died"))
+              .where("reported is not null and died is not null")
+              .groupBy(CASE_ID).agg(F.min(F.struct("reported", "died")).alias("first")).select("first.*"))
+    weeks = deaths.groupBy(F.date_trunc("week", F.col("died")).cast("date").alias("death_week"),
+                           F.floor(F.date_diff("reported", "died") / 7).cast("int").alias("delay_weeks")).agg(
+        F.count(F.lit(1)).alias("deaths"))
+    week = Window.partitionBy("death_week")
+    return weeks.withColumn("share_reported", F.sum("deaths").over(week.orderBy("delay_weeks"))
+                            / F.sum("deaths").over(week))
+
+
 def top_municipalities(current: DataFrame, n: int = 10) -> DataFrame:
     """Per state, the n municipalities with the most current cases (ties by
     municipality) and their share of the state's cases with a municipality."""

@@ -20,6 +20,9 @@ from segmenta.schema import ANALYSIS_COLUMNS, CASE_ID, FEED_COLUMNS, LOADED_AT,
 TRACKED_COLUMNS = sorted(c for c in FEED_COLUMNS
                          if c not in (RAW_ID, UPDATE_DATE, "source_file", LOADED_AT))
 
+# The same columns in the feed's order, which decides between tied rows.
+CONTENT_COLUMNS = [c for c in FEED_COLUMNS if c in TRACKED_COLUMNS]
+
 CURRENT_COLUMNS = [CASE_ID] + FEED_COLUMNS + ["versions", "first_update"]
 
 
@@ -111,6 +114,28 @@ def case_change_log(feed: DataFrame) -> DataFrame:
                     changed.alias("changed_columns")))
 
 
+def case_history(feed: DataFrame) -> DataFrame:
+    """Validity periods of every case: successive versions with equal content are one row.
+
+    ``valid_from`` is the update date of the period's first version and ``valid_to`` that of
+    the next period's (NULL for the newest), so the rows valid on a day are the current
+    cases of that day. ``versions`` counts the versions joined. Of rows tied in load time,
+    the greatest content counts. The windows run over a case's versions, which number at
+    most the distinct update dates.
+    """
+    newest = (keyed_rows(feed).groupBy(CASE_ID, UPDATE_DATE)
+              .agg(F.max(F.struct(LOADED_AT, *CONTENT_COLUMNS)).alias("_v"))
+              .select(CASE_ID, UPDATE_DATE, F.struct(*[F.col(f"_v.{c}") for c in CONTENT_COLUMNS]).alias("content")))
+    case = Window.partitionBy(CASE_ID)
+    by_date = case.orderBy(UPDATE_DATE)
+    numbered = newest.select("*", F.row_number().over(by_date).alias("number"), F.count(F.lit(1)).over(case).alias("last"),
+                             F.lag("content").over(by_date).alias("before"))
+    starts = numbered.where(~F.col("content").eqNullSafe(F.col("before")))
+    following = F.coalesce(F.lead("number").over(by_date), F.col("last") + 1)
+    return starts.select(CASE_ID, F.col(UPDATE_DATE).alias("valid_from"), F.lead(UPDATE_DATE).over(by_date).alias("valid_to"),
+                         (following - F.col("number")).cast("bigint").alias("versions"), "content.*")
+
+
 def late_arrivals(feed: DataFrame) -> DataFrame:
     """Feed rows loaded after a newer version of the same case (see :func:`late_rows`)."""
     return late_rows(keyed_rows(feed).select(CASE_ID, UPDATE_DATE, LOADED_AT))

@@ -1,7 +1,7 @@
 """Independent SQL (DuckDB dialect) stating what the feed-version queries return."""
 
 from segmenta.functions.sql_text import CURRENT_CASES_CTE, feed_list, key
-from segmenta.operators.versions import TRACKED_COLUMNS
+from segmenta.operators.versions import CONTENT_COLUMNS, TRACKED_COLUMNS
 from segmenta.schema import TIE_ORDER
 
 CURRENT_CASES_SQL = f"WITH {CURRENT_CASES_CTE}\nSELECT * FROM current_cases"
@@ -27,6 +27,28 @@ SELECT case_id, FECHA_ACTUALIZACION, previous_update,
 FROM p WHERE previous_update IS NOT NULL
 """
 
+CASE_HISTORY_SQL = f"""
+WITH keyed AS (SELECT {key('ID_REGISTRO')} AS case_id, * FROM case_reports),
+v AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY case_id, FECHA_ACTUALIZACION ORDER BY loaded_at DESC NULLS LAST,
+                                 {', '.join(f"{c} DESC NULLS LAST" for c in CONTENT_COLUMNS)}) AS rn_
+    FROM keyed WHERE case_id IS NOT NULL) WHERE rn_ = 1
+),
+p AS (
+  SELECT v.*, (row_number() OVER w = 1
+               OR {' OR '.join(f"{c} IS DISTINCT FROM lag({c}) OVER w" for c in CONTENT_COLUMNS)})::INTEGER AS starts
+  FROM v WINDOW w AS (PARTITION BY case_id ORDER BY FECHA_ACTUALIZACION)
+),
+g AS (SELECT *, sum(starts) OVER (PARTITION BY case_id ORDER BY FECHA_ACTUALIZACION) AS period FROM p),
+h AS (SELECT case_id, period, min(FECHA_ACTUALIZACION) AS valid_from, count(*)::BIGINT AS versions,
+             {', '.join(f"min({c}) AS {c}" for c in CONTENT_COLUMNS)}
+      FROM g GROUP BY case_id, period)
+SELECT case_id, valid_from, lead(valid_from) OVER (PARTITION BY case_id ORDER BY period) AS valid_to, versions,
+       {', '.join(CONTENT_COLUMNS)}
+FROM h
+"""
+
 LATE_ARRIVALS_SQL = f"""
 WITH r AS (
   SELECT DISTINCT {key('ID_REGISTRO')} AS case_id, FECHA_ACTUALIZACION, loaded_at

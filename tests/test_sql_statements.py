@@ -9,6 +9,7 @@ from tests.frames import assert_same, duck
 CASES = {
     "current_cases": versions_sql.CURRENT_CASES_SQL,
     "case_change_log": versions_sql.CASE_CHANGE_LOG_SQL,
+    "case_history": versions_sql.CASE_HISTORY_SQL,
     "current_case_lineage": versions_sql.CURRENT_CASE_LINEAGE_SQL,
     "late_arrivals": versions_sql.LATE_ARRIVALS_SQL,
     "duplicate_deliveries": versions_sql.DUPLICATE_DELIVERIES_SQL,

@@ -12,10 +12,12 @@ CASES = {
     "cluster_modes_table": profiles_sql.CLUSTER_MODES_TABLE_SQL,
     "categorical_profile": profiles_sql.CATEGORICAL_PROFILE_SQL,
     "top_levels_per_variable": profiles_sql.TOP_LEVELS_PER_VARIABLE_SQL,
+    "stacked_level_shares": profiles_sql.STACKED_LEVEL_SHARES_SQL,
     "prevalence_by_cluster": profiles_sql.PREVALENCE_BY_CLUSTER_SQL,
     "cluster_state_mix": profiles_sql.CLUSTER_STATE_MIX_SQL,
     "cluster_share_by_month": profiles_sql.CLUSTER_SHARE_BY_MONTH_SQL,
     "weekly_onset_counts": profiles_sql.WEEKLY_ONSET_COUNTS_SQL,
+    "death_reporting_delay": profiles_sql.DEATH_REPORTING_DELAY_SQL,
     "top_municipalities_by_state": profiles_sql.TOP_MUNICIPALITIES_BY_STATE_SQL,
     "score_saved_kmeans": profiles_sql.SCORE_SAVED_KMEANS_SQL,
     "numeric_cluster_profile": profiles_sql.NUMERIC_CLUSTER_PROFILE_SQL,
