@@ -30,6 +30,7 @@ CLASSES = 48
 ROUNDS = 8
 SMOOTHING = 0.1
 WORDS_AT_ONCE = 2_000_000
+DOCS_AT_ONCE = 250  # whose rare words a task holds as Python objects
 END = b"\n"  # the token at the end of each text; no word can hold it
 START = -1
 
@@ -189,8 +190,9 @@ def score(model: ClassModel, docs: DataFrame) -> DataFrame:
 
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent, endings, classes, moves, shares = shared.value
-        for batch in batches:
-            out, rare = [], []
+        types = (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64())
+        for batch in (b.slice(at, DOCS_AT_ONCE) for b in batches for at in range(0, len(b), DOCS_AT_ONCE)):
+            out, rare, times, ends = [], [], [], [0]
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 found = [*words(text.as_py()), END]
                 kinds = _kinds(found, sent, endings, other)
@@ -199,10 +201,13 @@ def score(model: ClassModel, docs: DataFrame) -> DataFrame:
                 counts = np.fromiter((sent[w][1] if w in sent else 0 for w in found), np.int64, len(found))
                 known = counts > 0
                 out.append((key, len(found), int(known.sum()), float(path), float(np.log10(counts[known] + SMOOTHING).sum())))
-                rare.append([{"word": w, "times": n} for w, n in Counter(w for w in found if w not in sent).items()])
+                others = Counter(w for w in found if w not in sent)
+                rare += others.keys()
+                times += others.values()
+                ends.append(len(rare))
+            entries = pa.StructArray.from_arrays([pa.array(rare, pa.binary()), pa.array(times, pa.int64())], ["word", "times"])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64()))]
-                + [pa.array(rare, pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int64())])))],
+                [*map(pa.array, zip(*out), types), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), entries)],
                 ["doc_id", "n_tokens", "n_sent", "path", "mass", "rare"])
 
     first = materialize(docs.select("doc_id", "text").mapInArrow(
