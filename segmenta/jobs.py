@@ -285,7 +285,7 @@ def silhouette_saved_kmeans(spark: SparkSession, base_dir: str) -> DataFrame:
     # The scored z vectors are written once: the two passes (cluster sums, then
     # per-case scores) read them, and scoring and scoring-the-silhouette stay
     # in separate, small generated stages.
-    scored = materialize(_scored_numeric(spark, base_dir, keep=(), with_z=True))
+    scored = materialize(_scored_numeric(spark, base_dir, keep=(), with_z=True).select("model_id", "cluster", "z"))
     dims = max(len(m.features) for m in _numeric_models(spark, base_dir))
     return kmeans.silhouette_by_group(scored, ["model_id"], dims).select(
         "model_id", F.col("n_clusters").cast("int").alias("n_clusters"), "silhouette")
