@@ -4,7 +4,9 @@ Hosts with pages that a rule allows are trusted, hosts with pages that one block
 distrusted, each by the share of those pages. Trust runs along links, as personalised
 PageRank: whom a trusted host links to earns some. Distrust runs against them: who links
 to a distrusted host earns some. Every host also counts as linked with the host that it
-is a subdomain of. All steps are DataFrame operations; tables hold one row per host.
+is a subdomain of. Both are taken as shares of what the host would earn if all pages of
+all hosts were listed, since hosts with many links earn more than others whatever they hold.
+All steps are DataFrame operations; tables hold one row per host.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from segmenta.sources.tables import materialize
 
 DAMPING = 0.85
 ROUNDS = 10
-LIMIT = 0.5  # net distrust of a host, in terms of one whose pages are all blocked
+LIMIT = 0.4  # net share of distrust; a host that only links to a blocked one has DAMPING / (1 + DAMPING) = 0.46
 ABSOLUTE_LINK = r"""(?i)href\s*=\s*["']?([a-z][a-z0-9+.-]*://[^"'\s>]+)"""
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -45,16 +47,20 @@ def matching_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> C
 
 
 def _spread(seeds: DataFrame, edges: DataFrame) -> DataFrame:
-    """``(host, score)``: seeds' weight carried along ``edges(a, b, share)``, damped at each step."""
+    """``(host, score)``: seeds' weight carried along ``edges(a, b, share)``, damped at each step.
+
+    A host's score is its part, from 0 to 1, of what it would have if every seed weighed 1.
+    """
+    seeds = seeds.withColumn("most", F.lit(1.0))
     scores = seeds
     for step in range(ROUNDS):
-        moved = edges.join(scores, edges.a == scores.host).groupBy(F.col("b").alias("host")).agg(
-            F.sum(F.col("share") * F.col("score") * DAMPING).alias("score"))
-        own = seeds.withColumn("score", F.col("score") * (1 - DAMPING))
-        scores = moved.union(own).groupBy("host").agg(F.sum("score").alias("score"))
+        moved = edges.join(scores, edges.a == scores.host).select(
+            F.col("b").alias("host"), *[(F.col("share") * F.col(c) * DAMPING).alias(c) for c in ("score", "most")])
+        own = seeds.select("host", *[(F.col(c) * (1 - DAMPING)).alias(c) for c in ("score", "most")])
+        scores = moved.union(own).groupBy("host").agg(F.sum("score").alias("score"), F.sum("most").alias("most"))
         if step % 5 == 4:
             scores = materialize(scores)
-    return scores
+    return scores.select("host", (F.col("score") / F.col("most")).alias("score"))
 
 
 def _shares(edges: DataFrame) -> DataFrame:
@@ -68,7 +74,7 @@ def judge(pages: DataFrame, rules: list[tuple[str, str]], id_col: str = "page_id
     """``(page_id, host, path, rule, verdict)`` of every page; ``rule`` is null where none fits.
 
     A page without a fitting rule is blocked if its host's distrust exceeds its trust by
-    ``LIMIT``. A null url, or one without ``://``, has an empty host and path and is allowed.
+    more than ``LIMIT``. A null url, or one without ``://``, has an empty host and path and is allowed.
     Repeated rows stay. Other columns are not used.
     """
     rows = pages.select(pages[id_col].alias("page_id"), host_of(pages[url_col]).alias("host"),
@@ -87,7 +93,7 @@ def judge(pages: DataFrame, rules: list[tuple[str, str]], id_col: str = "page_id
     against = edges.select(F.col("b").alias("a"), F.col("a").alias("b"), "n")
     distrust = _spread(hosts.select("host", F.col("blocked").alias("score")), _shares(against))
     bad = (distrust.withColumnRenamed("score", "distrust").join(trust.withColumnRenamed("score", "trust"), "host", "left")
-           .where(F.col("distrust") - F.coalesce("trust", F.lit(0.0)) > LIMIT * (1 - DAMPING))
+           .where(F.col("distrust") - F.coalesce("trust", F.lit(0.0)) > LIMIT)
            .select("host", F.lit(True).alias("bad")))
     return rows.drop("html").join(materialize(bad), "host", "left").select(
         "page_id", "host", "path", "found.rule",

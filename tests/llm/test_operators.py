@@ -112,6 +112,13 @@ def test_urls_follow_the_longest_rule_and_their_host(spark):
                      7: ("good.org", "/a", None, "allow")}
 
 
+def test_hosts_with_few_blocked_pages_stay(spark):
+    pages = [(100 * h + i, f"http://{host}/{'de' if i < 3 else 'en'}/{i}", "") for h, host in enumerate(["a.com", "www.a.com"])
+             for i in range(20)]
+    found = urls.judge(spark.createDataFrame(pages, "page_id long, url string, html string"), [("block", "a.com/de/")]).collect()
+    assert len(found) == 40 and all((r.verdict == "block") == (r.page_id % 100 < 3) for r in found)
+
+
 def test_search_equals_scoring_every_document(spark, prose):
     texts = [t for _, t in prose] + ODD
     table = docs(spark, texts)
