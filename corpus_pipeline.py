@@ -13,6 +13,7 @@ from segmenta.llm.queries import END_OF_DOCUMENT, tokenizer_file
 from segmenta.sources.tables import materialize, read_table
 
 LEAST_CERTAIN = 0.5  # language score below which a text is taken for no language
+LEAST_LIKE = -3.5  # likeness to its nearest language below which a text is taken for none of them
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -25,7 +26,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
 def keep_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents without letters, and those that resemble no language of the corpus."""
     found = language.identify(language.fit(docs), docs)("text")
-    return docs.where((found["lang"] != language.UNKNOWN) & (found["score"] >= LEAST_CERTAIN))
+    return docs.where((found["lang"] != language.UNKNOWN) & (found["score"] >= LEAST_CERTAIN) & (found["likeness"] >= LEAST_LIKE))
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ n-gram counts in numpy.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -22,11 +23,14 @@ DOCS_PER_LANGUAGE = 10_000
 EVIDENCE = 50  # n-grams that count as independent evidence at most
 CHARS_AT_ONCE = 1 << 20
 UNKNOWN = "und"
+DOUBTFUL = -2.0  # likeness from which a text is measured again by its words alone
+WORD = re.compile(r"(?<!\w)[^\W\d_]+(?!\w)")
 
 
 class LanguageModel(NamedTuple):
     languages: list[str]
     log_prob: np.ndarray  # (BUCKETS, languages), float32
+    usual: np.ndarray  # mean log-probability of an n-gram in each language's own texts
 
 
 def gram_counts(text: str) -> np.ndarray:
@@ -61,29 +65,42 @@ def fit(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", id_col:
     counts = (sample.mapInArrow(count, "lang string, bucket long, n long")
               .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas())
     languages = sorted(counts.lang.unique())
-    table = np.full((BUCKETS, len(languages)), SMOOTHING)
+    seen = np.zeros((BUCKETS, len(languages)))
     for i, lang in enumerate(languages):
         own = counts[counts.lang == lang]
-        table[own.bucket, i] += own.n
-    return LanguageModel(languages, np.log(table / table.sum(0)).astype(np.float32))
+        seen[own.bucket, i] = own.n
+    table = seen + SMOOTHING
+    log_prob = np.log(table / table.sum(0))
+    return LanguageModel(languages, log_prob.astype(np.float32), (seen * log_prob).sum(0) / seen.sum(0))
+
+
+def _word_likeness(model: LanguageModel, text: str) -> float:
+    """Likeness of the text's words alone, without numbers, codes and signs."""
+    counts = gram_counts(" ".join(WORD.findall(text)))
+    at = np.flatnonzero(counts)
+    total = counts[at]
+    return float((total @ model.log_prob[at].astype(np.float64) / max(1, total.sum()) - model.usual).max())
 
 
 def identify(model: LanguageModel, docs: DataFrame):
-    """Column function: ``struct<lang, score>`` of a text.
+    """Column function: ``struct<lang, score, likeness>`` of a text.
 
-    ``score`` is the language's posterior probability among the learned ones. A text that is
-    null or has no letter is ``und`` with score 0, as is any text if no language was learned.
+    ``score`` is the language's posterior probability among the learned ones, near 1 also for a
+    text in none of them. ``likeness`` tells these apart: it is the mean log-probability of the
+    text's n-grams less that of the language's own texts, about 0 for a text like them. A text
+    that is null or has no letter is ``und`` with score 0 and no likeness, as is any text if no
+    language was learned.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
-    kind = pa.struct([("lang", pa.string()), ("score", pa.float64())])
+    kind = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("likeness", pa.float64())])
 
-    @F.arrow_udf("struct<lang: string, score: double>")
+    @F.arrow_udf("struct<lang: string, score: double, likeness: double>")
     def predict(texts: pa.Array) -> pa.Array:
         own, out = sent.value, []
         for text in texts:
             text = text.as_py()
             if not text or not own.languages or not any(map(str.isalpha, text)):
-                out.append({"lang": UNKNOWN, "score": 0.0})
+                out.append({"lang": UNKNOWN, "score": 0.0, "likeness": None})
                 continue
             counts = gram_counts(text)
             at = np.flatnonzero(counts)
@@ -91,7 +108,10 @@ def identify(model: LanguageModel, docs: DataFrame):
             mean = total @ own.log_prob[at].astype(np.float64) / total.sum()
             odds = np.exp((mean - mean.max()) * min(EVIDENCE, total.sum()))
             best = int(mean.argmax())
-            out.append({"lang": own.languages[best], "score": float(odds[best] / odds.sum())})
+            likeness = float(mean[best] - own.usual[best])
+            if likeness < DOUBTFUL and WORD.search(text):
+                likeness = max(likeness, _word_likeness(own, text))
+            out.append({"lang": own.languages[best], "score": float(odds[best] / odds.sum()), "likeness": likeness})
         return pa.array(out, kind)
 
     return predict

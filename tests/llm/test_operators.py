@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from segmenta.llm import bpe, class_model, language, ngram_join, packing, quality, search, simhash, toxicity, urls
 from segmenta.llm.words import words
 
@@ -100,6 +101,16 @@ def test_languages_of_held_out_texts(spark, prose):
     assert {r.p.lang for r in odd} == {language.UNKNOWN}
 
 
+def test_foreign_texts_are_dropped(spark, prose):
+    # Made-up secrets and numbers do not make a text foreign.
+    foreign = ["Сегодня в городе прошёл большой праздник.", "今天城市里举行了盛大的节日活动，很多人走上街头。",
+               "أقيم اليوم احتفال كبير في المدينة", "xq zkvj wpfh qqzt bnmx ghjk rtzp vwxq", "123 !", None]
+    own = [t for _, t in prose] + ["4734663219866878 token = '40d78a45c418324758e099eb7cb8' theand ofing theof."]
+    rows = [(i, t, prose[i][0] if i < len(prose) else None) for i, t in enumerate(own + foreign)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.keep_language(spark, table, "").collect()} == set(range(len(own)))
+
+
 def test_urls_follow_the_longest_rule_and_their_host(spark):
     rules = [("block", "net/"), ("allow", "a.net/en/")]
     link = '<a href="https://spam.net/x">x</a>'
