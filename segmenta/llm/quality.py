@@ -72,15 +72,15 @@ def metadata_view(docs: DataFrame) -> Column:
     return F.array(*[F.pmod(F.xxhash64(F.lit(i), v), F.lit(METADATA_BUCKETS)).cast("int") for i, v in enumerate(values)])
 
 
-def _collected(rows: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Both views of a bounded sample, with intercepts, and its labels."""
-    found = rows.select("part", text_view("text").alias("text"), metadata_view(rows).alias("buckets")).toPandas()
+def _collected(rows: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Both views of a bounded sample, with intercepts, its labels and its weights."""
+    found = rows.select("part", "weight", text_view("text").alias("text"), metadata_view(rows).alias("buckets")).toPandas()
     text, metadata = np.ones((len(found), 1 + TEXT_FEATURES)), np.zeros((len(found), 1 + METADATA_BUCKETS))
     metadata[:, 0] = 1
     if len(found):
         text[:, 1:] = np.stack(found.text)
         np.add.at(metadata, (np.arange(len(found))[:, None], 1 + np.stack(found.buckets)), 1)
-    return text, metadata, found.part.to_numpy(np.float64)
+    return text, metadata, found.part.to_numpy(np.float64), found.weight.to_numpy(np.float64)
 
 
 def fit(docs: DataFrame, labels: DataFrame, most: int = DOCS_PER_LABEL, pool: int = POOL) -> QualityModel | None:
@@ -91,22 +91,23 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = DOCS_PER_LABEL, pool: in
     """
     known = labels.where("quality in (0, 1)").select("doc_id", F.col("quality").cast("int").alias("part"))
     rows = docs.select("doc_id", "text", "source", "lang", "n_chars").join(known, "doc_id", "left").fillna(-1, ["part"])
-    *labelled, quality = _collected(per_label(rows.where("part >= 0"), "part", "doc_id", most))
+    *labelled, quality, counts = _collected(per_label(rows.where("part >= 0"), "part", "doc_id", most))
     if len(set(quality)) < 2:
         return None
-    *others, _ = _collected(per_label(rows.where("part < 0"), "part", "doc_id", pool))
-    learned = [(view, quality) for view in labelled]
+    *others, _, other_counts = _collected(per_label(rows.where("part < 0"), "part", "doc_id", pool))
+    learned = [(view, quality, counts) for view in labelled]
     for step in range(ROUNDS + 1):
-        weights = [logistic(x, y) for x, y in learned]
+        weights = [logistic(*rows) for rows in learned]
         if step == ROUNDS:
             break
         for teacher, learner in ((0, 1), (1, 0)):
             good = sigmoid(others[teacher] @ weights[teacher])
             sure = (good >= SURE) | (good <= 1 - SURE)
             learned[learner] = (np.concatenate([labelled[learner], others[learner][sure]]),
-                                np.concatenate([quality, good[sure].round()]))
+                                np.concatenate([quality, good[sure].round()]),
+                                np.concatenate([counts, other_counts[sure]]))
     odds = np.stack([np.ones(len(quality)), *(x @ w for x, w in zip(labelled, weights))], 1)
-    return QualityModel(*weights, logistic(odds, quality))
+    return QualityModel(*weights, logistic(odds, quality, counts))
 
 
 def score(model: QualityModel | None, docs: DataFrame) -> DataFrame:

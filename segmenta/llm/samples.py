@@ -12,11 +12,14 @@ MOST_LABELS = 1000
 def per_label(rows: DataFrame, label: str, key: str, most: int) -> DataFrame:
     """About ``most`` rows of each label (all, if it has no more), chosen by a hash of ``key``.
 
-    The labels are counted first, over their own column alone. Rows without a label go.
+    The labels are counted first, over their own column alone. Rows without a label go. The
+    column ``weight`` is added: how many rows of the table each row stands for, so that fits
+    can follow the table's ratio of labels, not the sample's.
     """
     labelled = rows.where(F.col(label).isNotNull())
     counts = bounded_collect(labelled.groupBy(label).count(), MOST_LABELS, f"labels in {label}")
     share = F.lit(0.0)
     for value, count in counts:
         share = F.when(F.col(label) == value, min(1.0, most / count)).otherwise(share)
-    return labelled.where(F.pmod(F.xxhash64(F.col(key)), F.lit(1 << 30)) < share * (1 << 30))
+    sample = labelled.where(F.pmod(F.xxhash64(F.col(key)), F.lit(1 << 30)) < share * (1 << 30))
+    return sample.withColumn("weight", F.try_divide(F.lit(1.0), share))

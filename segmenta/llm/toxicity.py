@@ -126,8 +126,12 @@ def toxic_features(texts: list[str], toxic: np.ndarray) -> set[str]:
             if n >= LEAST_DOCS and n * scale >= LEAST_PRECISION * (n * scale + counts[0][f] + 0.5)}
 
 
-def train(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
-    """Fit the field to weakly labelled words, then the document scale to ``toxic`` (0 or 1)."""
+def train(texts: list[str], toxic: np.ndarray, counts: np.ndarray | None = None) -> ToxicityModel:
+    """Fit the field to weakly labelled words, then the document scale to ``toxic`` (0 or 1).
+
+    Each text counts in proportion to ``counts``, all alike by default.
+    """
+    counts = np.ones(len(texts)) if counts is None or not len(counts) else counts / counts.mean()
     words, signs = Words(), toxic_features(texts, toxic)
     ids = [words(t) for t in texts]
     lengths = np.fromiter(map(len, ids), np.int64, len(ids))
@@ -139,39 +143,39 @@ def train(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
     ends = np.frombuffer(words.ends, np.int8)[flat].astype(bool)
     ends[np.cumsum(lengths[lengths > 0]) - 1] = True
     ends[::TRAINED_CHAIN] = True
-    weights, edges = _train_chains(words, flat, truth, ends, marked)
+    weights, edges = _train_chains(words, flat, truth, ends, marked, np.repeat(counts, lengths))
     scores = np.array([weights[h].sum() for h in words.hashed])[flat]
     ahead, behind = forward_backward(scores, *chains(ends), edges)
     marginals = np.split(sigmoid(ahead + behind), np.cumsum(lengths)[:-1])
-    return ToxicityModel(weights.astype(np.float32), edges, logistic(np.stack([summary(m) for m in marginals]), toxic))
+    return ToxicityModel(weights.astype(np.float32), edges, logistic(np.stack([summary(m) for m in marginals]), toxic, counts))
 
 
 def _train_chains(words: Words, flat: np.ndarray, truth: np.ndarray, ends: np.ndarray,
-                  marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+                  marked: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Feature weights and edges of largest likelihood, by gradient steps over the sentences."""
     chain = np.cumsum(ends) - ends
     suspicious = np.bincount(chain, marked[flat]) > 0
     kept = suspicious[chain] | (chain % PLAIN_CHAINS == 0)
     used, flat = np.unique(flat[kept], return_inverse=True)
-    truth, (starts, sizes) = truth[kept], chains(ends[kept])
+    truth, counts, (starts, sizes) = truth[kept], counts[kept], chains(ends[kept])
     first = np.zeros(len(flat), bool)
     first[starts] = True
     follows = np.flatnonzero(~first)
-    seen = np.bincount(2 * truth[follows - 1] + truth[follows], minlength=4).reshape(2, 2)
+    seen = np.bincount(2 * truth[follows - 1] + truth[follows], counts[follows], 4).reshape(2, 2)
     owner = np.repeat(np.arange(len(used)), [len(words.hashed[w]) for w in used])
     hashed = np.array([f for w in used for f in words.hashed[w]], np.int64)
-    positive = np.bincount(flat, truth, len(used))
+    positive = np.bincount(flat, truth * counts, len(used))
     squares, edge_squares, edges = np.full(FEATURES, 1e-2), np.full((2, 2), 1e-2), np.zeros((2, 2))
     weights = np.full(FEATURES, -1.0 / (1 + len(PREFIXES)))
     for _ in range(STEPS):
         scores = np.bincount(owner, weights[hashed], len(used))[flat]
         ahead, behind = forward_backward(scores, starts, sizes, edges)
-        missed = positive - np.bincount(flat, sigmoid(ahead + behind), len(used))
+        missed = positive - np.bincount(flat, sigmoid(ahead + behind) * counts, len(used))
         gradient = np.bincount(hashed, missed[owner], FEATURES) - PENALTY * len(flat) / 1000 * weights
         odds, onward = ahead[follows - 1], scores[follows] + behind[follows]
         pairs = np.stack([edges[a, b] + a * odds + b * onward for a in (0, 1) for b in (0, 1)])
         pairs = np.exp(pairs - pairs.max(0))
-        edge_gradient = seen - (pairs / pairs.sum(0)).sum(1).reshape(2, 2)
+        edge_gradient = seen - (pairs / pairs.sum(0) @ counts[follows]).reshape(2, 2)
         squares += gradient ** 2
         edge_squares += edge_gradient ** 2
         weights += RATE * gradient / np.sqrt(squares)
@@ -184,8 +188,8 @@ def fit(docs: DataFrame, toxic_col: str = "toxic", text_col: str = "text", id_co
     """Learn from about ``most`` documents of each label (0 or 1). Null labels and texts are left out."""
     rows = docs.select(docs[id_col].alias("id"), docs[toxic_col].cast("int").alias("toxic"), docs[text_col].alias("text"))
     sample = per_label(rows.where("text is not null and toxic in (0, 1)"), "toxic", "id", most)
-    sample = sample.select("id", "text", "toxic").toPandas().sort_values("id")
-    return train(sample.text.tolist(), sample.toxic.to_numpy(np.int64))
+    sample = sample.select("id", "text", "toxic", "weight").toPandas().sort_values("id")
+    return train(sample.text.tolist(), sample.toxic.to_numpy(np.int64), sample.weight.to_numpy(np.float64))
 
 
 def score(model: ToxicityModel, docs: DataFrame):

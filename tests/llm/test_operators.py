@@ -199,6 +199,23 @@ def test_quality_keeps_good_texts(spark, prose):
     assert all(r.keep == bool(r.doc_id % 2) for r in found if r.doc_id < len(prose))
 
 
+def test_scores_follow_the_label_ratio_of_the_table(spark, prose):
+    # 360 good and 40 bad documents that look the same, learned from about 40 of each.
+    labels = spark.range(400).select(F.col("id").alias("doc_id"), (F.col("id") % 10 > 0).cast("int").alias("quality"))
+    same = spark.range(400).selectExpr("id doc_id", "'one two' text", "'en' lang", "'src' source", "7 n_chars")
+    found = quality.score(quality.fit(same, labels, most=40), same).first()
+    assert all(abs(score - 0.9) < 0.05 for score in (found.text_score, found.metadata_score, found.score))
+    # A made-up insult in 30 toxic texts, and in one clean text that stands for ten.
+    texts = [f"{t} grumpf." if i < 31 else t for i, (_, t) in enumerate(prose[:60])]
+    toxic = np.array([1] * 30 + [0] * 30)
+    scores = []
+    for counts in (np.ones(60), np.where(toxic, 1.0, 10.0)):
+        model = toxicity.train(texts, toxic, counts)
+        table = spark.createDataFrame([(texts[0],)], "text string")
+        scores.append(table.select(toxicity.score(model, table)("text").alias("f")).first().f.score)
+    assert scores[0] > 0.9 and abs(scores[1] - 0.75) < 0.1
+
+
 def test_empty_tables_give_empty_results(spark):
     none = docs(spark, [])
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
