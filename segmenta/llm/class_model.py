@@ -1,12 +1,14 @@
 """Class-based n-gram language model: word classes by exchange clustering.
 
 The probability of a word is that of its class after the class before, times that of the
-word within its class. Frequent words are clustered one by one, all others by their last
-letters, so that the table of neighbours which clustering needs has a fixed size however
-large the vocabulary grows. Counts cover the whole training corpus.
+word within its class. The most frequent words are exchanged one by one, all others by
+their last letters at first, so that this table of neighbours has a fixed size. Then every
+word that occurs often enough chooses its own class, in rounds: Spark counts the classes
+that it stands before and after, and it moves to where those are likeliest. Counts cover
+the whole training corpus.
 
-Scoring reads the counts of the most frequent words from a bounded table that all
-executors hold. The counts of all other words are joined in Spark.
+Executors hold the classes and counts of all words that chose one, and of the most
+frequent ones. The counts of all other words are joined in Spark.
 """
 
 from __future__ import annotations
@@ -23,13 +25,16 @@ from pyspark.sql import DataFrame, functions as F
 from segmenta.llm.words import words
 from segmenta.sources.tables import materialize
 
-FREQUENT_WORDS = 600  # clustered one by one
+FREQUENT_WORDS = 600  # exchanged one by one
+LEAST_COUNT = 10  # from which a word has a class of its own choice
+CHOICES = 3  # rounds in which those words choose
 ENDINGS = 400  # kinds of other words, by their last letters
-SENT_WORDS = 60_000  # whose counts every executor holds
+SENT_WORDS = 60_000  # whose counts every executor holds, however rare they are
 CLASSES = 48
 ROUNDS = 8
 SMOOTHING = 0.1
 WORDS_AT_ONCE = 2_000_000
+TEXTS_AT_ONCE = 1000
 DOCS_AT_ONCE = 250  # whose rare words a task holds as Python objects
 END = b"\n"  # the token at the end of each text; no word can hold it
 START = -1
@@ -107,9 +112,10 @@ def cluster(pairs: np.ndarray, classes: int = CLASSES, rounds: int = ROUNDS) ->
 
 class ClassModel(NamedTuple):
     counts: DataFrame  # (word, n) of the whole training corpus
-    sent: dict[bytes, tuple[int, int]]  # kind and count of the most frequent words
+    sent: dict[bytes, tuple[int, int]]  # kind and count of the words that executors hold
     endings: dict[bytes, int]  # kind of the other words
-    classes: np.ndarray  # of each kind; the last kind is that of unknown endings
+    other: int  # kind of unknown endings; those after it are single words
+    classes: np.ndarray  # of each kind
     moves: np.ndarray  # log10 probability of a class after another; the last row is for a text's start
     kinds: np.ndarray  # log10 of each kind's share in its class, less that of its words' smoothed total
     tokens: int
@@ -120,35 +126,94 @@ def _kinds(found: list[bytes], sent: dict, endings: dict, other: int) -> np.ndar
     return np.fromiter((sent[w][0] if w in sent else endings.get(ending(w), other) for w in found), np.int64, len(found))
 
 
+def _steps(batches: Iterator[pa.RecordBatch], end: int, start: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The kinds of encoded texts, and of the words before them: ``start`` at a text's begin."""
+    for batch in batches:
+        for at in range(0, len(batch), TEXTS_AT_ONCE):
+            kinds = np.frombuffer(b"".join(batch.column(0).slice(at, TEXTS_AT_ONCE).to_pylist()), np.int32).astype(np.int64)
+            before = np.concatenate([[end], kinds[:-1]])
+            yield kinds, np.where(before == end, start, before)
+
+
+def _table(texts: DataFrame, groups: np.ndarray, size: int, end: int) -> np.ndarray:
+    """How often each group of kinds follows each other; the last row is for a text's start."""
+    shared = texts.sparkSession.sparkContext.broadcast(np.append(groups, size))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, table = shared.value, np.zeros((size + 1) * size, np.int64)
+        for kinds, before in _steps(batches, end, len(own) - 1):
+            table += np.bincount(own[before] * size + own[kinds], minlength=len(table))
+        at = np.flatnonzero(table)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(table[at])], ["pair", "n"])
+
+    pairs = texts.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    table = np.zeros((size + 1) * size)
+    table[pairs.pair] = pairs.n
+    return table.reshape(size + 1, size)
+
+
+def _choose(texts: DataFrame, classes: np.ndarray, first: int, end: int) -> np.ndarray:
+    """The classes after each kind from ``first`` on has moved to where its neighbours are likeliest."""
+    table = _table(texts, classes, CLASSES, end) + SMOOTHING
+    # A row for each class before a word, one for a text's start, and one for each class after it.
+    fits = np.concatenate([np.log(table / table.sum(0)), np.log(table[:-1] / table[:-1].sum(1, keepdims=True)).T])
+    shared = texts.sparkSession.sparkContext.broadcast((np.append(classes, CLASSES), fits))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, fits = shared.value
+        for kinds, before in _steps(batches, end, len(own) - 1):
+            left, right = np.flatnonzero(kinds >= first), np.flatnonzero((before >= first) & (before < len(own) - 1))
+            found, n = np.unique(np.concatenate([kinds[left] * len(fits) + own[before[left]],
+                                                 before[right] * len(fits) + CLASSES + 1 + own[kinds[right]]]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found // len(fits)), pa.array(found % len(fits)), pa.array(n)],
+                                             ["kind", "side", "n"])
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fits, parts = shared.value[1], [[c.to_numpy() for c in batch.columns] for batch in batches]
+        if parts:
+            kind, side, n = map(np.concatenate, zip(*parts))
+            found, at = np.unique(kind, return_inverse=True)
+            sides = np.bincount(at * len(fits) + side, n, len(found) * len(fits)).reshape(-1, len(fits))
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array((sides @ fits).argmax(1))], ["kind", "class"])
+
+    moved = (texts.mapInArrow(count, "kind long, side long, n long").repartition("kind")
+             .mapInArrow(choose, "kind long, class long").toPandas())
+    classes = classes.copy()
+    classes[moved["kind"]] = moved["class"]
+    return classes
+
+
 def fit(docs: DataFrame) -> ClassModel:
     """Learn from the column ``text`` of all rows. A null text counts as an empty one."""
     spark = docs.sparkSession
     counts = materialize(word_counts(docs))
     tokens, distinct = counts.agg(F.sum("n"), F.count(F.lit(1))).first()
     top = counts.orderBy(F.desc("n"), "word").limit(SENT_WORDS).toPandas()
-    frequent = {bytes(w): i for i, w in enumerate(top.word[:FREQUENT_WORDS])}
-    frequent.setdefault(END, len(frequent))
+    if len(top) == SENT_WORDS and top.n.iloc[-1] >= LEAST_COUNT:
+        top = counts.where(F.col("n") >= LEAST_COUNT).toPandas().sort_values(["n", "word"], ascending=[False, True])
+    ranked = [(bytes(w), int(n)) for w, n in zip(top.word, top.n)]
+    frequent = {w: i for i, (w, _) in enumerate(ranked[:FREQUENT_WORDS])}
+    end = frequent.setdefault(END, len(frequent))
     tails: Counter = Counter()
-    for w, n in zip(top.word, top.n):
-        if bytes(w) not in frequent:
-            tails[ending(bytes(w))] += n
+    for w, n in ranked[:SENT_WORDS]:
+        if w not in frequent:
+            tails[ending(w)] += n
     endings = {e: len(frequent) + i for i, (e, _) in enumerate(sorted(tails.items(), key=lambda x: (-x[1], x[0]))[:ENDINGS])}
     other = len(frequent) + len(endings)
-    kind = lambda w: frequent[w] if w in frequent else endings.get(ending(w), other)
-    sent = {bytes(w): (kind(bytes(w)), int(n)) for w, n in zip(top.word, top.n)}
-    shared = spark.sparkContext.broadcast((sent, endings))
-    size = other + 1
+    sent, coarse = {}, list(range(other + 1))  # the second has each kind's among those that are exchanged first
+    for w, n in ranked:
+        kind = frequent[w] if w in frequent else endings.get(ending(w), other)
+        if w not in frequent and n >= LEAST_COUNT:
+            coarse.append(kind)
+            kind = len(coarse) - 1
+        sent[w] = (kind, n)
+    shared, size = spark.sparkContext.broadcast((sent, endings)), len(coarse)
 
-    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, tails = shared.value
-        table = np.zeros((size + 1) * size, np.int64)
-        for batch in batches:
-            for text in batch.column(0):
-                kinds = _kinds([*words(text.as_py()), END], own, tails, other)
-                before = np.concatenate([[size], kinds[:-1]])
-                np.add.at(table, before * size + kinds, 1)
-        at = np.flatnonzero(table)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(table[at])], ["pair", "n"])
+        for batch in (b.slice(at, TEXTS_AT_ONCE) for b in batches for at in range(0, len(b), TEXTS_AT_ONCE)):
+            kinds = [_kinds([*words(t.as_py()), END], own, tails, other).astype(np.int32).tobytes() for t in batch.column(0)]
+            yield pa.RecordBatch.from_arrays([pa.array(kinds, pa.binary())], ["kinds"])
 
     def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, tails = shared.value
@@ -157,25 +222,24 @@ def fit(docs: DataFrame) -> ClassModel:
             kinds = _kinds(batch.column(0).to_pylist(), own, tails, other)
             np.add.at(total[0], kinds, batch.column(1).to_numpy())
             np.add.at(total[1], kinds, 1)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(size)), pa.array(total[0]), pa.array(total[1])],
-                                         ["kind", "n", "words"])
+        at = np.flatnonzero(total[1])
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[0, at]), pa.array(total[1, at])], ["kind", "n", "words"])
 
-    pairs = docs.select("text").mapInArrow(neighbours, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
-    table = np.zeros((size + 1) * size)
-    table[pairs.pair] = pairs.n
-    table = table.reshape(size + 1, size)
+    texts = materialize(docs.select("text").mapInArrow(encode, "kinds binary"))
     per_kind = (counts.mapInArrow(sizes, "kind long, n long, words long").groupBy("kind")
-                .agg(F.sum("n").alias("n"), F.sum("words").alias("words")).toPandas().sort_values("kind"))
+                .agg(F.sum("n").alias("n"), F.sum("words").alias("words")).toPandas())
     n, types = np.zeros(size), np.zeros(size)
     n[per_kind.kind], types[per_kind.kind] = per_kind.n, per_kind.words
-    classes = cluster(table[:size])
-    member = np.eye(CLASSES)[classes]
-    between = np.concatenate([member.T @ table[:size], table[size:]]) @ member + SMOOTHING
+    types[other + 1:] = 0  # no unknown word is of these kinds
+    classes = cluster(_table(texts, np.array(coarse), other + 1, end)[:-1])[coarse]
+    for _ in range(CHOICES if size > other + 1 else 0):
+        classes = _choose(texts, classes, other + 1, end)
+    between = _table(texts, classes, CLASSES, end) + SMOOTHING
     moves = np.log10(between / between.sum(1, keepdims=True))
     # A word's share in its kind is (count + s) / (total + s * (words + 1)): one word more for all unknown ones.
     smoothed = n + SMOOTHING * (types + 1)
-    kinds = np.log10(smoothed / (smoothed @ member)[classes]) - np.log10(smoothed)
-    return ClassModel(counts, sent, endings, classes, moves, kinds, int(tokens or 0), int(distinct))
+    kinds = np.log10(smoothed / np.bincount(classes, smoothed, CLASSES)[classes]) - np.log10(smoothed)
+    return ClassModel(counts, sent, endings, other, classes, moves, kinds, int(tokens or 0), int(distinct))
 
 
 def score(model: ClassModel, docs: DataFrame) -> DataFrame:
@@ -185,11 +249,9 @@ def score(model: ClassModel, docs: DataFrame) -> DataFrame:
     class model, ``base_score`` by smoothed word counts alone. ``n_known`` tokens occur in the
     training corpus. A null text counts as an empty one.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model.sent, model.endings, model.classes, model.moves, model.kinds))
-    other = len(model.kinds) - 1
-
+    shared = docs.sparkSession.sparkContext.broadcast((model.sent, model.endings, model.other, model.classes, model.moves, model.kinds))
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sent, endings, classes, moves, shares = shared.value
+        sent, endings, other, classes, moves, shares = shared.value
         types = (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64())
         for batch in (b.slice(at, DOCS_AT_ONCE) for b in batches for at in range(0, len(b), DOCS_AT_ONCE)):
             out, rare, times, ends = [], [], [], [0]

@@ -190,6 +190,16 @@ def test_class_model_is_a_distribution_and_beats_word_counts(spark, prose):
     assert {r.n_tokens for r in rows if r.doc_id == 900} == {1}
 
 
+def test_all_common_words_choose_their_class(spark):
+    # Made-up words of two kinds that alternate and all end alike.
+    rng = random.Random(3)
+    kinds = [[f"{k}{i}end" for i in range(700)] for k in "nv"]
+    texts = [(" ".join(rng.choice(kinds[j % 2]) for j in range(400)),) for _ in range(100)]
+    model = class_model.fit(spark.createDataFrame(texts, "text string"))
+    first, second = ({int(model.classes[model.sent[w.encode()][0]]) for w in own} for own in kinds)
+    assert not first & second
+
+
 def test_quality_keeps_good_texts(spark, prose):
     # Made-up junk: each word of a text followed by symbols.
     texts = [t if i % 2 else " ".join(f"{w}###" for w in t.split()) for i, (_, t) in enumerate(prose)] + ODD
