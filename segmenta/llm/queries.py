@@ -1,6 +1,6 @@
 """The corpus jobs: each applies one operator to a whole table under ``base_dir``.
 
-``base_dir`` holds the Parquet tables ``documents``, ``labels`` and ``pages``.
+``base_dir`` holds the Parquet tables ``documents``, ``labels``, ``pages`` and ``embeddings``.
 """
 
 from __future__ import annotations
@@ -9,7 +9,9 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from segmenta.llm import bpe, class_model, language, ngram_join, packing, quality, search, toxicity, urls
+from segmenta.llm import (
+    bpe, class_model, language, main_text, ngram_join, packing, quality, search, source_terms, toxicity, urls, vector_codes,
+)
 from segmenta.sources.tables import read_table
 
 URL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
@@ -94,3 +96,21 @@ def score_language_model(spark: SparkSession, base_dir: str) -> DataFrame:
     return class_model.score(model, docs).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
         "base_score", "score")
+
+
+def audit_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each source's use of words lies from the others in its language, and its own words."""
+    return source_terms.divergence(documents(spark, base_dir))
+
+
+def extract_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read_table(spark, base_dir, "pages").select("page_id", "url", main_text.extract("html").alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def compress_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """An eight-byte code for every usable embedding, with its error."""
+    coded, books = vector_codes.compress(read_table(spark, base_dir, "embeddings"))
+    return coded.select(F.col("id").alias("vec_id"), "code", "error", "label_error",
+                        F.lit(vector_codes.codebook_digest(books)).alias("codebooks_sha256"))
