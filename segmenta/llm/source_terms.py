@@ -112,11 +112,10 @@ def divergence(docs: DataFrame, min_docs: int = 3, top: int = 200, lang_col: str
         .withColumn("absent", F.when(F.col("size") > 0, _share(F.lit(0), F.col("total"), F.col("size")))))
     shares = (counts.join(groups, ["lang", "source"])
               .withColumn("share", _share(F.col("n"), F.col("total"), F.col("size"))))
-    ranked = _pairs(shares, groups).unionByName(_terms(shares))
-    order = Window.partitionBy("lang", "source", "part").orderBy(F.desc("value"), "item")
-    return (ranked.withColumn("rank", F.row_number().over(order))
-            .where((F.col("part") == "pair") | (F.col("rank") <= top))
-            .select("lang", "source", "part", "item", "value", "rank"))
+    rank = F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item"))
+    # Ranked apart, so that each task drops terms beyond the limit before they are shuffled.
+    return (_pairs(shares, groups).withColumn("rank", rank)
+            .unionByName(_terms(shares).withColumn("rank", rank).where(F.col("rank") <= top)))
 
 
 def _terms(shares: DataFrame) -> DataFrame:
