@@ -18,7 +18,7 @@ from segmenta.operators import (
 )
 from segmenta.plans import categorical as categorical_plan
 from segmenta.plans import numeric as numeric_plan
-from segmenta.plans import selection
+from segmenta.plans import refresh, selection
 from segmenta.schema import (
     AGE, CASE_ID, COHORT_ALL, COHORT_DEATHS, CATEGORICALS, COMORBIDITY_FLAGS, COMORBIDITY_SCORE, DEATH_FROM_ADMISSION,
     DEATH_FROM_ONSET, DELAY, DELAY_RANGE, FEATURES, FLAGS, ONSET, REPORTED_DELAY, SEVERITY_SCORE,
@@ -79,7 +79,7 @@ def current_cases(spark: SparkSession, base_dir: str, out_dir: str | None = None
     """One current row per case, with the number of versions and the first update
     date: merges source files not merged before into a lasting table, and rows
     without a case id into its quarantine."""
-    out_dir = out_dir or state_dir(spark, base_dir, CASE_REPORTS, "current_cases")
+    out_dir = out_dir or work_dir(spark, base_dir, "current_cases")
     return _merged_cases(spark, base_dir, out_dir, None)
 
 
@@ -627,10 +627,20 @@ def incremental_merge_by_file(spark: SparkSession, base_dir: str, files_per_run:
     """Daily merge of newly delivered feed files into the current-case table:
     each run merges files not yet merged and records them; runs repeat until
     every file is merged. Resumable: a failed run leaves the table unchanged."""
-    out_dir = out_dir or state_dir(spark, base_dir, CASE_REPORTS, "incremental_current_cases")
+    out_dir = out_dir or work_dir(spark, base_dir, "incremental_current_cases")
     return _merged_cases(spark, base_dir, out_dir, files_per_run)
 
 
+def refresh_case_segments(spark: SparkSession, base_dir: str, numeric_model: int = 8001, categorical_model: int = 7004,
+                          out_dir: str | None = None) -> DataFrame:
+    """Daily run: quarantine invalid feed rows, merge the valid ones and label the cases that
+    changed with one saved numeric and one saved categorical model."""
+    numeric = [m for m in _numeric_models(spark, base_dir) if m.model_id == numeric_model]
+    categorical = [m for m in _categorical_models(spark, base_dir) if m.model_id == categorical_model]
+    return refresh.refresh(read_feed(spark, base_dir), _catalog(spark, base_dir), numeric[0], categorical[0],
+                           out_dir or work_dir(spark, base_dir, "case_segments"))
+
+
 def stream_current_cases(spark: SparkSession, base_dir: str, max_files: int = 200,
                          out_dir: str | None = None) -> DataFrame:
     """The current-case table maintained from the feed read as a stream."""

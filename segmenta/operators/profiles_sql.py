@@ -3,6 +3,7 @@
 from segmenta.functions.sql_text import (
     CLEAN_CTE, RECODED_CTE, death_date, flag, iso_date, key, onset_date, recode, strip,
 )
+from segmenta.operators.cleaning_sql import VALIDATE_CASE_REPORTS_SQL
 from segmenta.schema import CATEGORICALS, COMORBIDITY_FLAGS
 
 _MISMATCH = " + ".join(f"CASE WHEN r.{a} IS NOT DISTINCT FROM m.{a} THEN 0 ELSE 1 END"
@@ -227,3 +228,16 @@ w AS (SELECT date_trunc('week', died)::DATE AS death_week, floor((reported - die
 SELECT *, sum(deaths) OVER (PARTITION BY death_week ORDER BY delay_weeks) / sum(deaths) OVER (PARTITION BY death_week)
           AS share_reported
 FROM w"""
+
+# Current cases of the feed rows without an issue, with their clusters in one model of each kind.
+_VALID_ROWS = VALIDATE_CASE_REPORTS_SQL.replace("SELECT ID_REGISTRO, FECHA_ACTUALIZACION, loaded_at,", "SELECT *,")
+_OF_VALID = {name: cte.replace("FROM case_reports", "FROM valid") for name, cte in
+             {"kmeans": SCORED_KMEANS_CTE, "kmodes": SCORED_KMODES_CTE}.items()}
+
+CASE_SEGMENTS_SQL = f"""WITH valid AS (SELECT * EXCLUDE issues FROM ({_VALID_ROWS}) WHERE len(issues) = 0),
+numeric_ AS (WITH {_OF_VALID['kmeans']}
+  SELECT case_id, s.cluster, c.died FROM scored_kmeans s JOIN clean c USING (case_id) WHERE model_id = 8001),
+categorical_ AS (WITH {_OF_VALID['kmodes']}
+  SELECT case_id, s.cluster, c.FECHA_ACTUALIZACION FROM scored_kmodes s JOIN current_cases c USING (case_id) WHERE model_id = 7004)
+SELECT case_id, k.FECHA_ACTUALIZACION, n.died, n.cluster AS numeric_cluster, k.cluster AS categorical_cluster
+FROM numeric_ n JOIN categorical_ k USING (case_id)"""

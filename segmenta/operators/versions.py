@@ -2,7 +2,7 @@
 
 A case (``ID_REGISTRO``, trimmed and lower-cased into ``case_id``) is
 re-published on later update dates. The current version of a case is its row
-with the greatest ``FECHA_ACTUALIZACION``, then the greatest ``loaded_at``.
+with the greatest ``FECHA_ACTUALIZACION``, then the greatest ``loaded_at``, then the greatest content.
 Taking the maximum of one struct that starts with those two fields and carries
 every other column makes the choice independent of read order and of repeated
 rows, and lets Spark combine partial maxima map-side, so a hot case costs one
@@ -14,14 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from segmenta.functions import case_key
-from segmenta.schema import ANALYSIS_COLUMNS, CASE_ID, FEED_COLUMNS, LOADED_AT, RAW_ID, TIE_ORDER, UPDATE_DATE
+from segmenta.schema import ANALYSIS_COLUMNS, CASE_ID, CONTENT_COLUMNS, FEED_COLUMNS, LOADED_AT, RAW_ID, TIE_ORDER, UPDATE_DATE
 
 # Columns compared between versions of a case.
-TRACKED_COLUMNS = sorted(c for c in FEED_COLUMNS
-                         if c not in (RAW_ID, UPDATE_DATE, "source_file", LOADED_AT))
-
-# The same columns in the feed's order, which decides between tied rows.
-CONTENT_COLUMNS = [c for c in FEED_COLUMNS if c in TRACKED_COLUMNS]
+TRACKED_COLUMNS = sorted(CONTENT_COLUMNS)
 
 CURRENT_COLUMNS = [CASE_ID] + FEED_COLUMNS + ["versions", "first_update"]
 
@@ -77,10 +73,11 @@ def current_cases(feed: DataFrame) -> DataFrame:
 
 
 def analysis_cases(feed: DataFrame) -> DataFrame:
-    """One current row per case with the columns that analyses use; others are never read.
+    """One current row per case with the columns that analyses use.
 
-    It holds the same rows as :func:`current_cases`, also where rows tie."""
-    newest = keyed_rows(feed).groupBy(CASE_ID).agg(F.max(version_struct(ANALYSIS_COLUMNS)).alias("_v"))
+    It holds the same rows as :func:`current_cases`, also where rows tie: all content decides then,
+    so all of it is compared, but no raw ids, source files or update dates are gathered."""
+    newest = keyed_rows(feed).groupBy(CASE_ID).agg(F.max(version_struct(CONTENT_COLUMNS)).alias("_v"))
     return newest.select(CASE_ID, *[F.col(f"_v.{c}") for c in ANALYSIS_COLUMNS])
 
 

@@ -1,8 +1,8 @@
 """Independent SQL (DuckDB dialect) stating what the feed-version queries return."""
 
 from segmenta.functions.sql_text import CURRENT_CASES_CTE, feed_list, key
-from segmenta.operators.versions import CONTENT_COLUMNS, TRACKED_COLUMNS
-from segmenta.schema import TIE_ORDER
+from segmenta.operators.versions import TRACKED_COLUMNS
+from segmenta.schema import CONTENT_COLUMNS, TIE_ORDER
 
 CURRENT_CASES_SQL = f"WITH {CURRENT_CASES_CTE}\nSELECT * FROM current_cases"
 

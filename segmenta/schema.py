@@ -13,6 +13,7 @@ FEED_COLUMNS = [
 
 UPDATE_DATE = "FECHA_ACTUALIZACION"
 LOADED_AT = "loaded_at"
+SOURCE_FILE = "source_file"
 RAW_ID = "ID_REGISTRO"
 CASE_ID = "case_id"
 
@@ -45,10 +46,12 @@ CATEGORICALS = ["SEXO", "DIABETES", "HIPERTENSION", "OBESIDAD"]
 CATEGORICAL_CATALOGS = {"SEXO": "SEXO", "DIABETES": "SI_NO",
                         "HIPERTENSION": "SI_NO", "OBESIDAD": "SI_NO"}
 
-# What analyses of current cases read. Where several rows of a case tie for the newest, these
-# columns decide first, so that analyses agree with the whole table without reading the others.
+# What analyses of current cases read.
 ANALYSIS_COLUMNS = ["ENTIDAD_RES", "MUNICIPIO_RES", "TIPO_PACIENTE", "SEXO", ONSET, ADMISSION, DEATH, AGE, *FLAGS]
-TIE_ORDER = ANALYSIS_COLUMNS + [c for c in FEED_COLUMNS if c not in (*ANALYSIS_COLUMNS, UPDATE_DATE, LOADED_AT)]
+# What a report says about its case. Where several rows of a case tie for the newest, the
+# greatest content decides, in the feed's order, then the raw id and the source file.
+CONTENT_COLUMNS = [c for c in FEED_COLUMNS if c not in (UPDATE_DATE, RAW_ID, SOURCE_FILE, LOADED_AT)]
+TIE_ORDER = [*CONTENT_COLUMNS, RAW_ID, SOURCE_FILE]
 
 # Plausibility bounds: ages kept, and onset-to-admission delays kept before clustering.
 AGE_RANGE = (0, 120)

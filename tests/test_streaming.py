@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from segmenta import jobs
 from segmenta.operators import cleaning_sql, merge, profiles_sql, versions, versions_sql
+from segmenta.plans import refresh
 from segmenta.sources.store import MergeStore
 from segmenta.sources.tables import read_feed, state_dir
 from segmenta.streaming import feed as stream_feed
@@ -34,6 +35,7 @@ def _same(a, b):
 
 STREAMED = {
     "incremental_merge_by_file": versions_sql.CURRENT_CASES_SQL,
+    "refresh_case_segments": profiles_sql.CASE_SEGMENTS_SQL,
     "stream_current_cases": versions_sql.CURRENT_CASES_SQL,
     "stream_daily_counts": versions_sql.STREAM_DAILY_COUNTS_SQL,
     "stream_late_rows": versions_sql.LATE_ARRIVALS_SQL,
@@ -87,7 +89,7 @@ def test_failed_merge_leaves_table_unchanged(spark, sf0001, scratch):
     before = rows_of_spark(merge.current_table(store))
 
     class Broken(MergeStore):
-        def commit(self, rows, batch_id=None, files=None):
+        def commit(self, rows, batch_id=None, files=None, replace=False):
             raise RuntimeError("made-up failure for the test")
 
     with pytest.raises(RuntimeError):
@@ -172,6 +174,47 @@ def test_jobs_resume_in_their_own_folder(spark, sf0001, scratch):
     _same(jobs.current_cases(spark, scratch), versions.current_cases(feed.where(late)))
 
 
+def _deliver(rows, scratch, mode="append"):
+    rows.coalesce(1).write.mode(mode).parquet(os.path.join(scratch, "case_reports.parquet"))
+
+
+def test_rows_added_under_a_known_file_name_are_merged(spark, sf0001, scratch):
+    feed = read_feed(spark, sf0001)
+    second = F.crc32("ID_REGISTRO") % 4 == 0
+    _deliver(feed.where(~second | F.col("ID_REGISTRO").isNull()), scratch)
+    for job in (jobs.current_cases, jobs.incremental_merge_by_file):
+        job(spark, scratch)
+    _deliver(feed.where(second), scratch)
+    assert feed.where(second).join(feed.where(~second), "source_file", "left_semi").count() > 0
+    for job in (jobs.current_cases, jobs.incremental_merge_by_file):
+        _same(job(spark, scratch), versions.current_cases(feed))
+
+
+def test_refresh_labels_only_changed_cases(spark, sf0001, scratch):
+    """Later deliveries label the cases that they change; the labels equal those of a single run."""
+    feed = read_feed(spark, sf0001)
+    for name in ("catalog_codes", "kmeans_models", "kmodes_models"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    out, part = os.path.join(scratch, "out"), F.pmod(F.xxhash64(*feed.columns), F.lit(8))
+    commits = []
+    for deliver in (part < 6, part == 6, part == 7, part == 7):  # the last one repeats rows
+        _deliver(feed.where(deliver), scratch)
+        found = jobs.refresh_case_segments(spark, scratch, out_dir=out)
+        commits.append(_label_store(spark, out).last().version)
+    assert commits == [1, 2, 3, 4]
+    _same(found, jobs.refresh_case_segments(spark, sf0001))
+    store = _label_store(spark, out)
+    sizes = [store.read_parts([p]).count() for p in store.last().parts]
+    assert sizes[0] > sizes[1] > 0 and sizes[0] > sizes[2] > 0 and sizes[3] == 0
+    jobs.refresh_case_segments(spark, scratch, out_dir=out)
+    assert _label_store(spark, out).last() == store.last()
+
+
+def _label_store(spark, out):
+    folder = next(f for f in os.listdir(out) if f.startswith("labels-"))
+    return MergeStore(spark, os.path.join(out, folder), refresh._latest)
+
+
 def test_rows_without_a_file_name_are_merged_once(spark, sf0001, scratch):
     feed = read_feed(spark, sf0001).withColumn("source_file", F.lit(None).cast("string"))
     store = merge.case_store(spark, scratch)
