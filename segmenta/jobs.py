@@ -18,7 +18,7 @@ from segmenta.operators import (
 )
 from segmenta.plans import categorical as categorical_plan
 from segmenta.plans import numeric as numeric_plan
-from segmenta.plans import refresh, selection
+from segmenta.plans import mixed, refresh, selection
 from segmenta.schema import (
     AGE, CASE_ID, COHORT_ALL, COHORT_DEATHS, CATEGORICALS, COMORBIDITY_FLAGS, COMORBIDITY_SCORE, DEATH_FROM_ADMISSION,
     DEATH_FROM_ONSET, DELAY, DELAY_RANGE, FEATURES, FLAGS, ONSET, REPORTED_DELAY, SEVERITY_SCORE,
@@ -223,6 +223,11 @@ def sample_to_target(spark: SparkSession, base_dir: str) -> DataFrame:
     return sampling.sample_to_target(_recoded(spark, base_dir), CASE_ID, 100_000, 2025)
 
 
+def stratified_case_sample(spark: SparkSession, base_dir: str, target: int = 100_000, seed: int = 2025) -> DataFrame:
+    """A sample of exact size from the recoded current cases, with every pattern in proportion."""
+    return sampling.stratified_sample(materialize(_recoded(spark, base_dir)), CATEGORICALS, CASE_ID, target, seed)
+
+
 # ---------------------------------------------------------------- categorical statistics
 
 def categorical_patterns(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -230,6 +235,17 @@ def categorical_patterns(spark: SparkSession, base_dir: str) -> DataFrame:
     return cat.categorical_patterns(_recoded(spark, base_dir))
 
 
+def categorical_projection(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every current case placed on two axes by its recoded attributes, to draw categorical
+    segments; the numbers of the levels on both axes are written as a table."""
+    recoded = materialize(_recoded(spark, base_dir))
+    axes = cat.level_axes(recoded.groupBy(*CATEGORICALS).agg(F.count(F.lit(1)).alias("n")))
+    levels = [(attribute, level, *place) for (attribute, level), place in axes.items()]
+    (spark.createDataFrame(levels, "variable string, level string, dim1 double, dim2 double").coalesce(1)
+     .write.mode("overwrite").parquet(out_dir or work_dir(spark, base_dir, "categorical_axes")))
+    return cat.place_on_axes(recoded, axes)
+
+
 def cramers_v_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cramér's V between each pair of recoded categorical attributes."""
     return cat.cramers_v(_recoded(spark, base_dir))
@@ -363,6 +379,13 @@ def score_saved_kmodes(spark: SparkSession, base_dir: str) -> DataFrame:
     return _scored_categorical(spark, base_dir).select("model_id", CASE_ID, "cluster", "distance")
 
 
+def silhouette_saved_kmodes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Silhouette of every saved categorical model and of each of its clusters, by mismatches."""
+    patterns = materialize(_recoded(spark, base_dir).groupBy(*CATEGORICALS).agg(F.count(F.lit(1)).alias("n")))
+    scored = kmodes.score_categorical_models(patterns, _categorical_models(spark, base_dir), keep=("n", *CATEGORICALS))
+    return kmodes.silhouette(materialize(scored))
+
+
 def kmodes_cost_per_cluster(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cluster sizes, mismatch totals and model cost of every saved categorical model."""
     scored = _scored_categorical(spark, base_dir, keep=())
@@ -450,6 +473,14 @@ def death_reporting_delay(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.death_reporting_delay(versions.keyed_rows(read_feed(spark, base_dir)))
 
 
+def moving_case_summary(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Case counts and delay quantiles of the 28 days up to each publication date, from one small
+    written summary per date."""
+    out_dir = out_dir or work_dir(spark, base_dir, "daily_summaries")
+    reports.daily_summaries(versions.keyed_rows(read_feed(spark, base_dir))).write.mode("overwrite").parquet(out_dir)
+    return reports.moving_summary(spark.read.parquet(out_dir))
+
+
 def top_municipalities_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten municipalities with the most current cases in each state."""
     return reports.top_municipalities(_current(spark, base_dir), 10)
@@ -541,7 +572,7 @@ def kmeans_silhouette_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     """Silhouette of k-means for k = 2..10 on an 8% hash sample, and the chosen k."""
     z, z_cols = _z_with(spark, base_dir)
     sample = sampling.hashed_sample(z, CASE_ID, 0.08, 777)
-    curve = selection.silhouette_curve(sample, z_cols, range(2, 11), seed=123, max_iter=60)
+    curve, *_ = selection.sweep(sample, z_cols, range(2, 11), seed=123, max_iter=60)
     chosen = selection.best_k(curve)
     return (spark.createDataFrame(curve, "k int, silhouette double")
             .withColumn("chosen", F.col("k") == F.lit(chosen)))
@@ -568,6 +599,25 @@ def segment_numeric_deaths(spark: SparkSession, base_dir: str) -> DataFrame:
     return _segment_numeric(spark, base_dir, COHORT_DEATHS).labels
 
 
+def refit_saved_kmeans(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Refit every saved numeric model from its own centres, so that segments follow the data
+    and keep their ids. The refitted models are written in the saved-model layout."""
+    models = _numeric_models(spark, base_dir)
+    fitted = numeric_plan.refit_models(_feature_rows(spark, base_dir), models)
+    saved = read_table(spark, base_dir, KMEANS_MODELS).drop("center").join(fitted.select("model_id", "cluster", "center"), ["model_id", "cluster"])
+    saved.select(*read_table(spark, base_dir, KMEANS_MODELS).columns).coalesce(1).write.mode("overwrite").parquet(
+        out_dir or work_dir(spark, base_dir, KMEANS_MODELS))
+    return fitted
+
+
+def segment_mixed(spark: SparkSession, base_dir: str, k: int = 6, gamma: float = 0.5, out_dir: str | None = None) -> DataFrame:
+    """End-to-end segmentation of cleaned cases on numeric and categorical features together."""
+    cases = _current(spark, base_dir).select("*", *cat.recoded_columns(_catalog(spark, base_dir), "_"))
+    clean = cleaning.clean_case_records(cases, keep=tuple(f"_{a}" for a in CATEGORICALS))
+    rows = cleaning.feature_rows(clean).select(CASE_ID, *FEATURES, *[F.col(f"_{a}").alias(a) for a in CATEGORICALS])
+    return mixed.segment_mixed(rows, FEATURES, CATEGORICALS, k, gamma, out_dir or work_dir(spark, base_dir, "mixed_segmentation"))
+
+
 def kmeans_by_state(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
     """k-means (k = 3, fewer for small states) within each state of residence,
     on z-scores scaled over all cases; all states fitted together."""

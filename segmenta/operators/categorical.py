@@ -3,10 +3,12 @@ Cramér's V."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from segmenta.functions import binary_flag, catalog_recoder, strip_ws
 from segmenta.schema import CASE_ID, CATEGORICAL_CATALOGS, CATEGORICALS
+from segmenta.sources.tables import bounded_collect
 
 
 def recode_categoricals(cases: DataFrame, catalog: DataFrame, keep=(),
@@ -17,6 +19,11 @@ def recode_categoricals(cases: DataFrame, catalog: DataFrame, keep=(),
     return cases.select(CASE_ID, *[recoders[catalogs[a]](a).alias(a) for a in catalogs], *keep)
 
 
+def recoded_columns(catalog: DataFrame, prefix: str, catalogs=CATEGORICAL_CATALOGS) -> list[Column]:
+    """The recoded attributes under prefixed names, to carry along with the raw ones."""
+    return [catalog_recoder(catalog, name)(a).alias(prefix + a) for a, name in catalogs.items()]
+
+
 def categorical_patterns(recoded: DataFrame, attributes=CATEGORICALS) -> DataFrame:
     """Weighted distinct patterns (NULL is a value of its own) with their share."""
     counts = recoded.groupBy(*attributes).agg(F.count(F.lit(1)).alias("n"))
@@ -78,3 +85,48 @@ def cramers_v(recoded: DataFrame, attributes=CATEGORICALS) -> DataFrame:
     m = F.least(F.col("r"), F.col("c"))
     v = F.when((n > 0) & (m >= 2), F.sqrt(chi2 / (n * (m - 1))))
     return res.select("a", "b", n.alias("n"), chi2.alias("chi2"), v.alias("v"))
+
+
+MOST_LEVELS = 5_000
+
+
+def level_axes(patterns: DataFrame, attributes=CATEGORICALS, weight: str = "n") -> dict[tuple[str, str | None], tuple[float, float]]:
+    """A number on each of two axes for every level of every attribute (multiple correspondence analysis).
+
+    Over all cases and attributes, an axis's numbers have mean 0 and mean square 1, and the two are
+    uncorrelated. The means of a case's numbers then spread as far as they can on the first axis, and
+    next on the second. They follow from how often each two levels occur together: an aggregation
+    whose result has the size of the levels, not of the cases."""
+    cells = F.array(*[F.struct(F.lit(i).alias("i"), F.col(a).alias("level")) for i, a in enumerate(attributes)])
+    pairs = bounded_collect(
+        patterns.select(weight, F.explode(cells).alias("a"), cells.alias("cells")).select(weight, "a", F.explode("cells").alias("b"))
+        .groupBy("a", "b").agg(F.sum(weight).alias("n")), MOST_LEVELS ** 2, "pairs of levels")
+    levels = sorted({tuple(p.a) for p in pairs}, key=lambda level: (level[0], level[1] is not None, level[1]))
+    if not levels:
+        return {}
+    if len(levels) > MOST_LEVELS:
+        raise ValueError(f"attributes have more than {MOST_LEVELS} levels")
+    at = {level: i for i, level in enumerate(levels)}
+    together = np.zeros((len(levels), len(levels)))
+    for p in pairs:
+        together[at[tuple(p.a)], at[tuple(p.b)]] = p.n
+    sizes = np.diag(together)
+    root = np.sqrt(sizes)
+    trivial = root / np.linalg.norm(root)  # the axis on which all levels are equal, moved to the end
+    _, vectors = np.linalg.eigh(together / np.outer(root, root) - (len(attributes) + 1) * np.outer(trivial, trivial))
+    axes = vectors[:, ::-1][:, :2] / root[:, None] * np.sqrt(sizes.sum())
+    axes *= np.sign(axes[np.abs(axes).round(9).argmax(0), range(2)])
+    return {(attributes[i], level): tuple(axes[at[i, level]].tolist()) for i, level in levels}
+
+
+def place_on_axes(rows: DataFrame, axes: dict, keep=(CASE_ID,), attributes=CATEGORICALS) -> DataFrame:
+    """Each case's mean over the numbers of its levels: ``dim1`` and ``dim2``."""
+    def number(attribute: str, axis: int) -> Column:
+        known = {level: place[axis] for (a, level), place in axes.items() if a == attribute}
+        found = F.lit(known.pop(None, None)).cast("double")
+        if known:
+            levels = F.create_map(*[F.lit(x) for pair in known.items() for x in pair])
+            found = F.when(F.col(attribute).isNull(), found).otherwise(F.try_element_at(levels, F.col(attribute)))
+        return found
+
+    return rows.select(*keep, *[(sum((number(a, d) for a in attributes), F.lit(0.0)) / len(attributes)).alias(f"dim{d + 1}") for d in (0, 1)])

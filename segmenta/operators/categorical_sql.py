@@ -53,3 +53,19 @@ SELECT * FROM recoded
 WHERE (SELECT count(*) FROM recoded) <= 100000
    OR ('0x' || substr(md5('2025:' || case_id), 1, 8))::BIGINT / 4294967296.0
       < 100000.0 / (SELECT count(*) FROM recoded)"""
+
+STRATIFIED_CASE_SAMPLE_SQL = f"""WITH {RECODED_CTE},
+strata AS (SELECT SEXO, DIABETES, HIPERTENSION, OBESIDAD, count(*)::HUGEINT AS n FROM recoded GROUP BY ALL),
+size AS (SELECT least(100000, sum(n))::HUGEINT AS s, sum(n)::HUGEINT AS total FROM strata),
+shares AS (SELECT strata.*, s, s * n // total AS base, s * n % total AS lost FROM strata, size),
+quotas AS (
+  SELECT *, base + (row_number() OVER (ORDER BY lost DESC, SEXO NULLS FIRST, DIABETES NULLS FIRST, HIPERTENSION NULLS FIRST,
+                                       OBESIDAD NULLS FIRST) <= s - sum(base) OVER ())::INT AS quota
+  FROM shares),
+placed AS (
+  SELECT *, row_number() OVER (PARTITION BY SEXO, DIABETES, HIPERTENSION, OBESIDAD ORDER BY md5('2025:' || case_id)) AS place
+  FROM recoded)
+SELECT case_id, r.SEXO, r.DIABETES, r.HIPERTENSION, r.OBESIDAD
+FROM placed r JOIN quotas q ON r.SEXO IS NOT DISTINCT FROM q.SEXO AND r.DIABETES IS NOT DISTINCT FROM q.DIABETES
+  AND r.HIPERTENSION IS NOT DISTINCT FROM q.HIPERTENSION AND r.OBESIDAD IS NOT DISTINCT FROM q.OBESIDAD
+WHERE place <= quota"""

@@ -96,27 +96,29 @@ def score_numeric_models(rows: DataFrame, models: list[NumericModel], inputs: di
 
 # ---------------------------------------------------------------- silhouette
 
-def cluster_sums(scored: DataFrame, group_cols, dims: int) -> DataFrame:
+def cluster_sums(scored: DataFrame, group_cols, dims: int, weight: Column) -> DataFrame:
     """Per group and cluster: size, per-dimension sums and the sum of |z|^2."""
     sq = F.aggregate(F.col("z"), F.lit(0.0), lambda acc, v: acc + v * v)
     return scored.groupBy(*group_cols, "cluster").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(sq).alias("s2"),
-        *[F.sum(F.try_element_at("z", F.lit(i + 1))).alias(f"s1_{i}") for i in range(dims)])
+        F.sum(weight).alias("n"),
+        F.sum(sq * weight).alias("s2"),
+        *[F.sum(F.try_element_at("z", F.lit(i + 1)) * weight).alias(f"s1_{i}") for i in range(dims)])
 
 
-def silhouette_by_group(scored: DataFrame, group_cols, dims: int) -> DataFrame:
+def silhouette_by_group(scored: DataFrame, group_cols, dims: int, weight: Column | None = None) -> DataFrame:
     """Mean silhouette per group (squared Euclidean, as Spark's ClusteringEvaluator).
 
     ``scored`` has ``cluster`` and a ``z`` array of length ``dims``. A case alone
     in its cluster scores 0; a group with fewer than two non-empty clusters gets
     NULL. Per-cluster sums are collected (bounded by groups x clusters) and
-    attached to each row as one array, so the per-row work is a projection.
+    attached to each row as one array, so the per-row work is a projection. A row stands
+    for ``weight`` cases, or for one.
     """
+    weight = F.lit(1) if weight is None else weight
     group_cols = list(group_cols)
     if not group_cols:
         scored, group_cols = scored.withColumn("_all", F.lit(0)), ["_all"]
-    stats = bounded_collect(cluster_sums(scored, group_cols, dims), MAX_MODEL_ROWS,
+    stats = bounded_collect(cluster_sums(scored, group_cols, dims, weight), MAX_MODEL_ROWS,
                             "per-cluster silhouette statistics")
     groups: dict[tuple, list] = {}
     for r in stats:
@@ -162,14 +164,14 @@ def silhouette_by_group(scored: DataFrame, group_cols, dims: int) -> DataFrame:
           .when(b.isNull(), F.lit(0.0))
           .when(F.greatest(a, b) <= 0, F.lit(0.0))
           .otherwise((b - a) / F.greatest(a, b)))
-    rows = scored.select(*group_cols, "cluster",
+    rows = scored.select(*group_cols, "cluster", weight.alias("_weight"),
                          *[F.coalesce(F.try_element_at("z", F.lit(j + 1)), F.lit(0.0)).alias(f"_z{j}")
                            for j in range(dims)])
     # One row per group: bounded by the collected statistics above.
     joined = rows.join(F.broadcast(stats_df), group_cols, "inner")
-    per_row = joined.select(*group_cols, "n_clusters", s.alias("_s"))
+    per_row = joined.select(*group_cols, "n_clusters", "_weight", s.alias("_s"))
     return (per_row.groupBy(*group_cols).agg(F.first("n_clusters").alias("n_clusters"),
-                                             F.avg("_s").alias("silhouette"))
+                                             (F.sum(F.col("_s") * F.col("_weight")) / F.sum("_weight")).alias("silhouette"))
             .withColumn("silhouette", F.when(F.col("n_clusters") >= 2, F.col("silhouette"))))
 
 

@@ -81,6 +81,34 @@ def score_categorical_models(rows: DataFrame, models: list[CategoricalModel], ke
                            best["d"].cast("int").alias("distance"))
 
 
+def silhouette(scored: DataFrame, attributes=CATEGORICALS, weight: str = "n") -> DataFrame:
+    """Silhouette of every non-empty cluster and of each model, with mismatches as the distance.
+
+    ``scored`` has one row per model and pattern of attributes. The mean distance from a case to a
+    cluster follows from how many members share each of its levels, so only patterns, clusters and
+    level counts are joined, never pairs of cases."""
+    pattern = F.struct(*attributes)
+    rows = scored.select("model_id", "cluster", F.col(weight).alias("w"), pattern.alias("pattern"))
+    cells = F.inline(F.array(*[F.struct(F.lit(i).alias("i"), F.struct(F.col("pattern")[a].alias("value")).alias("level")) for i, a in enumerate(attributes)]))
+    sizes = rows.groupBy("model_id", "cluster").agg(F.sum("w").alias("n"))
+    levels = (rows.select("model_id", F.col("cluster").alias("other"), "w", cells)
+              .groupBy("model_id", "other", "i", "level").agg(F.sum("w").alias("shared")))
+    shared = (rows.select("model_id", "pattern", cells).join(levels, ["model_id", "i", "level"])
+              .groupBy("model_id", "pattern", "other").agg(F.sum("shared").alias("shared")))
+    others = sizes.select("model_id", F.col("cluster").alias("other"), F.col("n").alias("size"))
+    total = len(attributes) * F.col("size") - F.coalesce("shared", F.lit(0))
+    own = F.col("other") == F.col("cluster")
+    means = (rows.join(others, "model_id").join(shared, ["model_id", "pattern", "other"], "left")
+             .groupBy("model_id", "cluster", "pattern", "w")
+             .agg(F.max(F.when(own, F.try_divide(total, F.col("size") - 1))).alias("a"), F.min(F.when(~own, total / F.col("size"))).alias("b")))
+    widest = F.greatest("a", "b")
+    score = F.when(F.col("a").isNull() | (widest == 0), 0.0).otherwise((F.col("b") - F.col("a")) / widest)
+    found = (means.withColumn("s", F.when(F.col("b").isNotNull(), score))
+             .groupBy("model_id", "cluster").agg(F.sum("w").alias("n"), F.sum(F.col("s") * F.col("w")).alias("s")))
+    model = found.groupBy("model_id").agg((F.sum("s") / F.sum("n")).alias("model_silhouette"))
+    return found.join(model, "model_id").select("model_id", "cluster", "n", (F.col("s") / F.col("n")).alias("silhouette"), "model_silhouette")
+
+
 def save_categorical_model(model: CategoricalModel, spark, path: str) -> None:
     """Save the modes as a Parquet table in the saved-model layout."""
     schema = "model_id bigint, k int, cluster int, " + ", ".join(f"`{a}` string" for a in model.attributes)

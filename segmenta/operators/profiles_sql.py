@@ -241,3 +241,19 @@ categorical_ AS (WITH {_OF_VALID['kmodes']}
   SELECT case_id, s.cluster, c.FECHA_ACTUALIZACION FROM scored_kmodes s JOIN current_cases c USING (case_id) WHERE model_id = 7004)
 SELECT case_id, k.FECHA_ACTUALIZACION, n.died, n.cluster AS numeric_cluster, k.cluster AS categorical_cluster
 FROM numeric_ n JOIN categorical_ k USING (case_id)"""
+
+# Mean distances between weighted patterns, compared pair by pair.
+SILHOUETTE_SAVED_KMODES_SQL = f"""WITH {SCORED_KMODES_CTE},
+p AS (SELECT model_id, cluster, SEXO, DIABETES, HIPERTENSION, OBESIDAD, count(*) AS w FROM scored_attrs GROUP BY ALL),
+numbered AS (SELECT *, row_number() OVER () AS id FROM p),
+sums AS (
+  SELECT r.model_id, r.id, r.cluster, r.w, m.cluster AS other, sum(m.w) AS size, sum(m.w * ({_MISMATCH})) AS total
+  FROM numbered r JOIN numbered m ON r.model_id = m.model_id GROUP BY ALL),
+ab AS (
+  SELECT model_id, cluster, id, w, max(CASE WHEN other = cluster AND size > 1 THEN total / (size - 1) END) AS a,
+         min(CASE WHEN other <> cluster THEN total / size END) AS b
+  FROM sums GROUP BY ALL),
+s AS (SELECT *, CASE WHEN b IS NULL THEN NULL WHEN a IS NULL OR greatest(a, b) = 0 THEN 0 ELSE (b - a) / greatest(a, b) END AS s FROM ab)
+SELECT model_id, cluster, sum(w)::BIGINT AS n, sum(s * w) / sum(w) AS silhouette,
+       sum(sum(s * w)) OVER (PARTITION BY model_id) / sum(sum(w)) OVER (PARTITION BY model_id) AS model_silhouette
+FROM s GROUP BY model_id, cluster"""

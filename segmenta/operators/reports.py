@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from segmenta.functions import parse_death, parse_first, strip_ws
+from segmenta.functions import parse_admission, parse_death, parse_first, parse_onset, strip_ws
 from segmenta.functions.dates import ISO_FORMAT
-from segmenta.schema import CASE_ID, DEATH, DELAY, ONSET, UPDATE_DATE
+from segmenta.schema import ADMISSION, CASE_ID, DEATH, DELAY, ONSET, UPDATE_DATE
 
 
 def weekly_onset_counts(clean: DataFrame) -> DataFrame:
@@ -73,3 +73,33 @@ def approx_distinct_cases(keyed_feed: DataFrame, rsd: float = 0.01) -> DataFrame
             .groupBy("ENTIDAD_RES")
             .agg(F.approx_count_distinct(CASE_ID, rsd).cast("double").alias("approx_cases"),
                  F.count(F.lit(1)).alias("n_rows")))
+
+
+SKETCH_SIZE = 14  # binary logarithm of a case sketch's registers: estimates are off by about 0.7%
+
+
+def daily_summaries(keyed_feed: DataFrame) -> DataFrame:
+    """One row per publication date: ``n_rows``, a sketch of its distinct ``cases``, and how many
+    rows have each onset-to-admission delay. Summaries of several dates add up to that of the period."""
+    rows = keyed_feed.select(parse_first(UPDATE_DATE, [ISO_FORMAT]).alias("day"), CASE_ID,
+                             F.datediff(parse_admission(ADMISSION), parse_onset(ONSET)).alias("delay")).where("day IS NOT NULL")
+    # By delay first, so that a date with very many rows is counted by all tasks.
+    counts = rows.groupBy("day", "delay").agg(F.count(F.lit(1)).alias("n"), F.hll_sketch_agg(CASE_ID, SKETCH_SIZE).alias("cases"))
+    delays = F.collect_list(F.when(F.col("delay").isNotNull(), F.struct("delay", "n")))
+    return counts.groupBy("day").agg(F.sum("n").alias("n_rows"), F.hll_union_agg("cases").alias("cases"), delays.alias("delays"))
+
+
+def moving_summary(summaries: DataFrame, days: int = 28) -> DataFrame:
+    """For every date with a summary, the period of ``days`` days that ends on it: rows, estimated
+    distinct cases, rows with a delay, and the delay's median and ninth decile."""
+    periods = summaries.select(F.col("day").alias("last"))
+    parts = (summaries.withColumn("last", F.explode(F.sequence("day", F.date_add("day", days - 1))))
+             .join(periods, "last", "left_semi"))
+    totals = parts.groupBy("last").agg(F.sum("n_rows").alias("n_rows"), F.hll_sketch_estimate(F.hll_union_agg("cases")).cast("double").alias("approx_cases"))
+    delays = parts.select("last", F.inline("delays")).groupBy("last", "delay").agg(F.sum("n").alias("n"))
+    period = Window.partitionBy("last")
+    ranked = delays.withColumns({"upto": F.sum("n").over(period.orderBy("delay")), "total": F.sum("n").over(period)})
+    quantiles = ranked.groupBy("last").agg(F.max("total").alias("n_delays"), *[
+        F.min(F.when(F.col("upto") >= F.ceil(F.col("total") * q / 10), F.col("delay"))).alias(name) for q, name in ((5, "p50"), (9, "p90"))])
+    return (totals.join(quantiles, "last", "left")
+            .select(F.col("last").alias("day"), "n_rows", "approx_cases", F.coalesce("n_delays", F.lit(0)).alias("n_delays"), "p50", "p90"))

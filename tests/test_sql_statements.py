@@ -32,6 +32,7 @@ CASES = {
     "feature_correlations": features_sql.FEATURE_CORRELATIONS_SQL,
     "recode_categoricals": categorical_sql.RECODE_CATEGORICALS_SQL,
     "categorical_patterns": categorical_sql.CATEGORICAL_PATTERNS_SQL,
+    "stratified_case_sample": categorical_sql.STRATIFIED_CASE_SAMPLE_SQL,
     "cramers_v_matrix": categorical_sql.CRAMERS_V_MATRIX_SQL,
     "prevalence_by_sex": categorical_sql.PREVALENCE_BY_SEX_SQL,
     "prevalence_by_state": categorical_sql.PREVALENCE_BY_STATE_SQL,

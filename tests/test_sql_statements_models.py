@@ -9,6 +9,7 @@ from tests.frames import assert_same, duck
 CASES = {
     "score_saved_kmodes": profiles_sql.SCORE_SAVED_KMODES_SQL,
     "kmodes_cost_per_cluster": profiles_sql.KMODES_COST_PER_CLUSTER_SQL,
+    "silhouette_saved_kmodes": profiles_sql.SILHOUETTE_SAVED_KMODES_SQL,
     "cluster_modes_table": profiles_sql.CLUSTER_MODES_TABLE_SQL,
     "categorical_profile": profiles_sql.CATEGORICAL_PROFILE_SQL,
     "top_levels_per_variable": profiles_sql.TOP_LEVELS_PER_VARIABLE_SQL,
