@@ -25,7 +25,7 @@ from segmenta.llm.bpe import read_spec, tokenizer
 
 LINEAR, QUADRATIC = 1.0, 1 / 4096
 TOKENS_AT_ONCE = 4_000_000
-SEQUENCES_TRIED = 64  # a document that fits in none of so many cheapest sequences is cut
+NONE = (float("inf"), 0, 0)
 SEQUENCE_BITS = 32  # room for the sequences of one partition in a sequence_id
 
 
@@ -35,17 +35,60 @@ def rooms(tokens: int, length: int) -> list[int]:
     return [length] * (tokens // length) + [1 << b for b in range(length.bit_length(), -1, -1) if rest >> b & 1]
 
 
+class OpenSequences:
+    """Sequences with room left. A tree over the room finds the cheapest that has enough of it."""
+
+    def __init__(self, length: int):
+        self.by_room: list[list[tuple]] = [[] for _ in range(length + 1)]  # heaps of (cost, sequence, room)
+        self.leaves = 1 << length.bit_length()
+        self.least = [NONE] * (2 * self.leaves)  # the cheapest sequence below each node
+
+    def _changed(self, room: int) -> None:
+        at = self.leaves + room
+        self.least[at] = self.by_room[room][0] if self.by_room[room] else NONE
+        while at > 1:
+            at >>= 1
+            self.least[at] = min(self.least[2 * at], self.least[2 * at + 1])
+
+    def add(self, room: int, cost: float, seq: int) -> None:
+        if room:
+            heapq.heappush(self.by_room[room], (cost, seq, room))
+            self._changed(room)
+
+    def _take(self, room: int) -> tuple:
+        found = heapq.heappop(self.by_room[room])
+        self._changed(room)
+        return found
+
+    def cheapest(self, size: int) -> tuple | None:
+        """Take out the cheapest sequence with room for ``size`` tokens."""
+        found, low, high = NONE, self.leaves + size, 2 * self.leaves
+        while low < high:
+            if low & 1:
+                found, low = min(found, self.least[low]), low + 1
+            if high & 1:
+                high -= 1
+                found = min(found, self.least[high])
+            low, high = low >> 1, high >> 1
+        return None if found == NONE else self._take(found[2])
+
+    def roomiest(self) -> tuple:
+        """Take out the sequence with most room."""
+        at = 1
+        while at < self.leaves:
+            at = 2 * at + (self.least[2 * at + 1] != NONE)
+        return self._take(at - self.leaves)
+
+
 def assign(sizes: np.ndarray, length: int) -> list[tuple[int, int, int, int, int]]:
     """Pieces ``(document, start, length, sequence, offset)`` that fill all sequences."""
     room = rooms(int(sizes.sum()), length)
-    used, pieces = [0] * len(room), []
-    open_by_cost = []  # (cost, sequence) of the sequences with room
+    used, pieces, open_ = [0] * len(room), [], OpenSequences(length)
 
     def put(doc: int, start: int, size: int, cost: float, seq: int) -> None:
         pieces.append((doc, start, size, seq, used[seq]))
         used[seq] += size
-        if used[seq] < room[seq]:
-            heapq.heappush(open_by_cost, (cost + LINEAR * size + QUADRATIC * size * size, seq))
+        open_.add(room[seq] - used[seq], cost + LINEAR * size + QUADRATIC * size * size, seq)
 
     # Whole stretches of long documents fill sequences by themselves.
     full, left = 0, []
@@ -56,25 +99,15 @@ def assign(sizes: np.ndarray, length: int) -> list[tuple[int, int, int, int, int
             full, start = full + 1, start + length
         if size > start:
             left.append((size - start, doc, start))
-    open_by_cost += [(0.0, seq) for seq in range(full, len(room))]
+    for seq in range(full, len(room)):
+        open_.add(room[seq], 0.0, seq)
     for size, doc, start in sorted(left, key=lambda x: (-x[0], x[1])):
-        passed = []
-        while open_by_cost and room[open_by_cost[0][1]] - used[open_by_cost[0][1]] < size:
-            passed.append(heapq.heappop(open_by_cost))
-            if len(passed) == SEQUENCES_TRIED:
-                break
-        if open_by_cost and len(passed) < SEQUENCES_TRIED:
-            cost, seq = heapq.heappop(open_by_cost)
-            put(doc, start, size, cost, seq)
-        else:  # cut it over the roomiest of those seen
-            passed.sort(key=lambda x: used[x[1]] - room[x[1]])
-            while size:
-                cost, seq = passed.pop(0) if passed else heapq.heappop(open_by_cost)
-                part = min(size, room[seq] - used[seq])
-                put(doc, start, part, cost, seq)
-                start, size = start + part, size - part
-        for x in passed:
-            heapq.heappush(open_by_cost, x)
+        found = open_.cheapest(size)
+        while size:
+            cost, seq, free = found or open_.roomiest()
+            part = min(size, free)
+            put(doc, start, part, cost, seq)
+            found, start, size = None, start + part, size - part
     return pieces
 
 
