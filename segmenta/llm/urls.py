@@ -4,7 +4,7 @@ Hosts with pages that a rule allows are trusted, hosts with pages that one block
 distrusted, each by the share of those pages. Trust runs along links, as personalised
 PageRank: whom a trusted host links to earns some. Distrust runs against them: who links
 to a distrusted host earns some. Every host also counts as linked with the host that it
-is a subdomain of. Both are taken as shares of what the host would earn if all pages of
+is a subdomain of, if that has pages. Both are taken as shares of what the host would earn if all pages of
 all hosts were listed, since hosts with many links earn more than others whatever they hold.
 All steps are DataFrame operations; tables hold one row per host.
 """
@@ -86,7 +86,9 @@ def judge(pages: DataFrame, rules: list[tuple[str, str]], id_col: str = "page_id
     links = rows.select("host", F.explode(F.regexp_extract_all("html", F.lit(ABSOLUTE_LINK), F.lit(1))).alias("url")).select(
         F.col("host").alias("a"), host_of(F.col("url")).alias("b"))
     parent = F.regexp_extract("host", r"^[^.]+\.(.+\..+)$", 1)
-    family = hosts.select(F.col("host").alias("a"), parent.alias("b")).where("b != ''")
+    # Only with a parent that has pages itself: unrelated hosts share names like "co.uk" that belong to no one.
+    family = (hosts.select(F.col("host").alias("a"), parent.alias("b"))
+              .join(hosts.select(F.col("host").alias("b")), "b", "left_semi").select("a", "b"))
     edges = materialize(links.union(family).union(family.select("b", "a")).where("a != b and a != '' and b != ''")
                         .groupBy("a", "b").agg(F.count(F.lit(1)).alias("n")))
     trust = _spread(hosts.select("host", F.col("trusted").alias("score")), _shares(edges))
