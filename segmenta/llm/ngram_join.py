@@ -238,7 +238,9 @@ def near_duplicate_components(docs: DataFrame, size: int = 5, percent: int = 80,
     index = materialize(indexed(docs, size, percent))
     alike = index.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("class_id"))
     classes = materialize(alike)
-    entries = (index.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
+    # One of each class of equal texts stands for all. The ids of the others are sent to the keys, not the keys to the ids.
+    copies = index.select("doc_id", "digest").join(classes, "digest").where("doc_id != class_id").select("doc_id")
+    entries = (with_ids(index.where("digest is not null"), copies, keep=False)
                .select("doc_id", "n_shingles", F.explode("keys").alias("key")))
     # Most keys have one member. A key has a document once, so even one that all documents share is a small part of
     # the entries, and these are shuffled once, without a join.
