@@ -13,12 +13,13 @@ from operator import eq
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from segmenta.llm.regression import logistic, sigmoid
-from segmenta.llm.samples import per_label
+from segmenta.llm.samples import documents_of, per_label
 
 DOCS_PER_LABEL = 5000
 POOL = 10_000  # unlabelled documents to exchange labels on
@@ -72,9 +73,8 @@ def metadata_view(docs: DataFrame) -> Column:
     return F.array(*[F.pmod(F.xxhash64(F.lit(i), v), F.lit(METADATA_BUCKETS)).cast("int") for i, v in enumerate(values)])
 
 
-def _collected(rows: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Both views of a bounded sample, with intercepts, its labels and its weights."""
-    found = rows.select("part", "weight", text_view("text").alias("text"), metadata_view(rows).alias("buckets")).toPandas()
+def _views(found: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Both views of sampled rows, with intercepts, their labels and their weights."""
     text, metadata = np.ones((len(found), 1 + TEXT_FEATURES)), np.zeros((len(found), 1 + METADATA_BUCKETS))
     metadata[:, 0] = 1
     if len(found):
@@ -90,11 +90,14 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = DOCS_PER_LABEL, pool: in
     documents of both qualities there is no model (None), and :func:`score` keeps all.
     """
     known = labels.where("quality in (0, 1)").select("doc_id", F.col("quality").cast("int").alias("part"))
-    rows = docs.select("doc_id", "text", "source", "lang", "n_chars").join(known, "doc_id", "left").fillna(-1, ["part"])
-    *labelled, quality, counts = _collected(per_label(rows.where("part >= 0"), "part", "doc_id", most))
+    ids = docs.select("doc_id").join(known, "doc_id", "left").fillna(-1, ["part"])
+    rows = documents_of(docs.select("doc_id", "text", "source", "lang", "n_chars"),
+                        per_label(ids.where("part >= 0"), "part", "doc_id", most), per_label(ids.where("part < 0"), "part", "doc_id", pool))
+    found = rows.select("part", "weight", text_view("text").alias("text"), metadata_view(rows).alias("buckets")).toPandas()
+    *labelled, quality, counts = _views(found[found.part >= 0])
     if len(set(quality)) < 2:
         return None
-    *others, _, other_counts = _collected(per_label(rows.where("part < 0"), "part", "doc_id", pool))
+    *others, _, other_counts = _views(found[found.part < 0])
     learned = [(view, quality, counts) for view in labelled]
     for step in range(ROUNDS + 1):
         weights = [logistic(*rows) for rows in learned]
@@ -110,6 +113,32 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = DOCS_PER_LABEL, pool: in
     return QualityModel(*weights, logistic(odds, quality, counts))
 
 
+def _odds(model: QualityModel, docs: DataFrame) -> tuple[Column, Column]:
+    """Log-odds of good quality by the text and by the metadata."""
+    first, weights = float(model.text[0]), model.text[1:]
+
+    @F.arrow_udf(DoubleType())
+    def text_odds(texts: pa.Array) -> pa.Array:
+        return pa.array([first + float(weights @ describe(t.as_py())) for t in texts], pa.float64())
+
+    known = F.array(*map(F.lit, model.metadata[1:].tolist()))
+    return text_odds(docs["text"]), F.aggregate(metadata_view(docs), F.lit(float(model.metadata[0])), lambda s, i: s + F.get(known, i))
+
+
+def _good(odds: Column) -> Column:
+    return 1 / (1 + F.exp(-odds))
+
+
+def _combined(model: QualityModel, text: Column, metadata: Column) -> Column:
+    start, of_text, of_metadata = map(float, model.both)
+    return _good(F.lit(start) + F.lit(of_text) * text + F.lit(of_metadata) * metadata)
+
+
+def accepted(model: QualityModel | None, docs: DataFrame) -> Column:
+    """Whether to keep a row of ``docs``; all, without a model."""
+    return F.lit(True) if model is None else _combined(model, *_odds(model, docs)) >= KEEP
+
+
 def score(model: QualityModel | None, docs: DataFrame) -> DataFrame:
     """``(doc_id, text_score, metadata_score, score, keep)`` of every row.
 
@@ -119,20 +148,11 @@ def score(model: QualityModel | None, docs: DataFrame) -> DataFrame:
     if model is None:
         certain = [F.lit(1.0).alias(name) for name in ("text_score", "metadata_score", "score")]
         return docs.select("doc_id", *certain, F.lit(True).alias("keep"))
-    first, weights = float(model.text[0]), model.text[1:]
-
-    @F.arrow_udf(DoubleType())
-    def text_odds(texts: pa.Array) -> pa.Array:
-        return pa.array([first + float(weights @ describe(t.as_py())) for t in texts], pa.float64())
-
-    known = F.array(*map(F.lit, model.metadata[1:].tolist()))
-    metadata_odds = F.aggregate(metadata_view(docs), F.lit(float(model.metadata[0])), lambda s, i: s + F.get(known, i))
-    scored = docs.select("doc_id", text_odds("text").alias("text_odds"), metadata_odds.alias("metadata_odds"))
-    start, text, metadata = map(float, model.both)
-    both = F.lit(start) + F.lit(text) * F.col("text_odds") + F.lit(metadata) * F.col("metadata_odds")
-    good = [1 / (1 + F.exp(-odds)) for odds in (F.col("text_odds"), F.col("metadata_odds"), both)]
-    return scored.select("doc_id", good[0].alias("text_score"), good[1].alias("metadata_score"), good[2].alias("score"),
-                         (good[2] >= KEEP).alias("keep"))
+    text, metadata = _odds(model, docs)
+    scored = docs.select("doc_id", text.alias("text_odds"), metadata.alias("metadata_odds"))
+    both = _combined(model, F.col("text_odds"), F.col("metadata_odds"))
+    return scored.select("doc_id", _good(F.col("text_odds")).alias("text_score"), _good(F.col("metadata_odds")).alias("metadata_score"),
+                         both.alias("score"), (both >= KEEP).alias("keep"))
 
 
 def classify(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -81,8 +81,7 @@ def search_similar(spark: SparkSession, base_dir: str) -> DataFrame:
 def score_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Toxicity of every document, learned from two thirds of the labelled ones."""
     docs = documents(spark, base_dir).select("doc_id", "text").withColumn("held_out", fold(F.col("doc_id"), 3) == 1)
-    labels = read_table(spark, base_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.fit(docs.where("not held_out").join(labels, "doc_id"))
+    model = toxicity.fit(docs.where("not held_out"), read_table(spark, base_dir, "labels"))
     found = docs.select("doc_id", "held_out", toxicity.score(model, docs)("text").alias("found"))
     return found.select("doc_id", "held_out", "found.score", (F.col("found.score") >= TOXIC).cast("int").alias("predicted"),
                         "found.spans")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from segmenta.sources.tables import bounded_collect
+from segmenta.sources.tables import bounded_collect, materialize
 
 MOST_LABELS = 1000
 
@@ -23,3 +23,13 @@ def per_label(rows: DataFrame, label: str, key: str, most: int) -> DataFrame:
         share = F.when(F.col(label) == value, min(1.0, most / count)).otherwise(share)
     sample = labelled.where(F.pmod(F.xxhash64(F.col(key)), F.lit(1 << 30)) < share * (1 << 30))
     return sample.withColumn("weight", F.try_divide(F.lit(1.0), share))
+
+
+def documents_of(docs: DataFrame, *samples: DataFrame) -> DataFrame:
+    """``docs`` rows of bounded samples of ids, with the samples' columns.
+
+    The samples are chosen beforehand from ids and labels alone, so that no text is shuffled."""
+    chosen = samples[0]
+    for more in samples[1:]:
+        chosen = chosen.union(more)
+    return docs.join(F.broadcast(materialize(chosen)), "doc_id")

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, functions as F
 
 from segmenta.llm.regression import logistic, sigmoid
-from segmenta.llm.samples import per_label
+from segmenta.llm.samples import documents_of, per_label
 
 DOCS_PER_LABEL = 2000
 FEATURES = 1 << 18
@@ -183,12 +183,13 @@ def _train_chains(words: Words, flat: np.ndarray, truth: np.ndarray, ends: np.nd
     return weights, edges
 
 
-def fit(docs: DataFrame, toxic_col: str = "toxic", text_col: str = "text", id_col: str = "doc_id",
-        most: int = DOCS_PER_LABEL) -> ToxicityModel:
-    """Learn from about ``most`` documents of each label (0 or 1). Null labels and texts are left out."""
-    rows = docs.select(docs[id_col].alias("id"), docs[toxic_col].cast("int").alias("toxic"), docs[text_col].alias("text"))
-    sample = per_label(rows.where("text is not null and toxic in (0, 1)"), "toxic", "id", most)
-    sample = sample.select("id", "text", "toxic", "weight").toPandas().sort_values("id")
+def fit(docs: DataFrame, labels: DataFrame, most: int = DOCS_PER_LABEL) -> ToxicityModel:
+    """Learn from about ``most`` documents of each label (0 or 1).
+
+    ``labels`` has ``doc_id`` and ``toxic``. Null labels and texts are left out."""
+    known = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    rows = documents_of(docs.select("doc_id", "text"), per_label(docs.select("doc_id").join(known, "doc_id"), "toxic", "doc_id", most))
+    sample = rows.where("text is not null").select("doc_id", "text", "toxic", "weight").toPandas().sort_values("doc_id")
     return train(sample.text.tolist(), sample.toxic.to_numpy(np.int64), sample.weight.to_numpy(np.float64))
 
 

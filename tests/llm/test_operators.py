@@ -67,6 +67,19 @@ def test_packing_places_every_token_once(spark):
     assert all(n <= 256 and n & (n - 1) == 0 for n in filled.values())
 
 
+def test_no_document_is_cut_while_a_sequence_can_take_it(spark):
+    sizes = np.random.default_rng(1).integers(1, 700, 3000)
+    room, used, cut = packing.rooms(int(sizes.sum()), 1024), Counter(), Counter()
+    pieces = packing.assign(sizes, 1024)
+    for doc, _, length, seq, offset in pieces:
+        if length < sizes[doc] and not cut[doc]:
+            assert max(r - used[i] for i, r in enumerate(room)) < sizes[doc]
+        cut[doc] += length < sizes[doc]
+        assert offset == used[seq]
+        used[seq] += length
+    assert [used[i] for i in range(len(room))] == room
+
+
 @pytest.mark.parametrize("size, percent", [(3, 90), (5, 80), (1, 60)])
 def test_near_duplicates_equal_all_pairs(spark, size, percent):
     rng = random.Random(size)
@@ -130,6 +143,31 @@ def test_hosts_with_few_blocked_pages_stay(spark):
     assert len(found) == 40 and all((r.verdict == "block") == (r.page_id % 100 < 3) for r in found)
 
 
+def test_hosts_under_one_public_suffix_are_strangers(spark):
+    pages = [(10 * h + i, f"http://{'bad' if h < 6 else 'good'}{h}.co.uk/{'x' if h < 6 else 'y'}/{i}", "") for h in range(10) for i in range(5)]
+    found = urls.judge(spark.createDataFrame(pages, "page_id long, url string, html string"), [("block", "co.uk/x/")]).collect()
+    assert all((r.verdict == "block") == r.host.startswith("bad") for r in found)
+
+
+def test_pipeline_stages_keep_different_texts(spark, prose, tmp_path):
+    """Documents without an own id stay if their texts differ; near copies and bad texts go."""
+    texts = [t for _, t in prose[:6]]
+    rows = [(i, t, "en", "s", len(t)) for i, t in zip([1, 1, None, None, 5, 6], texts)] + [(7, texts[0], "en", "s", 9), (1, texts[1], "en", "s", 9)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.keep_distinct(spark, table, "")
+    assert kept.columns == table.columns and sorted(r.text for r in kept.collect()) == sorted(texts)
+    own = corpus_pipeline.keep_distinct(spark, table.where("doc_id > 1"), "").collect()
+    assert sorted(r.doc_id for r in own) == [5, 6, 7]
+
+    # Made-up junk: each word of a text followed by symbols.
+    junk = [" ".join(f"{w}###" for w in t.split()) for _, t in prose]
+    both = [(i, t, lang, "s", len(t)) for i, (t, lang) in enumerate([(t, lang) for lang, t in prose] + [(t, "en") for t in junk])]
+    spark.createDataFrame(both, table.schema).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(i, int(i < len(prose))) for i in range(0, 2 * len(prose), 2)], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {p.doc_id for p in pieces} == set(range(len(prose)))
+
+
 def test_search_equals_scoring_every_document(spark, prose):
     texts = [t for _, t in prose] + ODD
     table = docs(spark, texts)
@@ -232,7 +270,7 @@ def test_empty_tables_give_empty_results(spark):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     for made in (packing.pack(none, path("word_bpe_49k.json"), 2), ngram_join.near_duplicate_components(none),
                  none.select(language.identify(language.fit(none), none)("text")), urls.judge(pages, [("block", "net/")]),
-                 search.top_k(none, none), none.select(toxicity.score(toxicity.fit(none.join(labels, "doc_id")), none)("text")),
+                 search.top_k(none, none), none.select(toxicity.score(toxicity.fit(none, labels), none)("text")),
                  class_model.score(class_model.fit(none), none), quality.classify(none, labels),
                  simhash.near_pairs(none.select(simhash.fingerprint("text").alias("fingerprint")))):
         assert made.count() == 0
