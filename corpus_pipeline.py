@@ -18,9 +18,7 @@ LEAST_LIKE = -3.5  # likeness to its nearest language below which a text is take
 
 def keep_good(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
-    model = quality.fit(docs, read_table(spark, base_dir, "labels"))
-    rejected = quality.score(model, docs).where("not keep").select("doc_id")
-    return ngram_join.with_ids(docs, rejected, keep=False)
+    return docs.where(quality.accepted(quality.fit(docs, read_table(spark, base_dir, "labels")), docs))
 
 
 def keep_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -30,11 +28,16 @@ def keep_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFr
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the document with the smallest id."""
-    groups = materialize(ngram_join.near_duplicate_components(docs))
-    kept = ngram_join.with_ids(docs, groups.where("doc_id != component_id").select("doc_id").distinct(), keep=False)
-    repeated = groups.groupBy("doc_id").count().where("count > 1").limit(1).count()
-    return kept.dropDuplicates(["doc_id"]) if repeated else kept
+    """Of each group of near duplicates, keep the document with the smallest id.
+
+    Where ids are missing or occur more than once, rows are numbered instead, so that different
+    texts with the same id both stay."""
+    columns = docs.columns
+    if not docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
+        docs = materialize(docs.withColumnRenamed("doc_id", "own_id").withColumn("doc_id", F.monotonically_increasing_id()))
+    groups = ngram_join.near_duplicate_components(docs)
+    kept = ngram_join.with_ids(docs, groups.where("doc_id != component_id").select("doc_id"), keep=False)
+    return kept.drop("doc_id").withColumnRenamed("own_id", "doc_id").select(columns) if "own_id" in kept.columns else kept.select(columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
