@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from segmenta.functions import parse_onset, strip_ws
+from segmenta.functions import binary_flag, parse_onset, strip_ws
 from segmenta.operators import categorical as cat
 from segmenta.operators import (
-    cleaning, features, kmeans, kmodes, merge, profiles, reports, row_ids, sampling, validation,
+    cleaning, features, kmeans, kmodes, matching, merge, profiles, reports, row_ids, sampling, validation,
     versions,
 )
+from segmenta.operators import segment_history as history
 from segmenta.plans import categorical as categorical_plan
 from segmenta.plans import numeric as numeric_plan
 from segmenta.plans import mixed, refresh, selection
@@ -23,7 +24,7 @@ from segmenta.schema import (
     AGE, CASE_ID, COHORT_ALL, COHORT_DEATHS, CATEGORICALS, COMORBIDITY_FLAGS, COMORBIDITY_SCORE, DEATH_FROM_ADMISSION,
     DEATH_FROM_ONSET, DELAY, DELAY_RANGE, FEATURES, FLAGS, ONSET, REPORTED_DELAY, SEVERITY_SCORE,
 )
-from segmenta.sources import delimited, files
+from segmenta.sources import delimited, files, split_records
 from segmenta.streaming import feed as stream_feed
 from segmenta.sources.tables import (
     CASE_FILE_LINES, CASE_REPORTS, CATALOG_CODES, KMEANS_MODELS, KMODES_MODELS, count_rows, materialize, read_feed,
@@ -345,6 +346,13 @@ def export_numeric_predictions(spark: SparkSession, base_dir: str, model_id: int
     return files.export_csv(scored, out_dir)
 
 
+def segment_history(spark: SparkSession, base_dir: str, model_id: int = 8001) -> DataFrame:
+    """Cases and deaths in each segment of a saved numeric model at every month's end, as known
+    then, and how many cases had changed segment."""
+    models = [m for m in _numeric_models(spark, base_dir) if m.model_id == model_id]
+    return history.segment_history(read_feed(spark, base_dir), models[0])
+
+
 def scatter_sample(spark: SparkSession, base_dir: str, model_id: int = 8001,
                    fraction: float = 0.2, seed: int = 7) -> DataFrame:
     """Repeatable 20% sample of projected cases with their cluster (plot data)."""
@@ -481,6 +489,18 @@ def moving_case_summary(spark: SparkSession, base_dir: str, out_dir: str | None
     return reports.moving_summary(spark.read.parquet(out_dir))
 
 
+def matched_death_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which comorbidities go with death at equal age, sex and state: every deceased case against
+    its most similar survivor."""
+    sex = cat.recoded_columns(_catalog(spark, base_dir), "group_", {"SEXO": "SEXO"})
+    cases = _current(spark, base_dir).select("*", *sex, strip_ws("ENTIDAD_RES").alias("group_state"),
+                                             *[binary_flag(f).alias(f"_{f}") for f in COMORBIDITY_FLAGS])
+    group = ["group_state", "group_SEXO"]
+    clean = cleaning.clean_case_records(cases, keep=(*group, *[f"_{f}" for f in COMORBIDITY_FLAGS]))
+    rows = clean.select(CASE_ID, "died", AGE, ONSET, *group, *[F.col(f"_{f}").alias(f) for f in COMORBIDITY_FLAGS])
+    return matching.compare_flags(matching.match_survivors(materialize(rows), group, COMORBIDITY_FLAGS), COMORBIDITY_FLAGS)
+
+
 def top_municipalities_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten municipalities with the most current cases in each state."""
     return reports.top_municipalities(_current(spark, base_dir), 10)
@@ -547,6 +567,29 @@ def ingest_case_files(spark: SparkSession, base_dir: str, out_dir: str | None =
     return delimited.write_ingest(delimited.ingest(_lines(spark, base_dir)), out_dir)
 
 
+def rejoin_split_records(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All records of the uploaded files, those with line breaks in quoted notes put together
+    again; lines that belong to no record are written to a quarantine table."""
+    parts = split_records.rejoin(_lines(spark, base_dir))
+    files.land_parquet(parts["malformed"], out_dir or work_dir(spark, base_dir, "split_record_quarantine"), best_effort=False)
+    return parts["records"]
+
+
+def label_case_files(spark: SparkSession, base_dir: str, model_id: int = 8001, out_dir: str | None = None) -> DataFrame:
+    """Every record of the uploaded files cleaned and labelled with a saved numeric model.
+
+    The rows are exported as delimited files with a header and read back; malformed lines
+    are written to a quarantine table. Repeated ids and lines are all kept."""
+    out_dir = out_dir or work_dir(spark, base_dir, f"case_file_labels/model={model_id}")
+    parts = delimited.ingest(_lines(spark, base_dir))
+    files.land_parquet(parts["malformed"], f"{out_dir}/quarantine", best_effort=False)
+    rows = parts["rows"].withColumn(CASE_ID, F.col("ID_REGISTRO"))
+    clean = cleaning.feature_rows(cleaning.clean_case_records(rows, keep=("file_name", "line_no")))
+    models = [m for m in _numeric_models(spark, base_dir) if m.model_id == model_id]
+    scored = kmeans.score_numeric_models(clean, models, keep=("file_name", "line_no", *FEATURES))
+    return files.export_csv(scored.drop("model_id", "distance"), f"{out_dir}/predictions")
+
+
 def infer_file_column_types(spark: SparkSession, base_dir: str) -> DataFrame:
     """Inferred type of every column of every uploaded case file."""
     return delimited.infer_column_types(_lines(spark, base_dir))

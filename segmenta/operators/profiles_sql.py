@@ -1,10 +1,11 @@
 """Independent SQL (DuckDB dialect) stating what the saved-model queries return."""
 
 from segmenta.functions.sql_text import (
-    CLEAN_CTE, RECODED_CTE, death_date, flag, iso_date, key, onset_date, recode, strip,
+    CLEAN_CTE, CURRENT_CASES_CTE, RECODED_CTE, death_date, flag, iso_date, key, onset_date, recode, strip,
 )
 from segmenta.operators.cleaning_sql import VALIDATE_CASE_REPORTS_SQL
 from segmenta.schema import CATEGORICALS, COMORBIDITY_FLAGS
+from segmenta.sources.delimited_sql import INGEST_CASE_FILES_SQL
 
 _MISMATCH = " + ".join(f"CASE WHEN r.{a} IS NOT DISTINCT FROM m.{a} THEN 0 ELSE 1 END"
                        for a in CATEGORICALS)
@@ -257,3 +258,51 @@ s AS (SELECT *, CASE WHEN b IS NULL THEN NULL WHEN a IS NULL OR greatest(a, b) =
 SELECT model_id, cluster, sum(w)::BIGINT AS n, sum(s * w) / sum(w) AS silhouette,
        sum(sum(s * w)) OVER (PARTITION BY model_id) / sum(sum(w)) OVER (PARTITION BY model_id) AS model_silhouette
 FROM s GROUP BY model_id, cluster"""
+
+# The feed as known at every month's end, each month with case ids of its own.
+SEGMENT_HISTORY_SQL = f"""WITH dated AS (
+  SELECT * FROM case_reports WHERE {iso_date('FECHA_ACTUALIZACION')} IS NOT NULL
+),
+months AS (SELECT DISTINCT last_day(FECHA_ACTUALIZACION::DATE) AS month_end FROM dated WHERE {key('ID_REGISTRO')} IS NOT NULL),
+as_known AS (
+  SELECT d.* REPLACE ({key('ID_REGISTRO')} || '@' || month_end AS ID_REGISTRO)
+  FROM dated d JOIN months ON FECHA_ACTUALIZACION::DATE <= month_end
+),
+one_model AS (SELECT * FROM kmeans_models WHERE model_id = 8001),
+{SCORED_KMEANS_CTE.replace("FROM case_reports", "FROM as_known").replace("kmeans_models m", "one_model m")},
+labels AS (
+  SELECT split_part(case_id, '@', 1) AS id, split_part(case_id, '@', 2)::DATE AS month_end, cluster, died
+  FROM scored_kmeans JOIN feature_rows USING (case_id)
+),
+steps AS (SELECT month_end, lag(month_end) OVER (ORDER BY month_end) AS before FROM months)
+SELECT l.month_end, l.cluster, count(*)::BIGINT AS cases, count(*) FILTER (l.died)::BIGINT AS deaths,
+       count(*) FILTER (p.cluster <> l.cluster)::BIGINT AS moved_in
+FROM labels l JOIN steps s USING (month_end) LEFT JOIN labels p ON p.id = l.id AND p.month_end = s.before
+GROUP BY l.month_end, l.cluster"""
+
+LABEL_CASE_FILES_SQL = f"""WITH current_cases AS (
+  SELECT file_name || '@' || line_no AS case_id, *, NULL AS ENTIDAD_RES, NULL AS TIPO_PACIENTE
+  FROM ({INGEST_CASE_FILES_SQL})
+){SCORED_KMEANS_CTE.removeprefix(CURRENT_CASES_CTE)}
+SELECT c.file_name, c.line_no, f.EDAD, f.t_ingreso_desde_sintomas, f.score_comorbilidades, f.score_gravedad, s.cluster
+FROM current_cases c JOIN feature_rows f USING (case_id) JOIN scored_kmeans s ON s.case_id = c.case_id AND s.model_id = 8001"""
+
+_PAIR_COUNTS = " UNION ALL ".join(f"""
+SELECT '{f}' AS flag, count(*) FILTER (a_{f} IS NOT NULL AND b_{f} IS NOT NULL) AS pairs,
+       count(*) FILTER (a_{f} = 1 AND b_{f} = 1) AS both, count(*) FILTER (a_{f} = 1 AND b_{f} = 0) AS only_deceased,
+       count(*) FILTER (a_{f} = 0 AND b_{f} = 1) AS only_survivor FROM pairs""" for f in COMORBIDITY_FLAGS)
+
+MATCHED_DEATH_COMPARISON_SQL = f"""WITH {CLEAN_CTE},
+cases AS (
+  SELECT c.case_id, c.died, c.EDAD, c.FECHA_SINTOMAS, {strip('r.ENTIDAD_RES')} AS state, {recode('r.SEXO', 'SEXO')} AS sex,
+         {', '.join(f"{flag(f'r.{f}')} AS {f}" for f in COMORBIDITY_FLAGS)}
+  FROM clean c JOIN current_cases r USING (case_id)
+),
+pairs AS (
+  SELECT {', '.join(f"a.{f} AS a_{f}, b.{f} AS b_{f}" for f in COMORBIDITY_FLAGS)}
+  FROM cases a JOIN cases b ON a.state = b.state AND a.sex = b.sex AND a.died AND NOT b.died
+  WHERE a.EDAD IS NOT NULL AND b.EDAD IS NOT NULL AND a.FECHA_SINTOMAS IS NOT NULL AND b.FECHA_SINTOMAS IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY a.case_id ORDER BY abs(a.EDAD - b.EDAD),
+                             abs(a.FECHA_SINTOMAS - b.FECHA_SINTOMAS), b.case_id) = 1
+)
+SELECT *, only_deceased / NULLIF(only_survivor, 0) AS odds_ratio FROM ({_PAIR_COUNTS})"""

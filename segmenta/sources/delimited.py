@@ -28,6 +28,7 @@ from segmenta.sources.files import land_parquet
 # Candidate delimiters in tie-breaking order.
 DELIMITERS = [",", ";", "|", "\t"]
 BOM = "\ufeff"
+BROADCAST_CHARS = 16_000_000  # headers and names of all files that are sent to every task; beyond, lines are shuffled
 
 
 def _esc(d: str) -> str:
@@ -128,6 +129,9 @@ def parsed_lines(lines: DataFrame, layout: DataFrame) -> DataFrame:
     data = lines.where(F.col("line_no") > 1)
     files = layout.select("file_name", "delimiter", "n_columns", "header_columns",
                           *pattern_columns(F.col("delimiter")))
+    size = layout.agg(F.sum(F.length("file_name") + F.length(F.concat_ws(",", "header_columns")))).first()[0]
+    if (size or 0) <= BROADCAST_CHARS:
+        files = F.broadcast(files)
     j = data.join(files, "file_name", "inner")
     return j.withColumn("_s", split_line(F.col("line"), F.col("delimiter")))
 

@@ -25,6 +25,9 @@ CASES = {
     "fatality_by_cluster": profiles_sql.FATALITY_BY_CLUSTER_SQL,
     "standardized_centroids": profiles_sql.STANDARDIZED_CENTROIDS_SQL,
     "export_numeric_predictions": profiles_sql.EXPORT_NUMERIC_PREDICTIONS_SQL,
+    "segment_history": profiles_sql.SEGMENT_HISTORY_SQL,
+    "label_case_files": profiles_sql.LABEL_CASE_FILES_SQL,
+    "matched_death_comparison": profiles_sql.MATCHED_DEATH_COMPARISON_SQL,
     "segment_stability": profiles_sql.SEGMENT_STABILITY_SQL,
 }
 
