@@ -7,8 +7,8 @@ word that occurs often enough chooses its own class, in rounds: Spark counts the
 that it stands before and after, and it moves to where those are likeliest. Counts cover
 the whole training corpus.
 
-Executors hold the classes and counts of all words that chose one, and of the most
-frequent ones. The counts of all other words are joined in Spark.
+Words are known by their 64-bit hashes. Executors hold the hashes, classes and counts of
+all words that chose a class, 20 bytes each. The counts of all other words are joined in Spark.
 """
 
 from __future__ import annotations
@@ -20,24 +20,24 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, functions as F
 
-from segmenta.llm.words import words
+from segmenta.llm.words import word_hashes, words
 from segmenta.sources.tables import materialize
 
 FREQUENT_WORDS = 600  # exchanged one by one
 LEAST_COUNT = 10  # from which a word has a class of its own choice
 CHOICES = 3  # rounds in which those words choose
 ENDINGS = 400  # kinds of other words, by their last letters
-SENT_WORDS = 60_000  # whose counts every executor holds, however rare they are
+SENT_WORDS = 60_000  # a vocabulary up to this size is sent to executors as a whole
 CLASSES = 48
 ROUNDS = 8
 SMOOTHING = 0.1
-WORDS_AT_ONCE = 2_000_000
+WORDS_AT_ONCE = 500_000
 TEXTS_AT_ONCE = 1000
-DOCS_AT_ONCE = 250  # whose rare words a task holds as Python objects
 END = b"\n"  # the token at the end of each text; no word can hold it
-START = -1
+END_HASH = np.uint64(xxhash.xxh3_64_intdigest(END)).astype(np.int64)
 
 
 def ending(word: bytes) -> bytes:
@@ -46,23 +46,26 @@ def ending(word: bytes) -> bytes:
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
-    """``(word, n)`` over all texts, with the end token, summed up in each task first."""
+    """``(word, tail, n)`` over all texts, with the end token: a word's hash, what it is clustered
+    by while it is rare, and its count, summed up in each task first."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
         for batch in batches:
             for text in batch.column(0):
                 counts.update(words(text.as_py()))
                 counts[END] += 1
-                if len(counts) > WORDS_AT_ONCE // 4:
+                if len(counts) > WORDS_AT_ONCE:
                     yield rows(counts)
                     counts.clear()
         yield rows(counts)
 
     def rows(counts: Counter) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())],
-                                          ["word", "n"])
+        found = np.fromiter(map(xxhash.xxh3_64_intdigest, counts), np.uint64, len(counts)).view(np.int64)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(found), pa.array(map(ending, counts), pa.binary()), pa.array(counts.values(), pa.int64())], ["word", "tail", "n"])
 
-    return docs.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return (docs.select("text").mapInArrow(count, "word long, tail binary, n long").groupBy("word")
+            .agg(F.min("tail").alias("tail"), F.sum("n").alias("n")))
 
 
 def cluster(pairs: np.ndarray, classes: int = CLASSES, rounds: int = ROUNDS) -> np.ndarray:
@@ -110,11 +113,28 @@ def cluster(pairs: np.ndarray, classes: int = CLASSES, rounds: int = ROUNDS) ->
     return own
 
 
-class ClassModel(NamedTuple):
-    counts: DataFrame  # (word, n) of the whole training corpus
-    sent: dict[bytes, tuple[int, int]]  # kind and count of the words that executors hold
+class Lexicon(NamedTuple):
+    """The kind of every word: its own, or that of its ending."""
+    words: np.ndarray  # sorted hashes of the words that executors hold
+    kinds: np.ndarray
+    counts: np.ndarray
     endings: dict[bytes, int]  # kind of the other words
     other: int  # kind of unknown endings; those after it are single words
+
+    def look_up(self, found: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Hashes, kinds and counts of words; the count is 0 if executors don't hold it."""
+        hashes = word_hashes.of(found).view(np.int64)
+        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
+        held = self.words[at] == hashes
+        kinds = self.kinds[at]
+        for i in np.flatnonzero(~held).tolist():
+            kinds[i] = self.endings.get(ending(found[i]), self.other)
+        return hashes, kinds, np.where(held, self.counts[at], 0)
+
+
+class ClassModel(NamedTuple):
+    counts: DataFrame  # (word, tail, n) of the whole training corpus
+    lexicon: Lexicon
     classes: np.ndarray  # of each kind
     moves: np.ndarray  # log10 probability of a class after another; the last row is for a text's start
     kinds: np.ndarray  # log10 of each kind's share in its class, less that of its words' smoothed total
@@ -122,8 +142,9 @@ class ClassModel(NamedTuple):
     distinct: int
 
 
-def _kinds(found: list[bytes], sent: dict, endings: dict, other: int) -> np.ndarray:
-    return np.fromiter((sent[w][0] if w in sent else endings.get(ending(w), other) for w in found), np.int64, len(found))
+def _columns(rows: DataFrame) -> list[np.ndarray]:
+    """A table of whole numbers as arrays, without a Python object for each row."""
+    return [c.to_numpy() for c in rows.toArrow().columns]
 
 
 def _steps(batches: Iterator[pa.RecordBatch], end: int, start: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -146,9 +167,9 @@ def _table(texts: DataFrame, groups: np.ndarray, size: int, end: int) -> np.ndar
         at = np.flatnonzero(table)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(table[at])], ["pair", "n"])
 
-    pairs = texts.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    pair, n = _columns(texts.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")))
     table = np.zeros((size + 1) * size)
-    table[pairs.pair] = pairs.n
+    table[pair] = n
     return table.reshape(size + 1, size)
 
 
@@ -176,10 +197,10 @@ def _choose(texts: DataFrame, classes: np.ndarray, first: int, end: int) -> np.n
             sides = np.bincount(at * len(fits) + side, n, len(found) * len(fits)).reshape(-1, len(fits))
             yield pa.RecordBatch.from_arrays([pa.array(found), pa.array((sides @ fits).argmax(1))], ["kind", "class"])
 
-    moved = (texts.mapInArrow(count, "kind long, side long, n long").repartition("kind")
-             .mapInArrow(choose, "kind long, class long").toPandas())
+    kinds, chosen = _columns(texts.mapInArrow(count, "kind long, side long, n long").repartition("kind")
+                             .mapInArrow(choose, "kind long, class long"))
     classes = classes.copy()
-    classes[moved["kind"]] = moved["class"]
+    classes[kinds] = chosen
     return classes
 
 
@@ -188,58 +209,52 @@ def fit(docs: DataFrame) -> ClassModel:
     spark = docs.sparkSession
     counts = materialize(word_counts(docs))
     tokens, distinct = counts.agg(F.sum("n"), F.count(F.lit(1))).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(SENT_WORDS).toPandas()
-    if len(top) == SENT_WORDS and top.n.iloc[-1] >= LEAST_COUNT:
-        top = counts.where(F.col("n") >= LEAST_COUNT).toPandas().sort_values(["n", "word"], ascending=[False, True])
-    ranked = [(bytes(w), int(n)) for w, n in zip(top.word, top.n)]
-    frequent = {w: i for i, (w, _) in enumerate(ranked[:FREQUENT_WORDS])}
-    end = frequent.setdefault(END, len(frequent))
-    tails: Counter = Counter()
-    for w, n in ranked[:SENT_WORDS]:
-        if w not in frequent:
-            tails[ending(w)] += n
-    endings = {e: len(frequent) + i for i, (e, _) in enumerate(sorted(tails.items(), key=lambda x: (-x[1], x[0]))[:ENDINGS])}
+    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).select("word").collect()
+    frequent = list(dict.fromkeys([*(r.word for r in top), int(END_HASH)]))
+    others = counts.where(~F.col("word").isin(frequent))
+    tails = others.groupBy("tail").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "tail").limit(ENDINGS).collect()
+    endings = {bytes(r.tail): len(frequent) + i for i, r in enumerate(tails)}
     other = len(frequent) + len(endings)
-    sent, coarse = {}, list(range(other + 1))  # the second has each kind's among those that are exchanged first
-    for w, n in ranked:
-        kind = frequent[w] if w in frequent else endings.get(ending(w), other)
-        if w not in frequent and n >= LEAST_COUNT:
-            coarse.append(kind)
-            kind = len(coarse) - 1
-        sent[w] = (kind, n)
-    shared, size = spark.sparkContext.broadcast((sent, endings)), len(coarse)
+    known = spark.createDataFrame([(bytearray(e), kind) for e, kind in endings.items()], "tail binary, kind int")
+    others = others.join(F.broadcast(known), "tail", "left").select("word", "n", F.coalesce("kind", F.lit(other)).alias("kind"))
+
+    # Frequent words come first, then all others that are sent, each with the kind of its ending.
+    least = 1 if distinct <= SENT_WORDS else LEAST_COUNT
+    first = dict(zip(*(c.tolist() for c in _columns(counts.where(F.col("word").isin(frequent)).select("word", "n")))))
+    word, n, kind = _columns(others.where(F.col("n") >= least))
+    own = n >= LEAST_COUNT
+    coarse = np.concatenate([np.arange(other + 1), kind[own]])  # each kind's among those that are exchanged first
+    kind = kind.copy()
+    kind[own] = np.arange(other + 1, len(coarse))
+    word = np.concatenate([np.array(frequent, np.int64), word])
+    kind = np.concatenate([np.arange(len(frequent)), kind]).astype(np.int32)
+    n = np.concatenate([np.array([first.get(w, 0) for w in frequent], np.int64), n])
+    order = np.argsort(word)
+    lexicon = Lexicon(word[order], kind[order], n[order], endings, other)
+    shared, end = spark.sparkContext.broadcast(lexicon), frequent.index(END_HASH)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, tails = shared.value
+        lexicon = shared.value
         for batch in (b.slice(at, TEXTS_AT_ONCE) for b in batches for at in range(0, len(b), TEXTS_AT_ONCE)):
-            kinds = [_kinds([*words(t.as_py()), END], own, tails, other).astype(np.int32).tobytes() for t in batch.column(0)]
+            kinds = [lexicon.look_up([*words(t.as_py()), END])[1].tobytes() for t in batch.column(0)]
             yield pa.RecordBatch.from_arrays([pa.array(kinds, pa.binary())], ["kinds"])
 
-    def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, tails = shared.value
-        total = np.zeros((2, size), np.int64)
-        for batch in batches:
-            kinds = _kinds(batch.column(0).to_pylist(), own, tails, other)
-            np.add.at(total[0], kinds, batch.column(1).to_numpy())
-            np.add.at(total[1], kinds, 1)
-        at = np.flatnonzero(total[1])
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[0, at]), pa.array(total[1, at])], ["kind", "n", "words"])
-
     texts = materialize(docs.select("text").mapInArrow(encode, "kinds binary"))
-    per_kind = (counts.mapInArrow(sizes, "kind long, n long, words long").groupBy("kind")
-                .agg(F.sum("n").alias("n"), F.sum("words").alias("words")).toPandas())
-    n, types = np.zeros(size), np.zeros(size)
-    n[per_kind.kind], types[per_kind.kind] = per_kind.n, per_kind.words
-    types[other + 1:] = 0  # no unknown word is of these kinds
-    classes = cluster(_table(texts, np.array(coarse), other + 1, end)[:-1])[coarse]
-    for _ in range(CHOICES if size > other + 1 else 0):
+    classes = cluster(_table(texts, coarse, other + 1, end)[:-1])[coarse]
+    for _ in range(CHOICES if own.any() else 0):
         classes = _choose(texts, classes, other + 1, end)
     between = _table(texts, classes, CLASSES, end) + SMOOTHING
     moves = np.log10(between / between.sum(1, keepdims=True))
     # A word's share in its kind is (count + s) / (total + s * (words + 1)): one word more for all unknown ones.
-    smoothed = n + SMOOTHING * (types + 1)
+    totals, types = np.zeros(len(coarse)), np.zeros(len(coarse))
+    single = (kind < len(frequent)) | (kind > other)
+    totals[kind[single]] = n[single]
+    rare = others.where(F.col("n") < LEAST_COUNT).groupBy("kind").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words"))
+    at, sums, found = _columns(rare)
+    totals[at], types[at] = sums, found
+    smoothed = totals + SMOOTHING * (types + 1)
     kinds = np.log10(smoothed / np.bincount(classes, smoothed, CLASSES)[classes]) - np.log10(smoothed)
-    return ClassModel(counts, sent, endings, other, classes, moves, kinds, int(tokens or 0), int(distinct))
+    return ClassModel(counts, lexicon, classes, moves, kinds, int(tokens or 0), int(distinct))
 
 
 def score(model: ClassModel, docs: DataFrame) -> DataFrame:
@@ -247,38 +262,39 @@ def score(model: ClassModel, docs: DataFrame) -> DataFrame:
 
     Scores are log10 probabilities of a whole text with its end token: ``score`` by the
     class model, ``base_score`` by smoothed word counts alone. ``n_known`` tokens occur in the
-    training corpus. A null text counts as an empty one.
+    training corpus. A null text counts as an empty one. Ids may be null or repeated: each row
+    is scored by itself.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model.sent, model.endings, model.other, model.classes, model.moves, model.kinds))
+    shared = docs.sparkSession.sparkContext.broadcast((model.lexicon, model.classes, model.moves, model.kinds))
+
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sent, endings, other, classes, moves, shares = shared.value
+        lexicon, classes, moves, shares = shared.value
         types = (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64())
-        for batch in (b.slice(at, DOCS_AT_ONCE) for b in batches for at in range(0, len(b), DOCS_AT_ONCE)):
+        for batch in (b.slice(at, TEXTS_AT_ONCE) for b in batches for at in range(0, len(b), TEXTS_AT_ONCE)):
             out, rare, times, ends = [], [], [], [0]
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                found = [*words(text.as_py()), END]
-                kinds = _kinds(found, sent, endings, other)
-                own = classes[kinds]
+                hashes, kinds, counts = lexicon.look_up([*words(text.as_py()), END])
+                own, held = classes[kinds], counts > 0
                 path = moves[np.concatenate([[CLASSES], own[:-1]]), own].sum() + shares[kinds].sum()
-                counts = np.fromiter((sent[w][1] if w in sent else 0 for w in found), np.int64, len(found))
-                known = counts > 0
-                out.append((key, len(found), int(known.sum()), float(path), float(np.log10(counts[known] + SMOOTHING).sum())))
-                others = Counter(w for w in found if w not in sent)
-                rare += others.keys()
-                times += others.values()
-                ends.append(len(rare))
-            entries = pa.StructArray.from_arrays([pa.array(rare, pa.binary()), pa.array(times, pa.int64())], ["word", "times"])
-            yield pa.RecordBatch.from_arrays(
-                [*map(pa.array, zip(*out), types), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), entries)],
-                ["doc_id", "n_tokens", "n_sent", "path", "mass", "rare"])
-
-    first = materialize(docs.select("doc_id", "text").mapInArrow(
-        local, "doc_id long, n_tokens long, n_sent long, path double, mass double, rare array<struct<word: binary, times: long>>"))
-    rare = first.select("doc_id", F.inline("rare")).join(model.counts, "word", "left").groupBy("doc_id").agg(
+                out.append((key, len(hashes), int(held.sum()), float(path), float(np.log10(counts[held] + SMOOTHING).sum())))
+                others, n = np.unique(hashes[~held], return_counts=True)
+                rare.append(others)
+                times.append(n)
+                ends.append(ends[-1] + len(others))
+            if out:
+                entries = pa.StructArray.from_arrays([pa.array(np.concatenate(x), pa.int64()) for x in (rare, times)], ["word", "times"])
+                yield pa.RecordBatch.from_arrays(
+                    [*map(pa.array, zip(*out), types), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), entries)],
+                    ["doc_id", "n_tokens", "n_held", "path", "mass", "rare"])
+
+    first = docs.select("doc_id", "text").mapInArrow(
+        local, "doc_id long, n_tokens long, n_held long, path double, mass double, rare array<struct<word: long, times: long>>")
+    first = materialize(first.withColumn("row", F.monotonically_increasing_id()))
+    rare = first.select("row", F.inline("rare")).join(model.counts, "word", "left").groupBy("row").agg(
         F.sum(F.expr("if(n is null, 0, times)")).alias("n_rare"),
         F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + F.lit(SMOOTHING))).alias("rare_mass"))
     log_total = math.log10(model.tokens + SMOOTHING * (model.distinct + 1))
     mass = F.col("mass") + F.coalesce("rare_mass", F.lit(0.0))
-    return first.drop("rare").join(rare, "doc_id", "left").select(
-        "doc_id", "n_tokens", (F.col("n_sent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
+    return first.drop("rare").join(rare, "row", "left").select(
+        "doc_id", "n_tokens", (F.col("n_held") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         (mass - F.col("n_tokens") * log_total).alias("base_score"), (F.col("path") + mass).alias("score"))

@@ -1,5 +1,6 @@
 """The corpus operators against plain versions of them, on small tables made up for the tests."""
 
+import math
 import os
 import random
 import zlib
@@ -234,10 +235,29 @@ def test_all_common_words_choose_their_class(spark):
     kinds = [[f"{k}{i}end" for i in range(700)] for k in "nv"]
     texts = [(" ".join(rng.choice(kinds[j % 2]) for j in range(400)),) for _ in range(100)]
     model = class_model.fit(spark.createDataFrame(texts, "text string"))
-    first, second = ({int(model.classes[model.sent[w.encode()][0]]) for w in own} for own in kinds)
+    first, second = (set(model.classes[model.lexicon.look_up([w.encode() for w in own])[1]].tolist()) for own in kinds)
     assert not first & second
 
 
+@pytest.mark.parametrize("sent", [5, 60_000])
+def test_word_count_scores_follow_their_formula_also_for_repeated_ids(spark, prose, monkeypatch, sent):
+    monkeypatch.setattr(class_model, "SENT_WORDS", sent)
+    texts = [t for _, t in prose] + ODD
+    ids = [None if i % 7 == 0 else i // 2 for i in range(len(texts))]
+    table = spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string")
+    learned = texts[::3]
+    model = class_model.fit(spark.createDataFrame([(t,) for t in learned], "text string"))
+    counts = Counter(w for t in learned for w in [*words(t), b"\n"])
+    total = sum(counts.values())
+    expected = []
+    for key, text in zip(ids, texts):
+        n = [counts[w] for w in [*words(text), b"\n"]]
+        expected.append((key or -1, len(n), sum(c > 0 for c in n), sum(math.log10((c + 0.1) / (total + 0.1 * (len(counts) + 1))) for c in n)))
+    found = [(r.doc_id or -1, r.n_tokens, r.n_known, r.base_score) for r in class_model.score(model, table).collect()]
+    for a, b in zip(sorted(found), sorted(expected), strict=True):
+        assert a[:3] == b[:3] and math.isclose(a[3], b[3], rel_tol=1e-9)
+
+
 def test_quality_keeps_good_texts(spark, prose):
     # Made-up junk: each word of a text followed by symbols.
     texts = [t if i % 2 else " ".join(f"{w}###" for w in t.split()) for i, (_, t) in enumerate(prose)] + ODD
