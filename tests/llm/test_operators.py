@@ -220,6 +220,28 @@ def test_all_near_fingerprints_are_found(spark, prose):
     assert {(bytes(r.a), bytes(r.b)) for r in simhash.near_pairs(table, 5).collect()} == expected
 
 
+@pytest.mark.parametrize("block", [5, 2048])
+def test_near_classes_connect_all_near_fingerprints(spark, prose, monkeypatch, block):
+    monkeypatch.setattr(simhash, "PRINTS_AT_ONCE", block)
+    rng = random.Random(4)
+    prints = [simhash.simhash(t) for _, t in prose[:12]]
+    for p in prints[:6] * 2:  # chains of near copies, each a few bits from the one before
+        for flips in (2, 6, 7, 5, 3):
+            p = (int.from_bytes(p, "big") ^ sum(1 << b for b in rng.sample(range(128), flips))).to_bytes(16, "big")
+            prints.append(p)
+    # Many near copies of one text, which all differ.
+    prints += [(int.from_bytes(prints[0], "big") ^ 1 << b).to_bytes(16, "big") for b in range(40)] + [prints[1], bytes(16), bytes(16)]
+    classes = list(range(len(prints)))
+    for i, j in combinations(range(len(prints)), 2):
+        if (int.from_bytes(prints[i], "big") ^ int.from_bytes(prints[j], "big")).bit_count() <= 6 and classes[i] != classes[j]:
+            old, new = max(classes[i], classes[j]), min(classes[i], classes[j])
+            classes = [new if c == old else c for c in classes]
+    table = spark.createDataFrame([(i, bytearray(p)) for i, p in enumerate(prints)] + [(900, None), (None, bytearray(prints[3]))],
+                                  "doc_id long, fingerprint binary")
+    found = simhash.near_classes(table).collect()
+    assert {bytes(r.fingerprint): r.class_id for r in found} == dict(zip(prints, classes)) and len(found) == len(set(prints))
+
+
 def test_class_model_is_a_distribution_and_beats_word_counts(spark, prose):
     table = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(prose)] + [(900, None), (901, "")], "doc_id long, text string")
     model = class_model.fit(table.where("doc_id % 5 > 0"))
