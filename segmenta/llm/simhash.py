@@ -22,6 +22,7 @@ from segmenta.sources.tables import materialize
 
 BITS = 128
 TERMS_AT_ONCE = 1 << 14
+BROADCAST_KEYS = 1_000_000  # shared keys sent to all executors; beyond, the tables are shuffled
 PRINTS_AT_ONCE = 2048  # compared with as many in one step
 
 
@@ -101,8 +102,8 @@ def near_classes(prints: DataFrame, radius: int = 6, blocks: int = 8) -> DataFra
     in blocks of bounded size, and give only the pairs that connect them. Nulls are left out."""
     own = materialize(prints.dropna(subset=["doc_id", "fingerprint"]).groupBy("fingerprint").agg(F.min("doc_id").alias("id")))
     table = _tables(own, radius, blocks)
-    shared = table.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    groups = materialize(table.join(shared, "key")
+    shared = materialize(table.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1"))
+    groups = materialize(table.join(F.broadcast(shared) if shared.count() <= BROADCAST_KEYS else shared, "key")
                          .withColumn("block", F.expr(f"pmod(xxhash64(id), ceil(members / {PRINTS_AT_ONCE}))"))
                          .groupBy("key", "block").agg(F.collect_list(F.struct("id", "fingerprint")).alias("rows")))
 
