@@ -23,7 +23,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 
-from segmenta.llm.words import word_hashes, words
+from segmenta.llm.words import words
 from segmenta.sources.tables import materialize
 
 FREQUENT_WORDS = 600  # exchanged one by one
@@ -36,13 +36,15 @@ ROUNDS = 8
 SMOOTHING = 0.1
 WORDS_AT_ONCE = 500_000
 TEXTS_AT_ONCE = 1000
+CACHED_WORDS = 500_000
+NEIGHBOURS_AT_ONCE = 4_000_000
 END = b"\n"  # the token at the end of each text; no word can hold it
 END_HASH = np.uint64(xxhash.xxh3_64_intdigest(END)).astype(np.int64)
 
 
-def ending(word: bytes) -> bytes:
-    """What a rare word is clustered by: its last three bytes, without closing punctuation."""
-    return word.rstrip(b".,;:!?")[-3:]
+def ending(word: bytes) -> int:
+    """What a rare word is clustered by: its last three bytes, without closing punctuation, as a number."""
+    return int.from_bytes(b"\1" + word.rstrip(b".,;:!?")[-3:], "big")
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -62,9 +64,9 @@ def word_counts(docs: DataFrame) -> DataFrame:
     def rows(counts: Counter) -> pa.RecordBatch:
         found = np.fromiter(map(xxhash.xxh3_64_intdigest, counts), np.uint64, len(counts)).view(np.int64)
         return pa.RecordBatch.from_arrays(
-            [pa.array(found), pa.array(map(ending, counts), pa.binary()), pa.array(counts.values(), pa.int64())], ["word", "tail", "n"])
+            [pa.array(found), pa.array(map(ending, counts), pa.int64()), pa.array(counts.values(), pa.int64())], ["word", "tail", "n"])
 
-    return (docs.select("text").mapInArrow(count, "word long, tail binary, n long").groupBy("word")
+    return (docs.select("text").mapInArrow(count, "word long, tail long, n long").groupBy("word")
             .agg(F.min("tail").alias("tail"), F.sum("n").alias("n")))
 
 
@@ -118,12 +120,12 @@ class Lexicon(NamedTuple):
     words: np.ndarray  # sorted hashes of the words that executors hold
     kinds: np.ndarray
     counts: np.ndarray
-    endings: dict[bytes, int]  # kind of the other words
+    endings: dict[int, int]  # kind of the other words
     other: int  # kind of unknown endings; those after it are single words
 
     def look_up(self, found: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Hashes, kinds and counts of words; the count is 0 if executors don't hold it."""
-        hashes = word_hashes.of(found).view(np.int64)
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found)).view(np.int64)
         at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
         held = self.words[at] == hashes
         kinds = self.kinds[at]
@@ -132,6 +134,28 @@ class Lexicon(NamedTuple):
         return hashes, kinds, np.where(held, self.counts[at], 0)
 
 
+class Reader:
+    """Looks up the words of texts, each word once while it is in a bounded cache."""
+
+    def __init__(self, lexicon: Lexicon):
+        self.lexicon, self.places, self.known = lexicon, {}, lexicon.look_up([])
+
+    def __call__(self, text: str | None) -> list[np.ndarray]:
+        """Hashes, kinds and counts of the text's words in order, and of the end token."""
+        found = [*words(text), END]
+        if len(self.places) > CACHED_WORDS:
+            self.__init__(self.lexicon)
+        new = list(set(found).difference(self.places))
+        end = len(self.places) + len(new)
+        if end > len(self.known[0]):
+            self.known = [np.concatenate([x, np.zeros(end, x.dtype)]) for x in self.known]
+        for x, y in zip(self.known, self.lexicon.look_up(new)):
+            x[len(self.places):end] = y
+        self.places.update(zip(new, range(len(self.places), end)))
+        at = np.fromiter(map(self.places.__getitem__, found), np.int64, len(found))
+        return [x[at] for x in self.known]
+
+
 class ClassModel(NamedTuple):
     counts: DataFrame  # (word, tail, n) of the whole training corpus
     lexicon: Lexicon
@@ -180,25 +204,39 @@ def _choose(texts: DataFrame, classes: np.ndarray, first: int, end: int) -> np.n
     fits = np.concatenate([np.log(table / table.sum(0)), np.log(table[:-1] / table[:-1].sum(1, keepdims=True)).T])
     shared = texts.sparkSession.sparkContext.broadcast((np.append(classes, CLASSES), fits))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, fits = shared.value
-        for kinds, before in _steps(batches, end, len(own) - 1):
-            left, right = np.flatnonzero(kinds >= first), np.flatnonzero((before >= first) & (before < len(own) - 1))
-            found, n = np.unique(np.concatenate([kinds[left] * len(fits) + own[before[left]],
-                                                 before[right] * len(fits) + CLASSES + 1 + own[kinds[right]]]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found // len(fits)), pa.array(found % len(fits)), pa.array(n)],
-                                             ["kind", "side", "n"])
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, kinds, sides, size = shared.value[0], [], [], 0
+        for kind, before in _steps(batches, end, len(own) - 1):
+            left, right = np.flatnonzero(kind >= first), np.flatnonzero((before >= first) & (before < len(own) - 1))
+            kinds += [kind[left].astype(np.int32), before[right].astype(np.int32)]
+            sides += [own[before[left]].astype(np.uint8), (CLASSES + 1 + own[kind[right]]).astype(np.uint8)]
+            size += len(left) + len(right)
+            if size > NEIGHBOURS_AT_ONCE:
+                yield rows(np.concatenate(kinds), np.concatenate(sides))
+                kinds, sides, size = [], [], 0
+        if size:
+            yield rows(np.concatenate(kinds), np.concatenate(sides))
+
+    def rows(kinds: np.ndarray, sides: np.ndarray) -> pa.RecordBatch:
+        """One row per kind, with a byte for each of its neighbours."""
+        order = np.argsort(kinds, kind="stable")
+        found, starts = np.unique(kinds[order], return_index=True)
+        ends = np.append(starts, len(kinds)).astype(np.int32)
+        near = pa.BinaryArray.from_buffers(pa.binary(), len(found), [None, pa.py_buffer(ends), pa.py_buffer(sides[order])])
+        return pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), near], ["kind", "sides"])
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fits, parts = shared.value[1], [[c.to_numpy() for c in batch.columns] for batch in batches]
-        if parts:
-            kind, side, n = map(np.concatenate, zip(*parts))
-            found, at = np.unique(kind, return_inverse=True)
-            sides = np.bincount(at * len(fits) + side, n, len(found) * len(fits)).reshape(-1, len(fits))
-            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array((sides @ fits).argmax(1))], ["kind", "class"])
-
-    kinds, chosen = _columns(texts.mapInArrow(count, "kind long, side long, n long").repartition("kind")
-                             .mapInArrow(choose, "kind long, class long"))
+        fits, sums = shared.value[1], {}
+        for batch in batches:
+            for kind, sides in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                n = np.bincount(np.frombuffer(sides, np.uint8), minlength=len(fits))
+                sums[kind] = sums[kind] + n if kind in sums else n
+        if sums:
+            chosen = [int((n @ fits).argmax()) for n in sums.values()]
+            yield pa.RecordBatch.from_arrays([pa.array(sums.keys(), pa.int32()), pa.array(chosen, pa.int32())], ["kind", "class"])
+
+    kinds, chosen = _columns(texts.mapInArrow(gather, "kind int, sides binary").repartition("kind")
+                             .mapInArrow(choose, "kind int, class int"))
     classes = classes.copy()
     classes[kinds] = chosen
     return classes
@@ -213,9 +251,9 @@ def fit(docs: DataFrame) -> ClassModel:
     frequent = list(dict.fromkeys([*(r.word for r in top), int(END_HASH)]))
     others = counts.where(~F.col("word").isin(frequent))
     tails = others.groupBy("tail").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "tail").limit(ENDINGS).collect()
-    endings = {bytes(r.tail): len(frequent) + i for i, r in enumerate(tails)}
+    endings = {r.tail: len(frequent) + i for i, r in enumerate(tails)}
     other = len(frequent) + len(endings)
-    known = spark.createDataFrame([(bytearray(e), kind) for e, kind in endings.items()], "tail binary, kind int")
+    known = spark.createDataFrame(list(endings.items()), "tail long, kind int")
     others = others.join(F.broadcast(known), "tail", "left").select("word", "n", F.coalesce("kind", F.lit(other)).alias("kind"))
 
     # Frequent words come first, then all others that are sent, each with the kind of its ending.
@@ -234,9 +272,9 @@ def fit(docs: DataFrame) -> ClassModel:
     shared, end = spark.sparkContext.broadcast(lexicon), frequent.index(END_HASH)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon = shared.value
+        read = Reader(shared.value)
         for batch in (b.slice(at, TEXTS_AT_ONCE) for b in batches for at in range(0, len(b), TEXTS_AT_ONCE)):
-            kinds = [lexicon.look_up([*words(t.as_py()), END])[1].tobytes() for t in batch.column(0)]
+            kinds = [read(t.as_py())[1].tobytes() for t in batch.column(0)]
             yield pa.RecordBatch.from_arrays([pa.array(kinds, pa.binary())], ["kinds"])
 
     texts = materialize(docs.select("text").mapInArrow(encode, "kinds binary"))
@@ -269,11 +307,12 @@ def score(model: ClassModel, docs: DataFrame) -> DataFrame:
 
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon, classes, moves, shares = shared.value
+        read = Reader(lexicon)
         types = (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64())
         for batch in (b.slice(at, TEXTS_AT_ONCE) for b in batches for at in range(0, len(b), TEXTS_AT_ONCE)):
             out, rare, times, ends = [], [], [], [0]
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                hashes, kinds, counts = lexicon.look_up([*words(text.as_py()), END])
+                hashes, kinds, counts = read(text.as_py())
                 own, held = classes[kinds], counts > 0
                 path = moves[np.concatenate([[CLASSES], own[:-1]]), own].sum() + shares[kinds].sum()
                 out.append((key, len(hashes), int(held.sum()), float(path), float(np.log10(counts[held] + SMOOTHING).sum())))

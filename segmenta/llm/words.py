@@ -32,9 +32,7 @@ class WordHashes:
         self.cache: dict[bytes, int] = {}
 
     def __call__(self, text: str | None) -> np.ndarray:
-        return self.of(words(text))
-
-    def of(self, found: list[bytes]) -> np.ndarray:
+        found = words(text)
         if len(self.cache) > CACHED_WORDS:
             self.cache.clear()
         for w in set(found).difference(self.cache):
