@@ -14,8 +14,9 @@ all words that chose a class, 20 bytes each. The counts of all other words are j
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import count, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -50,7 +51,7 @@ def ending(word: bytes) -> int:
 def word_counts(docs: DataFrame) -> DataFrame:
     """``(word, tail, n)`` over all texts, with the end token: a word's hash, what it is clustered
     by while it is rare, and its count, summed up in each task first."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
         for batch in batches:
             for text in batch.column(0):
@@ -66,7 +67,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
         return pa.RecordBatch.from_arrays(
             [pa.array(found), pa.array(map(ending, counts), pa.int64()), pa.array(counts.values(), pa.int64())], ["word", "tail", "n"])
 
-    return (docs.select("text").mapInArrow(count, "word long, tail long, n long").groupBy("word")
+    return (docs.select("text").mapInArrow(tally, "word long, tail long, n long").groupBy("word")
             .agg(F.min("tail").alias("tail"), F.sum("n").alias("n")))
 
 
@@ -138,22 +139,17 @@ class Reader:
     """Looks up the words of texts, each word once while it is in a bounded cache."""
 
     def __init__(self, lexicon: Lexicon):
-        self.lexicon, self.places, self.known = lexicon, {}, lexicon.look_up([])
+        self.lexicon, self.places, self.known = lexicon, defaultdict(count().__next__), lexicon.look_up([])
 
-    def __call__(self, text: str | None) -> list[np.ndarray]:
-        """Hashes, kinds and counts of the text's words in order, and of the end token."""
-        found = [*words(text), END]
+    def __call__(self, texts: pa.Array) -> Iterator[list[np.ndarray]]:
+        """Per text the hashes, kinds and counts of its words in order, and of the end token."""
         if len(self.places) > CACHED_WORDS:
             self.__init__(self.lexicon)
-        new = list(set(found).difference(self.places))
-        end = len(self.places) + len(new)
-        if end > len(self.known[0]):
-            self.known = [np.concatenate([x, np.zeros(end, x.dtype)]) for x in self.known]
-        for x, y in zip(self.known, self.lexicon.look_up(new)):
-            x[len(self.places):end] = y
-        self.places.update(zip(new, range(len(self.places), end)))
-        at = np.fromiter(map(self.places.__getitem__, found), np.int64, len(found))
-        return [x[at] for x in self.known]
+        # A word's place is the number of words met before it.
+        at = [np.fromiter(map(self.places.__getitem__, [*words(t.as_py()), END]), np.int32) for t in texts]
+        new = self.lexicon.look_up([*islice(self.places, len(self.known[0]), None)])
+        self.known = [np.concatenate(x) for x in zip(self.known, new)]
+        return ([x[own] for x in self.known] for own in at)
 
 
 class ClassModel(NamedTuple):
@@ -184,14 +180,14 @@ def _table(texts: DataFrame, groups: np.ndarray, size: int, end: int) -> np.ndar
     """How often each group of kinds follows each other; the last row is for a text's start."""
     shared = texts.sparkSession.sparkContext.broadcast(np.append(groups, size))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, table = shared.value, np.zeros((size + 1) * size, np.int64)
         for kinds, before in _steps(batches, end, len(own) - 1):
             table += np.bincount(own[before] * size + own[kinds], minlength=len(table))
         at = np.flatnonzero(table)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(table[at])], ["pair", "n"])
 
-    pair, n = _columns(texts.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")))
+    pair, n = _columns(texts.mapInArrow(tally, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")))
     table = np.zeros((size + 1) * size)
     table[pair] = n
     return table.reshape(size + 1, size)
@@ -226,14 +222,17 @@ def _choose(texts: DataFrame, classes: np.ndarray, first: int, end: int) -> np.n
         return pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), near], ["kind", "sides"])
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fits, sums = shared.value[1], {}
-        for batch in batches:
-            for kind, sides in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                n = np.bincount(np.frombuffer(sides, np.uint8), minlength=len(fits))
-                sums[kind] = sums[kind] + n if kind in sums else n
-        if sums:
-            chosen = [int((n @ fits).argmax()) for n in sums.values()]
-            yield pa.RecordBatch.from_arrays([pa.array(sums.keys(), pa.int32()), pa.array(chosen, pa.int32())], ["kind", "class"])
+        fits, parts = shared.value[1], list(batches)
+        if parts:
+            found = np.unique(np.concatenate([part.column(0).to_numpy() for part in parts]))
+            sums = np.zeros(len(found) * len(fits), np.int64)
+            for part in parts:
+                at = np.searchsorted(found, part.column(0).to_numpy())
+                near = part.column(1).to_pylist()
+                own = np.repeat(at * len(fits), np.fromiter(map(len, near), np.int64, len(near)))
+                sums += np.bincount(own + np.frombuffer(b"".join(near), np.uint8), minlength=len(sums))
+            chosen = (sums.reshape(-1, len(fits)) @ fits).argmax(1)
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), pa.array(chosen, pa.int32())], ["kind", "class"])
 
     kinds, chosen = _columns(texts.mapInArrow(gather, "kind int, sides binary").repartition("kind")
                              .mapInArrow(choose, "kind int, class int"))
@@ -274,7 +273,7 @@ def fit(docs: DataFrame) -> ClassModel:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         read = Reader(shared.value)
         for batch in (b.slice(at, TEXTS_AT_ONCE) for b in batches for at in range(0, len(b), TEXTS_AT_ONCE)):
-            kinds = [read(t.as_py())[1].tobytes() for t in batch.column(0)]
+            kinds = [kinds.tobytes() for _, kinds, _ in read(batch.column(0))]
             yield pa.RecordBatch.from_arrays([pa.array(kinds, pa.binary())], ["kinds"])
 
     texts = materialize(docs.select("text").mapInArrow(encode, "kinds binary"))
@@ -311,8 +310,7 @@ def score(model: ClassModel, docs: DataFrame) -> DataFrame:
         types = (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64())
         for batch in (b.slice(at, TEXTS_AT_ONCE) for b in batches for at in range(0, len(b), TEXTS_AT_ONCE)):
             out, rare, times, ends = [], [], [], [0]
-            for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                hashes, kinds, counts = read(text.as_py())
+            for key, (hashes, kinds, counts) in zip(batch.column(0).to_pylist(), read(batch.column(1))):
                 own, held = classes[kinds], counts > 0
                 path = moves[np.concatenate([[CLASSES], own[:-1]]), own].sum() + shares[kinds].sum()
                 out.append((key, len(hashes), int(held.sum()), float(path), float(np.log10(counts[held] + SMOOTHING).sum())))
