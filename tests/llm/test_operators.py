@@ -9,6 +9,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark import Broadcast, SparkContext
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -316,3 +317,25 @@ def test_empty_tables_give_empty_results(spark):
                  class_model.score(class_model.fit(none), none), quality.classify(none, labels),
                  simhash.near_pairs(none.select(simhash.fingerprint("text").alias("fingerprint")))):
         assert made.count() == 0
+
+
+def test_search_holds_one_part_of_the_queries_at_a_time(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, f"w{i % 5} v{i % 3} common") for i in range(40)], "doc_id long, text string")
+    whole = sorted(search.top_k(docs, docs, 3).collect())
+    held, most, broadcast, destroy = set(), [], SparkContext.broadcast, Broadcast.destroy
+
+    def send(context, value):
+        sent = broadcast(context, value)
+        held.add(id(sent))
+        most.append(len(held))
+        return sent
+
+    def remove(sent, *args, **kwargs):
+        held.discard(id(sent))
+        destroy(sent, *args, **kwargs)
+
+    monkeypatch.setattr(SparkContext, "broadcast", send)
+    monkeypatch.setattr(Broadcast, "destroy", remove)
+    monkeypatch.setattr(search, "QUERIES_AT_ONCE", 10)
+    assert sorted(search.top_k(docs, docs, 3).collect()) == whole
+    assert most == [1, 1, 1, 1] and not held
