@@ -3,6 +3,9 @@ scan, and saved-model scoring adds no shuffle."""
 
 import contextlib
 import io
+import re
+
+import pytest
 
 from segmenta import jobs
 
@@ -48,3 +51,21 @@ def test_analyses_of_current_cases_skip_unused_columns(spark, sf001):
     for job in (jobs.prevalence_by_state, jobs.clean_case_records):
         schemas = _read_schemas(plan_text(job(spark, sf001)))
         assert schemas and not any("PAIS_ORIGEN" in s or "source_file" in s for s in schemas)
+
+
+def _longest_method(spark, job, base) -> int:
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # generated code is shown for fixed plans only
+    buf = io.StringIO()
+    try:
+        with contextlib.redirect_stdout(buf):
+            job(spark, base).explain(mode="codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    return max(map(int, re.findall(r"maxMethodCodeSize:([0-9]+)", buf.getvalue())))
+
+
+@pytest.mark.parametrize("job", [jobs.clean_case_records, jobs.score_saved_kmeans, jobs.standardized_centroids])
+def test_numeric_scoring_is_compiled(spark, sf0001, job):
+    # The JVM only interprets methods of more than 8000 bytes, which takes many times as long.
+    assert _longest_method(spark, job, sf0001) < 8000
