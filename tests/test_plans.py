@@ -69,3 +69,8 @@ def _longest_method(spark, job, base) -> int:
 def test_numeric_scoring_is_compiled(spark, sf0001, job):
     # The JVM only interprets methods of more than 8000 bytes, which takes many times as long.
     assert _longest_method(spark, job, sf0001) < 8000
+
+
+@pytest.mark.parametrize("job", [jobs.score_saved_kmodes, jobs.kmodes_cost_per_cluster, jobs.prevalence_by_cluster])
+def test_categorical_scoring_is_compiled(spark, sf0001, job):
+    assert _longest_method(spark, job, sf0001) < 8000
