@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from segmenta import jobs
 from segmenta.operators import cleaning_sql, merge, profiles_sql, versions, versions_sql
 from segmenta.plans import refresh
+from segmenta.schema import FEED_COLUMNS
 from segmenta.sources.store import MergeStore
 from segmenta.sources.tables import read_feed, state_dir
 from segmenta.streaming import feed as stream_feed
@@ -220,3 +221,25 @@ def test_rows_without_a_file_name_are_merged_once(spark, sf0001, scratch):
     store = merge.case_store(spark, scratch)
     assert merge.merge_files(store, feed, f"{scratch}/quarantine", 10)
     assert not merge.merge_files(store, feed, f"{scratch}/quarantine", 10)
+
+
+def test_each_merge_run_reads_its_own_rows_only(spark, tmp_path, monkeypatch):
+    made = {"ID_REGISTRO": F.concat(F.lit("c"), F.col("id") % 7), "FECHA_ACTUALIZACION": F.format_string("2020-05-%02d", F.col("id") % 9 + 1),
+            "source_file": F.concat(F.lit("f"), F.col("id") % 6), "loaded_at": F.timestamp_seconds("id")}
+    spark.range(60).select(*[made.get(c, F.lit("1")).alias(c) for c in FEED_COLUMNS]).write.parquet(f"{tmp_path}/case_reports.parquet")
+    feed = read_feed(spark, str(tmp_path))
+    merged, merge_rows = [], merge.merge_rows
+
+    def watched(store, rows, *args, **kwargs):
+        merged.append((rows.count(), rows.inputFiles()))
+        merge_rows(store, rows, *args, **kwargs)
+
+    monkeypatch.setattr(merge, "merge_rows", watched)
+    store = merge.case_store(spark, str(tmp_path))
+    files = feed.select("source_file", "_metadata.file_path").distinct().count()
+    merge.merge_in_runs(store, feed, f"{tmp_path}/quarantine", -(-files // 3))
+    assert len(merged) == 3 and sum(n for n, _ in merged) == feed.count()
+    assert not {path for _, paths in merged for path in paths} & set(feed.inputFiles())
+    assert sorted(merge.current_table(store).collect()) == sorted(versions.current_cases(feed).collect())
+    merge.merge_in_runs(store, feed, f"{tmp_path}/quarantine", files)
+    assert len(merged) == 3
