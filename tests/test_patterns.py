@@ -10,3 +10,8 @@ def test_modes_are_sought_once_per_pattern(spark, sf0001):
     assert scored.groupBy("model_id", *jobs.CATEGORICALS).count().where("count > 1").isEmpty()
     n = jobs.recode_categoricals(spark, sf0001).count()
     assert {r.n for r in scored.groupBy("model_id").agg(F.sum("n").alias("n")).collect()} == {n}
+
+
+def test_patterns_are_counted_once(spark, sf0001):
+    # The result reads the counted patterns, not the feed.
+    assert not any("case_reports" in file for file in jobs.categorical_patterns(spark, sf0001).inputFiles())
