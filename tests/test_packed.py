@@ -23,7 +23,7 @@ def test_packed_texts_keep_values_and_order(spark):
     assert plain == packed
 
 
-@pytest.mark.parametrize("job", [jobs.prevalence_by_state, jobs.current_case_lineage, jobs.case_change_log,
+@pytest.mark.parametrize("job", [jobs.scrub_ages, jobs.current_case_lineage, jobs.case_change_log,
                                  jobs.case_history, jobs.duplicate_deliveries])
 def test_feed_rows_are_sorted_and_shuffled_packed(spark, sf0001, job):
     buf = io.StringIO()
