@@ -74,3 +74,8 @@ def test_numeric_scoring_is_compiled(spark, sf0001, job):
 @pytest.mark.parametrize("job", [jobs.score_saved_kmodes, jobs.kmodes_cost_per_cluster, jobs.prevalence_by_cluster])
 def test_categorical_scoring_is_compiled(spark, sf0001, job):
     assert _longest_method(spark, job, sf0001) < 8000
+
+
+def test_filters_of_cleaning_compute_nothing_twice(spark, sf0001):
+    conditions = re.findall(r"Condition : (.*)", plan_text(jobs.clean_case_records(spark, sf0001)))
+    assert conditions and not any("split(" in c or "RLIKE" in c for c in conditions[1:])  # the first one looks for case ids
