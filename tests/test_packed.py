@@ -23,6 +23,11 @@ def test_packed_texts_keep_values_and_order(spark):
     assert plain == packed
 
 
+def test_packed_columns_take_one_character_more(spark):
+    row = spark.createDataFrame([("97", None, "", "2.0")], "a string, b string, c string, d string")
+    assert row.select(F.length(pack(["a", "b", "c", "d"]))).first()[0] == 2 + 1 + 0 + 3 + 4
+
+
 @pytest.mark.parametrize("job", [jobs.scrub_ages, jobs.current_case_lineage, jobs.case_change_log,
                                  jobs.case_history, jobs.duplicate_deliveries])
 def test_feed_rows_are_sorted_and_shuffled_packed(spark, sf0001, job):
